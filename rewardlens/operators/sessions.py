@@ -231,7 +231,7 @@ def campaign_reward_lists(mapping: DataFrame) -> DataFrame:
 _SEQUENCE_CTE = """
 ordered AS (
     SELECT *, lag(timestamp) OVER w AS prev_timestamp, row_number() OVER w AS rn
-    FROM http_log WHERE user_id IS NOT NULL
+    FROM {events} WHERE user_id IS NOT NULL
     WINDOW w AS (PARTITION BY user_id ORDER BY timestamp ASC NULLS LAST, id)),
 marked AS (
     SELECT *, (epoch_us(timestamp) - epoch_us(prev_timestamp)) / 1e6 AS gap_seconds,
@@ -268,29 +268,46 @@ flags AS (
     SELECT user_id, session_id, true AS any_order, bool_or(view_first) AS ordered FROM pairs GROUP BY 1, 2)
 """
 
-PREVIOUS_EVENT_TIME_SQL = "WITH " + _SEQUENCE_CTE + "SELECT id, user_id, timestamp, prev_timestamp FROM seq"
+_LOG_CTE = _SEQUENCE_CTE.format(events="http_log")
 
-SESSION_BOUNDARY_SQL = ("WITH " + _SEQUENCE_CTE
+PREVIOUS_EVENT_TIME_SQL = "WITH " + _LOG_CTE + "SELECT id, user_id, timestamp, prev_timestamp FROM seq"
+
+SESSION_BOUNDARY_SQL = ("WITH " + _LOG_CTE
                         + "SELECT id, user_id, CAST(gap_seconds AS DOUBLE) AS gap_seconds, is_boundary FROM seq")
 
-SESSIONIZE_SQL = ("WITH " + _SEQUENCE_CTE
+SESSIONIZE_SQL = ("WITH " + _LOG_CTE
                   + "SELECT id, user_id, timestamp, CAST(session_id AS BIGINT) AS session_id FROM seq")
 
-SESSION_BOUNDS_SQL = ("WITH " + _SEQUENCE_CTE
+SESSION_BOUNDS_SQL = ("WITH " + _LOG_CTE
                       + "SELECT user_id, session_id, session_start, session_end, events FROM lists")
 
-SESSION_CAMPAIGNS_SQL = "WITH " + _SEQUENCE_CTE + "SELECT user_id, session_id, campaigns FROM lists"
+SESSION_CAMPAIGNS_SQL = "WITH " + _LOG_CTE + "SELECT user_id, session_id, campaigns FROM lists"
 
-SESSION_REWARDS_SQL = "WITH " + _SEQUENCE_CTE + "SELECT user_id, session_id, rewards_issued FROM lists"
+SESSION_REWARDS_SQL = "WITH " + _LOG_CTE + "SELECT user_id, session_id, rewards_issued FROM lists"
 
-_REPORT_TEMPLATE = "WITH " + _SEQUENCE_CTE + """
+_REPORT_SELECT = """
 SELECT l.user_id, l.session_id, l.session_start, l.session_end, l.campaigns, l.rewards_issued,
        coalesce(f.{flag}, false) AS reward_driven_by_campaign_view
 FROM lists l LEFT JOIN flags f ON l.user_id = f.user_id AND l.session_id = f.session_id
 """
 
-SESSION_REPORT_SQL = _REPORT_TEMPLATE.format(flag="any_order")
-SESSION_REPORT_ORDERED_SQL = _REPORT_TEMPLATE.format(flag="ordered")
+
+def session_report_sql(events: str = "http_log", ordered: bool = False) -> str:
+    """Reference SQL (DuckDB) of the session report over the relation ``events``."""
+    return ("WITH " + _SEQUENCE_CTE.format(events=events)
+            + _REPORT_SELECT.format(flag="ordered" if ordered else "any_order"))
+
+
+SESSION_REPORT_SQL = session_report_sql()
+SESSION_REPORT_ORDERED_SQL = session_report_sql(ordered=True)
+
+# The session report with its lists as JSON text.
+SESSION_REPORT_JSON_SQL = """
+SELECT user_id, session_id, session_start, session_end,
+       '[' || array_to_string(campaigns, ', ') || ']' AS campaigns,
+       '[' || array_to_string(rewards_issued, ', ') || ']' AS rewards_issued,
+       reward_driven_by_campaign_view
+FROM (""" + SESSION_REPORT_SQL + ")"
 ATTRIBUTED_SESSIONS_SQL = ("SELECT * FROM (" + SESSION_REPORT_SQL + ") WHERE reward_driven_by_campaign_view")
 
 ATTRIBUTE_REWARDS_SQL = ("SELECT user_id, session_id, reward_driven_by_campaign_view FROM ("

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rewardlens import schemas
 from rewardlens.operators import engagement, filters, joins, redemptions, sessions
 from rewardlens.session import prepare
 from rewardlens.sources import tables
+from rewardlens.sources.log_lines import GOOD_LOG_ROWS_SQL
 from rewardlens.sources.tables import table_path
 
 
@@ -185,3 +187,332 @@ def path_entity_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(method == sessions.VIEW_METHOD, F.lit("campaign")).otherwise(F.lit("reward")).alias("kind"),
                     path_segment("http_path").alias("segment"),
                     path_entity_id("http_path").alias("entity_id")))
+
+
+# ---- projections and time columns ------------------------------------------
+
+def project_alias_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reward campaign overview (stored under the display names 'Reward Id', 'Reward Name', ...)."""
+    from rewardlens.operators.projection import reward_campaign_overview
+    return reward_campaign_overview(_src(spark, data_dir)["reward_campaign"])
+
+
+def to_local_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction times in Singapore wall-clock time, with local day and hour."""
+    from rewardlens.operators.projection import local_times
+    return local_times(_src(spark, data_dir)["reward_transaction"])
+
+
+def trunc_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction times truncated to the Monday starting their UTC week."""
+    from rewardlens.operators.projection import weeks
+    return weeks(_src(spark, data_dir)["reward_transaction"])
+
+
+# ---- scans -------------------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return tables.scan(spark, table_path(data_dir, "http_log_lines"), schemas.HTTP_LOG_LINES)
+
+
+def scan_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign source with its declared schema."""
+    prepare(spark)
+    return tables.scan_campaigns(spark, table_path(data_dir, "campaign"))
+
+
+def scan_reward_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reward campaign source with its declared schema."""
+    prepare(spark)
+    return tables.scan_reward_campaigns(spark, table_path(data_dir, "reward_campaign"))
+
+
+def scan_reward_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reward transaction source with its declared schema."""
+    prepare(spark)
+    return tables.scan_reward_transactions(spark, table_path(data_dir, "reward_transaction"))
+
+
+def scan_campaign_rewards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign-to-reward mapping with all-digit ids normalized."""
+    prepare(spark)
+    return tables.scan_campaign_rewards(spark, table_path(data_dir, "reward_campaign_relationship"))
+
+
+def scan_http_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered raw log lines split into fields."""
+    from rewardlens.sources.log_lines import scan_http_log
+    return scan_http_log(_lines(spark, data_dir))
+
+
+def conform_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines whose timestamp field does not convert."""
+    from rewardlens.sources.log_lines import invalid_log_timestamps
+    return invalid_log_timestamps(_lines(spark, data_dir))
+
+
+def assign_row_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load-order row ids of the non-blank raw log lines."""
+    from rewardlens.sources.log_lines import assign_row_ids
+    return assign_row_ids(_lines(spark, data_dir))
+
+
+# ---- validation --------------------------------------------------------------
+
+def check_primary_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids that occur more than once."""
+    from rewardlens.operators.quality import check_primary_key
+    return check_primary_key(_src(spark, data_dir)["reward_transaction"], ["id"])
+
+
+def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing required values across the five tables."""
+    from rewardlens.operators.quality import check_not_null
+    return check_not_null(_src(spark, data_dir))
+
+
+def check_max_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their declared limit across the five tables."""
+    from rewardlens.operators.quality import check_max_length
+    return check_max_length(_src(spark, data_dir))
+
+
+def check_foreign_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reward campaigns and transactions whose parent row does not exist."""
+    from rewardlens.operators.quality import check_foreign_key
+    return check_foreign_key(_src(spark, data_dir))
+
+
+def check_log_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View and reward requests whose path names no usable id."""
+    from rewardlens.operators.quality import check_log_paths
+    return check_log_paths(_log(spark, data_dir))
+
+
+# ---- stored tables -------------------------------------------------------------
+
+def _store(spark: SparkSession, label: str):
+    from rewardlens.session import run_folder
+    from rewardlens.sources.store import TableStore
+    prepare(spark)
+    return TableStore(spark, run_folder(spark, label))
+
+
+def create_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the missing stored tables (campaign already holds its rows) and list their schemas."""
+    from rewardlens.sources.store import create_tables, reload_table, stored_schema_rows
+    store = _store(spark, "create-tables")
+    reload_table(store, "campaign", _src(spark, data_dir)["campaign"])
+    create_tables(store)
+    create_tables(store)
+    return spark.createDataFrame(
+        stored_schema_rows(store),
+        "table_name string, position int, column_name string, data_type string, nullable boolean")
+
+
+def reload_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the stored campaign table twice from its source and read it back."""
+    from rewardlens.sources.store import reload_table
+    store = _store(spark, "reload")
+    source = _src(spark, data_dir)["campaign"]
+    reload_table(store, "campaign", source)
+    reload_table(store, "campaign", source)
+    return store.read("campaign")
+
+
+def truncate_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five tables, empty campaign with its dependents, and count what is left."""
+    from functools import reduce
+    from rewardlens.sources.store import reload_table, truncate_cascade
+    store = _store(spark, "truncate")
+    sources = _src(spark, data_dir)
+    for name in schemas.TABLES:
+        reload_table(store, name, sources[name])
+    truncate_cascade(store, "campaign")
+    counts = [store.read(name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in schemas.TABLES]
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def scan_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store reward_transaction and read the whole stored table back by name."""
+    from rewardlens.sources.store import reload_table
+    store = _store(spark, "scan-table")
+    reload_table(store, "reward_transaction", _src(spark, data_dir)["reward_transaction"])
+    return store.read("reward_transaction")
+
+
+def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the weekly report under its display names (twice, replacing) and read it back."""
+    from rewardlens.sources.store import read_report, write_report
+    store = _store(spark, "write-report")
+    report = weekly_redemptions_job(spark, data_dir)
+    write_report(store, schemas.WEEKLY_REPORT_TABLE, report, schemas.WEEKLY_DISPLAY_NAMES)
+    write_report(store, schemas.WEEKLY_REPORT_TABLE, report, schemas.WEEKLY_DISPLAY_NAMES)
+    return read_report(store, schemas.WEEKLY_REPORT_TABLE, schemas.WEEKLY_DISPLAY_NAMES)
+
+
+def write_report_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the session report with its lists as JSON text and read it back."""
+    from rewardlens.sources.store import read_report, write_report_json
+    store = _store(spark, "write-json")
+    report = sessions.session_report_unordered(_log(spark, data_dir), _mapping(spark, data_dir))
+    write_report_json(store, schemas.SESSION_REPORT_TABLE, report, ["campaigns", "rewards_issued"])
+    return read_report(store, schemas.SESSION_REPORT_TABLE)
+
+
+def load_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and load the five sources into a fresh store; returns the violation counts."""
+    from rewardlens.plans.load import LoadRejected, load_all, load_sources
+    store = _store(spark, "load")
+    try:
+        summary = load_all(store, load_sources(spark, data_dir))
+    except LoadRejected as rejected:
+        summary = rejected.summary
+    return spark.createDataFrame([(r["table_name"], r["rule"], int(r["violations"])) for r in summary],
+                                 "table_name string, rule string, violations bigint")
+
+
+def run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five tables as given, then compute and store the three reports; rows per stored table."""
+    from rewardlens.plans.reports import run_reports
+    from rewardlens.sources.store import reload_table
+    store = _store(spark, "reports")
+    sources = _src(spark, data_dir)
+    for name in schemas.TABLES:
+        reload_table(store, name, sources[name])
+    return spark.createDataFrame(run_reports(store, store), "table_name string, row_count bigint")
+
+
+def raw_to_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load (recording violations rather than rejecting) and report, end to end; one row per step."""
+    from rewardlens.plans.load import load_sources
+    from rewardlens.plans.reports import raw_to_reports
+    store = _store(spark, "pipeline")
+    steps = raw_to_reports(spark, load_sources(spark, data_dir), store, reject_on_violation=False)
+    return spark.createDataFrame(steps, "step string, target string, row_count bigint")
+
+
+def run_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak-engagement SQL report for 2019-08-05 to 2019-08-20, bounds bound as parameters."""
+    from rewardlens.plans.sql_reports import peak_engagement_sql
+    s = _src(spark, data_dir)
+    return peak_engagement_sql(spark, s["reward_transaction"], s["reward_campaign"], s["campaign"],
+                               "2019-08-05", "2019-08-20")
+
+
+# ---- sorting, paging and search ---------------------------------------------------
+
+def sort_peaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak report numbered busiest first."""
+    from rewardlens.operators.browse import positioned
+    s = _src(spark, data_dir)
+    peaks = engagement.busiest_hours(s["reward_transaction"], s["reward_campaign"], s["campaign"])
+    return positioned(peaks, engagement.sort_peaks(peaks),
+                      ["campaign_name", "no_of_transactions", "date", "time"])
+
+
+def sort_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report numbered by reward campaign id, then week (NULL last)."""
+    from rewardlens.operators.browse import positioned
+    s = _src(spark, data_dir)
+    report = redemptions.weekly_redemptions_by_campaign(s["reward_transaction"], s["reward_campaign"])
+    return positioned(report, redemptions.weekly_order(),
+                      ["reward_name", "reward_redeemed_count", "pct_change_prev_week", "week"])
+
+
+def sort_user_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of known users numbered by user, time (NULL last) and id."""
+    from rewardlens.operators.browse import positioned
+    log = filters.drop_null_users(_log(spark, data_dir))
+    order = [F.col("user_id").asc(), F.col("timestamp").asc_nulls_last(), F.col("id").asc()]
+    return positioned(log, order, ["id", "user_id", "timestamp"])
+
+
+def sort_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session report numbered by session start, latest first, then user and session."""
+    from rewardlens.operators.browse import positioned, sort_report
+    report = sessions.session_report_unordered(_log(spark, data_dir), _mapping(spark, data_dir))
+    order = sort_report(report, [("session_start", False)], ["user_id", "session_id"])
+    return positioned(report, order, ["user_id", "session_id", "session_start"])
+
+
+def page_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page 3 (from 0) of 10 rows of the session report ordered by user and session."""
+    from rewardlens.operators.browse import page_report
+    report = sessions.session_report_unordered(_log(spark, data_dir), _mapping(spark, data_dir))
+    page = page_report(report, [F.col("user_id").asc(), F.col("session_id").asc()], page=3, size=10)
+    return page.select("position", *sessions.REPORT_COLUMNS)
+
+
+def search_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly report rows containing both 'kopi' and '2019-08', ignoring case."""
+    from rewardlens.operators.browse import search_report
+    return search_report(weekly_redemptions_job(spark, data_dir), "kopi 2019-08")
+
+
+# ---- delivered log lines -----------------------------------------------------------
+
+def ingest_log_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered raw log lines into a fresh stored log (twice; the rerun adds nothing)."""
+    from rewardlens.plans.ingest import ingest_log_lines
+    store = _store(spark, "ingest")
+    lines = _lines(spark, data_dir)
+    ingest_log_lines(store, lines, "http_log_lines")
+    ingest_log_lines(store, lines, "http_log_lines")
+    return store.read("http_log")
+
+
+def session_report_all_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session report over the stored log plus the good rows of the delivered raw lines."""
+    from rewardlens.plans.ingest import split_delivery
+    good, _ = split_delivery(_lines(spark, data_dir))
+    events = _log(spark, data_dir).unionByName(good)
+    return sessions.session_report(events, _mapping(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB) of the composed jobs ---------------------------------------
+
+SORT_PEAKS_SQL = """
+SELECT row_number() OVER (ORDER BY no_of_transactions DESC, campaign_name ASC NULLS LAST, time, date) AS position,
+       campaign_name, no_of_transactions, date, time
+FROM (""" + engagement.PEAK_ENGAGEMENT_SQL + ")"
+
+SORT_WEEKLY_SQL = "WITH " + redemptions._WEEKLY_CTE + f"""
+SELECT row_number() OVER (ORDER BY reward_campaign_id, week ASC NULLS LAST) AS position,
+       reward_name, CAST(n AS BIGINT) AS reward_redeemed_count,
+       CAST(({redemptions._PCT}) AS DOUBLE) / 100 AS pct_change_prev_week, CAST(week AS TIMESTAMP) AS week
+FROM lagged
+"""
+
+SORT_USER_EVENTS_SQL = """
+SELECT row_number() OVER (ORDER BY user_id, timestamp ASC NULLS LAST, id) AS position, id, user_id, timestamp
+FROM http_log WHERE user_id IS NOT NULL
+"""
+
+SORT_REPORT_SQL = """
+SELECT row_number() OVER (ORDER BY session_start DESC NULLS LAST, user_id, session_id) AS position,
+       user_id, session_id, session_start
+FROM (""" + sessions.SESSION_REPORT_SQL + ")"
+
+PAGE_REPORT_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY user_id, session_id) AS position, *
+    FROM (""" + sessions.SESSION_REPORT_SQL + """)
+) WHERE position BETWEEN 31 AND 40
+"""
+
+SEARCH_REPORT_SQL = """
+SELECT * FROM (""" + redemptions.WEEKLY_REDEMPTIONS_SQL + """) r
+WHERE lower(concat_ws(' ', coalesce(reward_name, ''), CAST(reward_redeemed_count AS VARCHAR),
+                      coalesce(CAST(pct_change_prev_week AS VARCHAR), ''),
+                      coalesce(strftime(week, '%Y-%m-%d %H:%M:%S'), ''))) LIKE '%kopi%'
+  AND lower(concat_ws(' ', coalesce(reward_name, ''), CAST(reward_redeemed_count AS VARCHAR),
+                      coalesce(CAST(pct_change_prev_week AS VARCHAR), ''),
+                      coalesce(strftime(week, '%Y-%m-%d %H:%M:%S'), ''))) LIKE '%2019-08%'
+"""
+
+SESSION_REPORT_ALL_LOGS_SQL = sessions.session_report_sql(
+    events="(SELECT id, timestamp, http_method, http_path, user_id FROM http_log UNION ALL SELECT * FROM ("
+           + GOOD_LOG_ROWS_SQL + "))")

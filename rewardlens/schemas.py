@@ -45,6 +45,12 @@ CAMPAIGN_REWARD = StructType([
     StructField("reward_id", StringType(), True),
 ])
 
+# The mapping file holds only the two id columns; row ids are given at load.
+CAMPAIGN_REWARD_FILE = StructType([
+    StructField("campaign_id", StringType(), True),
+    StructField("reward_id", StringType(), True),
+])
+
 HTTP_LOG_LINES = StructType([
     StructField("line_id", LongType(), False),
     StructField("file_name", StringType(), True),

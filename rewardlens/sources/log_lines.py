@@ -130,3 +130,30 @@ def assign_row_ids(lines: DataFrame, order_col: str = "line_id") -> DataFrame:
         "_local", F.row_number().over(Window.partitionBy("_block").orderBy("_key")))
     return (local.join(offsets, "_block")
             .select(F.col("_key").alias(order_col), (F.col("_offset") + F.col("_local")).cast("long").alias("row_id")))
+
+
+# Reference SQL (DuckDB).  DuckDB reads hour 24 as the next day, so the hour is checked too.
+_FIELDS_CTE = r"""
+fields AS (SELECT line_id, file_name, regexp_extract_all(line, '[^ \t]+') AS f FROM http_log_lines),
+typed AS (
+    SELECT *, CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?')
+                    AND CAST(substr(f[1], 12, 2) AS INTEGER) < 24
+                   THEN TRY_CAST(regexp_replace(f[1], 'Z$', '') AS TIMESTAMP) END AS ts
+    FROM fields WHERE len(f) > 0)
+"""
+
+SCAN_HTTP_LOG_SQL = "WITH " + _FIELDS_CTE + """
+SELECT line_id, CAST(len(f) AS INTEGER) AS field_count, f[1] AS f1, f[2] AS f2, f[3] AS f3, f[4] AS f4 FROM typed
+"""
+
+CONFORM_TYPES_SQL = "WITH " + _FIELDS_CTE + "SELECT line_id, f[1] AS value FROM typed WHERE ts IS NULL"
+
+ASSIGN_ROW_IDS_SQL = "WITH " + _FIELDS_CTE + """
+SELECT line_id, row_number() OVER (ORDER BY line_id) AS row_id FROM typed
+"""
+
+GOOD_LOG_ROWS_SQL = "WITH " + _FIELDS_CTE + r"""
+SELECT line_id AS id, ts AS timestamp, f[2] AS http_method, f[3] AS http_path,
+       CASE WHEN regexp_full_match(f[4], '[0-9]+') THEN regexp_replace(f[4], '^0+([0-9])', '\1') ELSE f[4] END AS user_id
+FROM typed WHERE len(f) IN (3, 4) AND ts IS NOT NULL
+"""

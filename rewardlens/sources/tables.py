@@ -105,3 +105,16 @@ def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "reward_campaign_relationship": scan_mapping_exact(
             spark, table_path(data_dir, "reward_campaign_relationship")),
     }
+
+
+# Reference SQL (DuckDB) of the scans.
+SCAN_CAMPAIGNS_SQL = "SELECT id, name, status FROM campaign"
+SCAN_REWARD_CAMPAIGNS_SQL = "SELECT id, reward_name, updated_at, campaign_id FROM reward_campaign"
+SCAN_REWARD_TRANSACTIONS_SQL = "SELECT id, status, updated_at, reward_campaign_id FROM reward_transaction"
+
+_NORMALIZED = ("CASE WHEN regexp_full_match(trim({c}, ' '), '[0-9]+') "
+               "THEN regexp_replace(trim({c}, ' '), '^0+([0-9])', '\\1') ELSE {c} END")
+
+SCAN_CAMPAIGN_REWARDS_SQL = (
+    "SELECT id, " + _NORMALIZED.format(c="campaign_id") + " AS campaign_id, "
+    + _NORMALIZED.format(c="reward_id") + " AS reward_id FROM reward_campaign_relationship")
