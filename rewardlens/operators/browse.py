@@ -62,6 +62,13 @@ def page_report(df: DataFrame, order: list[Column], page: int, size: int = 10) -
     return numbered.where(F.col("position") > F.lit(first))
 
 
+def plain_double_text(c: Column) -> Column:
+    """A double in shortest plain decimal form, such as '14.38', '0.0' or '10000000.0' (no exponent)."""
+    digits = F.regexp_replace(c.cast("string").try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(digits, r"\.$", ".0")
+    return F.when(F.abs(c) < F.lit(1e19), plain).otherwise(c.cast("string"))
+
+
 def row_text(df: DataFrame, columns: list[str] | None = None) -> Column:
     """The row's values joined by single spaces; timestamps as 'YYYY-MM-DD HH:MM:SS', NULL as ''."""
     columns = columns or df.columns
@@ -73,6 +80,8 @@ def row_text(df: DataFrame, columns: list[str] | None = None) -> Column:
         kind = field.dataType.typeName()
         if kind in ("timestamp", "timestamp_ntz"):
             text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        elif kind in ("double", "float"):
+            text = plain_double_text(c)
         else:
             text = c.cast("string")
         parts.append(F.coalesce(text, F.lit("")))
