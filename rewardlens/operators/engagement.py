@@ -21,7 +21,7 @@ DEFAULT_START = "2019-08-01"
 DEFAULT_END = "2019-08-30"
 
 
-def _campaign_names(rc: DataFrame, campaign: DataFrame) -> DataFrame:
+def campaign_names(rc: DataFrame, campaign: DataFrame) -> DataFrame:
     """reward campaign id -> campaign name, for reward campaigns whose campaign exists."""
     c = campaign.select(F.col("id").alias("_c_id"), F.col("name").alias("campaign_name"))
     return (rc.select(F.col("id").alias("_rc_id"), F.col("campaign_id").alias("_rc_campaign"))
@@ -33,7 +33,7 @@ def _count_hours(tx_local: DataFrame, rc: DataFrame, campaign: DataFrame, local_
     per_hour = (tx_local.where(F.col(local_col).isNotNull())
                 .groupBy("reward_campaign_id", trunc_hour(local_col).alias("time"))
                 .agg(F.count(F.lit(1)).alias("_n")))
-    names = _campaign_names(rc, campaign)
+    names = campaign_names(rc, campaign)
     return (per_hour.join(names, per_hour["reward_campaign_id"] == names["_rc_id"], "inner")
             .groupBy("reward_campaign_id", "campaign_name", "time")
             .agg(F.sum("_n").cast("long").alias("no_of_transactions"))

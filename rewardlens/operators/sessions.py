@@ -137,35 +137,73 @@ def mapping_pairs(mapping: DataFrame) -> DataFrame:
             .select("campaign_id", "reward_id").dropDuplicates())
 
 
-def attributed_sessions_keys(events: DataFrame, mapping: DataFrame, ordered: bool = False) -> DataFrame:
-    """(user_id, session_id) of sessions in which a viewed campaign maps to an issued reward.
-
-    Ids compare as exact decimal text with the mapping.  Issued rewards are
-    joined to the mapping by reward id, giving candidate campaigns; a session
-    qualifies when it viewed a candidate (``ordered``: before the reward, in
-    event order).  This is linear in the events: no pairs of views and
-    rewards are formed, and the mapping is joined on its own key.
+def attributed_keys(ev: DataFrame, mapping: DataFrame, keys: list[str], ordered: bool = False) -> DataFrame:
+    """Keys of the groups in which a viewed campaign maps to an issued reward.
+
+    ``ev`` holds ``keys``, http_method, a non-NULL entity_id and ``_k`` (the
+    event order key).  Ids compare as exact decimal text with the mapping.
+    Issued rewards are joined to the mapping by reward id, giving candidate
+    campaigns; a group qualifies when it viewed a candidate (``ordered``:
+    before the reward).  Linear in the events: no view-reward pairs are
+    formed, and the mapping is joined on its own key.
     """
-    ev = with_entity(events).where(F.col("entity_id").isNotNull())
     rewards = ev.where(F.col("http_method") == F.lit(REWARD_METHOD)).select(
-        "user_id", "session_id", F.col("entity_id").cast("string").alias("_r"), event_order().alias("_rk"))
+        *keys, F.col("entity_id").cast("string").alias("_r"), F.col("_k").alias("_rk"))
     pairs = mapping_pairs(mapping)
     candidates = (rewards.join(pairs, rewards["_r"] == pairs["reward_id"], "inner")
-                  .select("user_id", "session_id", F.col("campaign_id").alias("_c"), "_rk"))
+                  .select(*keys, F.col("campaign_id").alias("_c"), "_rk"))
     views = ev.where(F.col("http_method") == F.lit(VIEW_METHOD)).select(
-        F.col("user_id").alias("_vu"), F.col("session_id").alias("_vs"),
-        F.col("entity_id").cast("string").alias("_vc"), event_order().alias("_vk"))
+        *[F.col(k).alias(f"_v_{k}") for k in keys],
+        F.col("entity_id").cast("string").alias("_vc"), F.col("_k").alias("_vk"))
+    vkeys = [f"_v_{k}" for k in keys]
     if ordered:
-        first_views = views.groupBy("_vu", "_vs", "_vc").agg(F.min("_vk").alias("_vk"))
-        cond = ((candidates["user_id"] == first_views["_vu"]) & (candidates["session_id"] == first_views["_vs"])
-                & (candidates["_c"] == first_views["_vc"]) & (first_views["_vk"] < candidates["_rk"]))
-        hits = candidates.join(first_views, cond, "left_semi")
+        views = views.groupBy(*vkeys, "_vc").agg(F.min("_vk").alias("_vk"))
     else:
-        seen = views.select("_vu", "_vs", "_vc").dropDuplicates()
-        cond = ((candidates["user_id"] == seen["_vu"]) & (candidates["session_id"] == seen["_vs"])
-                & (candidates["_c"] == seen["_vc"]))
-        hits = candidates.join(seen, cond, "left_semi")
-    return hits.select("user_id", "session_id").dropDuplicates()
+        views = views.select(*vkeys, "_vc").dropDuplicates()
+    cond = candidates["_c"] == views["_vc"]
+    for k in keys:
+        cond = cond & (candidates[k] == views[f"_v_{k}"])
+    if ordered:
+        cond = cond & (views["_vk"] < candidates["_rk"])
+    return candidates.join(views, cond, "left_semi").select(*keys).dropDuplicates()
+
+
+def attributed_sessions_keys(events: DataFrame, mapping: DataFrame, ordered: bool = False) -> DataFrame:
+    """(user_id, session_id) of sessions in which a viewed campaign maps to an issued reward."""
+    ev = (with_entity(events).where(F.col("entity_id").isNotNull())
+          .select("user_id", "session_id", "http_method", "entity_id", event_order().alias("_k")))
+    return attributed_keys(ev, mapping, ["user_id", "session_id"], ordered)
+
+
+def list_entries(sessions_df: DataFrame, keys: list[str], views: str = "_views",
+                 rewards: str = "_rewards") -> DataFrame:
+    """Events back out of sorted (order key, id) lists: keys, http_method, entity_id, _k."""
+    def side(col: str, method: str) -> DataFrame:
+        return (sessions_df.select(*keys, F.explode(col).alias("_x"))
+                .select(*keys, F.lit(method).alias("http_method"), F.col("_x.e").alias("entity_id"),
+                        F.col("_x.k").alias("_k")))
+    return side(views, VIEW_METHOD).unionByName(side(rewards, REWARD_METHOD))
+
+
+def number_by_time(df: DataFrame, key: str = "user_id", ts: str = "session_start",
+                   name: str = "session_id", bucket_seconds: int = 86_400) -> DataFrame:
+    """Number each key's rows 1, 2, 3, ... by ``ts`` (non-NULL, distinct within a key).
+
+    Like ``sequence_events``, rows are numbered inside (key, time bucket) and
+    shifted by the count of the key's earlier buckets, so a key with very
+    many rows is still spread over many tasks.
+    """
+    bucket_us = int(bucket_seconds) * 1_000_000
+    b = F.floor(epoch_micros(ts) / F.lit(bucket_us)).cast("long")
+    keyed = df.withColumn("_nb", b)
+    local = keyed.withColumn("_nl", F.row_number().over(Window.partitionBy(key, "_nb").orderBy(ts)))
+    sizes = keyed.groupBy(key, "_nb").agg(F.count(F.lit(1)).alias("_nn"))
+    offsets = sizes.select(key, "_nb", F.coalesce(F.sum("_nn").over(
+        Window.partitionBy(key).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_no"))
+    return (local.join(offsets, [key, "_nb"])
+            .withColumn(name, (F.col("_no") + F.col("_nl")).cast("long"))
+            .drop("_nb", "_nl", "_no"))
 
 
 def flag_sessions(sessions: DataFrame, keys: DataFrame,

@@ -516,3 +516,55 @@ WHERE lower(concat_ws(' ', coalesce(reward_name, ''), CAST(reward_redeemed_count
 SESSION_REPORT_ALL_LOGS_SQL = sessions.session_report_sql(
     events="(SELECT id, timestamp, http_method, http_path, user_id FROM http_log UNION ALL SELECT * FROM ("
            + GOOD_LOG_ROWS_SQL + "))")
+
+
+# ---- continuous jobs (run over everything delivered, then stop) -------------------
+
+def stream_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts kept by a stream over the delivered transaction files."""
+    from rewardlens.session import run_folder
+    from rewardlens.streaming import continuous
+    s = _src(spark, data_dir)
+    store = _store(spark, "stream-hourly")
+    stream = continuous.landing_stream(spark, data_dir, "reward_transaction.parquet", schemas.REWARD_TRANSACTION)
+    continuous.start_hourly_counts(stream, s["reward_campaign"], s["campaign"], store,
+                                   run_folder(spark, "checkpoint")).awaitTermination()
+    return store.read(continuous.HOURLY_TABLE, schema=None)
+
+
+def stream_weekly_redemptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report kept by a stream over the delivered transaction files."""
+    from rewardlens.session import run_folder
+    from rewardlens.streaming import continuous
+    s = _src(spark, data_dir)
+    store = _store(spark, "stream-weekly")
+    stream = continuous.landing_stream(spark, data_dir, "reward_transaction.parquet", schemas.REWARD_TRANSACTION)
+    continuous.start_weekly_redemptions(stream, s["reward_campaign"], store,
+                                        run_folder(spark, "checkpoint")).awaitTermination()
+    return continuous.read_weekly_report(store)
+
+
+def stream_session_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions written by a stream over the delivered request log, flushed at the end of input."""
+    from rewardlens.session import run_folder
+    from rewardlens.streaming import continuous
+    store = _store(spark, "stream-sessions")
+    mapping = _mapping(spark, data_dir)
+    stream = continuous.landing_stream(spark, data_dir, "http_log.parquet", schemas.HTTP_LOG)
+    continuous.start_session_report(stream, mapping, store, run_folder(spark, "checkpoint")).awaitTermination()
+    continuous.flush_open_sessions(store, _log(spark, data_dir), mapping)
+    return continuous.read_session_report(store)
+
+
+def stream_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after a stream ingested the delivered raw log lines."""
+    from rewardlens.session import run_folder
+    from rewardlens.streaming import continuous
+    store = _store(spark, "stream-ingest")
+    stream = continuous.landing_stream(spark, data_dir, "http_log_lines.parquet", schemas.HTTP_LOG_LINES)
+    continuous.start_log_ingest(stream, store, run_folder(spark, "checkpoint")).awaitTermination()
+    return store.read("http_log")
+
+
+STREAM_SESSION_REPORT_SQL = sessions.session_report_sql(
+    events="(SELECT * FROM http_log WHERE timestamp IS NOT NULL)")
