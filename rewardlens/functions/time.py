@@ -10,13 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Local time of the reports: Singapore time, a fixed UTC+8 with no daylight saving.
 LOCAL_TZ = "Asia/Singapore"
+LOCAL_UTC_OFFSET_HOURS = 8
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def to_local_time(c: Column | str, tz: str = LOCAL_TZ) -> Column:
-    """Wall-clock time in ``tz`` of a zoneless UTC timestamp."""
+def to_local_time(c: Column | str, offset_hours: float = LOCAL_UTC_OFFSET_HOURS) -> Column:
+    """Local wall-clock time of a zoneless UTC timestamp, for a fixed UTC offset.
+
+    Plain interval arithmetic: unlike a zone-rule conversion it costs no
+    per-row rule lookup and is the same in every session time zone.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return col + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                    F.lit(int(round(offset_hours * 3600))).cast("decimal(18,6)"))
+
+
+def to_zone_time(c: Column | str, tz: str) -> Column:
+    """Wall-clock time in the named zone ``tz`` (with its daylight-saving rules) of a UTC timestamp."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col(c) if isinstance(c, str) else c)
 
 

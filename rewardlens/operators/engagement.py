@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rewardlens.functions.time import LOCAL_TZ, to_local_time, trunc_day, trunc_hour
+from rewardlens.functions.time import LOCAL_UTC_OFFSET_HOURS, to_local_time, trunc_day, trunc_hour
 from rewardlens.operators.filters import filter_local_range
 
 DEFAULT_START = "2019-08-01"
@@ -41,14 +41,15 @@ def _count_hours(tx_local: DataFrame, rc: DataFrame, campaign: DataFrame, local_
                     "no_of_transactions"))
 
 
-def hourly_counts(tx: DataFrame, rc: DataFrame, campaign: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+def hourly_counts(tx: DataFrame, rc: DataFrame, campaign: DataFrame,
+                  offset_hours: float = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Transactions per reward campaign and local calendar hour, over the whole history.
 
     Any status counts; rows without a time, or without a reward campaign
     and campaign, drop out.  Columns: reward_campaign_id, campaign_name,
     date (local midnight), time (local hour start), no_of_transactions.
     """
-    local = tx.select("reward_campaign_id", to_local_time("updated_at", tz).alias("_local"))
+    local = tx.select("reward_campaign_id", to_local_time("updated_at", offset_hours).alias("_local"))
     return _count_hours(local, rc, campaign, "_local")
 
 
@@ -72,10 +73,10 @@ def keep_group_max(df: DataFrame, keys: list[str] | None = None,
 
 
 def busiest_hours(tx: DataFrame, rc: DataFrame, campaign: DataFrame, start: str = DEFAULT_START,
-                  end: str = DEFAULT_END, tz: str = LOCAL_TZ) -> DataFrame:
+                  end: str = DEFAULT_END, offset_hours: float = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Busiest hours with the reward campaign id kept, for the range [start, end] in local time."""
     in_range = filter_local_range(tx.select("reward_campaign_id", "updated_at"), start, end,
-                                  ts="updated_at", tz=tz, local_col="_local")
+                                  ts="updated_at", offset_hours=offset_hours, local_col="_local")
     return keep_group_max(_count_hours(in_range, rc, campaign, "_local"))
 
 
@@ -86,14 +87,14 @@ def sort_peaks(report: DataFrame) -> list:
 
 
 def peak_engagement(tx: DataFrame, rc: DataFrame, campaign: DataFrame, start: str = DEFAULT_START,
-                    end: str = DEFAULT_END, tz: str = LOCAL_TZ) -> DataFrame:
+                    end: str = DEFAULT_END, offset_hours: float = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """For each reward campaign, its local calendar hours with the most transactions.
 
     Bounds are inclusive local timestamps (a date means its midnight).  The
     reward campaign is not output, so equal rows can occur and are kept.
     Columns: campaign_name, no_of_transactions, date, time; busiest first.
     """
-    peaks = busiest_hours(tx, rc, campaign, start, end, tz)
+    peaks = busiest_hours(tx, rc, campaign, start, end, offset_hours)
     return (peaks.select("campaign_name", "no_of_transactions", "date", "time")
             .orderBy(*sort_peaks(peaks)))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardlens.functions.time import LOCAL_TZ, to_local_time
+from rewardlens.functions.time import LOCAL_UTC_OFFSET_HOURS, to_local_time
 
 
 def _midnight(day: str) -> dt.datetime:
@@ -20,21 +20,18 @@ def _ntz(value: dt.datetime) -> F.Column:
 
 
 def filter_local_range(df: DataFrame, start: str, end: str, ts: str = "updated_at",
-                       tz: str = LOCAL_TZ, local_col: str = "local_time") -> DataFrame:
-    """Rows whose local time in ``tz`` lies in [start, end], both inclusive.
+                       offset_hours: float = LOCAL_UTC_OFFSET_HOURS, local_col: str = "local_time") -> DataFrame:
+    """Rows whose local time (UTC plus ``offset_hours``) lies in [start, end], both inclusive.
 
     A bare date means its midnight, so the end day's midnight is in and the
-    rest of that day is out.  NULL times never qualify.  Besides the exact
-    test on local time, a raw range on ``ts`` widened by a day (more than
-    any zone offset) is added so that Parquet row groups and partitions
-    outside it are skipped.
+    rest of that day is out.  NULL times never qualify.  The bounds are
+    shifted to UTC and tested on the raw column, so the range reaches the
+    Parquet scan (row groups and partitions outside it are skipped).
     """
-    lo, hi = _midnight(start), _midnight(end)
-    day = dt.timedelta(days=1)
-    local = to_local_time(F.col(ts), tz)
-    return (df.where(F.col(ts).between(_ntz(lo - day), _ntz(hi + day)))
-            .withColumn(local_col, local)
-            .where(F.col(local_col).between(_ntz(lo), _ntz(hi))))
+    shift = dt.timedelta(hours=offset_hours)
+    lo, hi = _midnight(start) - shift, _midnight(end) - shift
+    return (df.where(F.col(ts).between(_ntz(lo), _ntz(hi)))
+            .withColumn(local_col, to_local_time(F.col(ts), offset_hours)))
 
 
 def filter_status(df: DataFrame, status: str = "redeemed") -> DataFrame:

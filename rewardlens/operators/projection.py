@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rewardlens.functions.time import LOCAL_TZ, to_local_time, trunc_day, trunc_hour, trunc_week
+from rewardlens.functions.time import LOCAL_UTC_OFFSET_HOURS, to_local_time, trunc_day, trunc_hour, trunc_week
 
 # Display names of the reward campaign overview.
 REWARD_CAMPAIGN_DISPLAY_NAMES = {
@@ -44,9 +44,9 @@ def reward_campaign_overview(rc: DataFrame) -> DataFrame:
     })
 
 
-def local_times(tx: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+def local_times(tx: DataFrame, offset_hours: float = LOCAL_UTC_OFFSET_HOURS) -> DataFrame:
     """Transactions with a time: id, updated_at and its local time, local day and local hour."""
-    local = to_local_time("updated_at", tz)
+    local = to_local_time("updated_at", offset_hours)
     return (tx.where(F.col("updated_at").isNotNull())
             .select("id", "updated_at", local.alias("local_time"))
             .withColumn("local_day", trunc_day("local_time"))

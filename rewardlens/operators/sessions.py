@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 from rewardlens.functions.text import path_entity_id
 from rewardlens.functions.time import epoch_micros, micros_between, seconds_between
 from rewardlens.operators.filters import drop_null_users
+from rewardlens.session import materialize
 
 GAP_SECONDS = 300
 BUCKET_SECONDS = 900
@@ -39,16 +40,13 @@ def event_order(ts: str = "timestamp", id_col: str = "id") -> Column:
     return F.struct(F.col(ts).isNull().alias("late"), F.col(ts).alias("ts"), F.col(id_col).alias("id"))
 
 
-def sequence_events(log: DataFrame, gap_seconds: float = GAP_SECONDS,
-                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Requests of known users with their place in the user's session sequence.
+def _ordered_in_buckets(log: DataFrame, gap_us: int, bucket_us: int) -> DataFrame:
+    """Known users' requests ordered inside (user, time bucket), with the breaks found there.
 
-    Adds prev_timestamp (the user's previous request time), gap_seconds,
-    is_boundary (starts a session) and session_id to the log columns.
-    Rows without a user are dropped.
+    Adds _b (bucket), _rn (position in the bucket), _lprev (previous time in
+    the bucket), _ib (a break before this request, inside the bucket) and
+    _irun (breaks in the bucket so far).  One shuffle, on (user_id, _b).
     """
-    gap_us = int(round(gap_seconds * 1_000_000))
-    bucket_us = int(bucket_seconds) * 1_000_000
     ev = drop_null_users(log).withColumn(
         "_b", F.coalesce(F.floor(epoch_micros("timestamp") / F.lit(bucket_us)).cast("long"),
                          F.lit(_NULL_BUCKET).cast("long")))
@@ -56,27 +54,49 @@ def sequence_events(log: DataFrame, gap_seconds: float = GAP_SECONDS,
                                                             F.col("id").asc())
     ev = (ev.withColumn("_rn", F.row_number().over(in_bucket))
           .withColumn("_lprev", F.lag("timestamp").over(in_bucket)))
-    # Breaks after the first request of a bucket.  In the NULL bucket every
-    # later request follows one without a time, so each starts a session.
+    # In the NULL bucket every later request follows one without a time, so each starts a session.
     ev = ev.withColumn("_ib", (F.col("_rn") > 1) & (
         F.col("timestamp").isNull() | (micros_between("_lprev", "timestamp") > F.lit(gap_us))))
-    ev = ev.withColumn("_irun", F.sum(F.col("_ib").cast("long")).over(
+    return ev.withColumn("_irun", F.sum(F.col("_ib").cast("long")).over(
         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    buckets = ev.groupBy("user_id", "_b").agg(
-        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
-        F.max("_irun").alias("_inner"))
+
+def _bucket_starts(stats: DataFrame, gap_us: int) -> DataFrame:
+    """Per (user, bucket): whether its first request starts a session and the sessions before it.
+
+    ``stats`` holds user_id, _b, _first, _last (bucket time bounds) and
+    _inner (breaks inside the bucket); one row per non-empty bucket, so the
+    per-user window here is bounded by the covered time span.
+    """
     per_user = Window.partitionBy("user_id").orderBy("_b")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(per_user))
+    stats = stats.withColumn("_prev_last", F.lag("_last").over(per_user))
     first_breaks = F.when(F.col("_b") == F.lit(_NULL_BUCKET), F.col("_prev_last").isNull()).otherwise(
         F.col("_prev_last").isNull() | (micros_between("_prev_last", "_first") > F.lit(gap_us)))
-    buckets = (buckets.withColumn("_fb", first_breaks)
-               .withColumn("_nb", F.col("_fb").cast("long") + F.col("_inner"))
-               .withColumn("_off", F.coalesce(F.sum("_nb").over(
-                   per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")))
-               .select("user_id", "_b", "_fb", "_off", "_prev_last"))
+    return (stats.withColumn("_fb", first_breaks)
+            .withColumn("_nb", F.col("_fb").cast("long") + F.col("_inner"))
+            .withColumn("_off", F.coalesce(F.sum("_nb").over(
+                per_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")))
+            .select("user_id", "_b", "_fb", "_off", "_prev_last"))
+
+
+def _gap_us(gap_seconds: float) -> int:
+    return int(round(gap_seconds * 1_000_000))
+
 
-    joined = ev.join(buckets, ["user_id", "_b"], "inner")
+def sequence_events(log: DataFrame, gap_seconds: float = GAP_SECONDS,
+                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Requests of known users with their place in the user's session sequence.
+
+    Adds prev_timestamp (the user's previous request time), gap_seconds,
+    is_boundary (starts a session) and session_id to the log columns.
+    Rows without a user are dropped.
+    """
+    gap_us = _gap_us(gap_seconds)
+    ev = _ordered_in_buckets(log, gap_us, int(bucket_seconds) * 1_000_000)
+    stats = ev.groupBy("user_id", "_b").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
+        F.max("_irun").alias("_inner"))
+    joined = ev.join(_bucket_starts(stats, gap_us), ["user_id", "_b"], "inner")
     first = F.col("_rn") == 1
     prev_ts = F.when(first, F.col("_prev_last")).otherwise(F.col("_lprev"))
     return (joined
@@ -87,6 +107,41 @@ def sequence_events(log: DataFrame, gap_seconds: float = GAP_SECONDS,
             .drop("_b", "_rn", "_lprev", "_ib", "_irun", "_fb", "_off", "_prev_last"))
 
 
+def session_table(log: DataFrame, gap_seconds: float = GAP_SECONDS,
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """One row per session: user_id, session_id, session_start, session_end, events, _views, _rewards.
+
+    ``_views`` and ``_rewards`` are the session's GET and POST ids as
+    (order key, id) structs in event order.  The log is read and shuffled
+    once: requests are ordered inside (user, bucket) and collapsed there into
+    fragments - runs between breaks - without another shuffle; bucket
+    summaries come from the fragments, and fragments are merged into
+    sessions.  Only fragment rows, about one per session, cross the network
+    after the first shuffle.  The fragments feed two branches (bucket
+    summaries and the merge), so they are checkpointed once rather than
+    recomputed from the log for each.
+    """
+    gap_us = _gap_us(gap_seconds)
+    ev = with_entity(_ordered_in_buckets(log, gap_us, int(bucket_seconds) * 1_000_000))
+    # (bucket, position in bucket) is the event order: buckets follow time, NULL bucket last.
+    key = F.struct("_b", "_rn")
+    frags = ev.groupBy("user_id", "_b", "_irun").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        _ordered_ids(VIEW_METHOD, key).alias("_fv"), _ordered_ids(REWARD_METHOD, key).alias("_fr"))
+    frags = materialize(frags)
+    stats = frags.groupBy("user_id", "_b").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("_irun").alias("_inner"))
+    frags = (frags.join(_bucket_starts(stats, gap_us).drop("_prev_last"), ["user_id", "_b"], "inner")
+             .withColumn("session_id", (F.col("_off") + F.col("_fb").cast("long") + F.col("_irun")).cast("long")))
+    parts = F.sort_array(F.collect_list(F.struct("_b", "_irun", "_fv", "_fr")))
+    return (frags.groupBy("user_id", "session_id")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_n").cast("long").alias("events"), parts.alias("_parts"))
+            .withColumn("_views", F.flatten(F.transform("_parts", lambda p: p["_fv"])))
+            .withColumn("_rewards", F.flatten(F.transform("_parts", lambda p: p["_fr"])))
+            .drop("_parts"))
+
+
 def previous_event_time(log: DataFrame) -> DataFrame:
     """For each request of a known user, the time of that user's previous request."""
     return sequence_events(log).select("id", "user_id", "timestamp", "prev_timestamp")
@@ -109,26 +164,23 @@ def with_entity(events: DataFrame) -> DataFrame:
                                                  path_entity_id("http_path")))
 
 
-def _ordered_ids(method: str) -> Column:
+def _ordered_ids(method: str, key: Column | None = None) -> Column:
+    """Sorted (order key, id) structs of the group's ``method`` requests that name an id."""
     hit = (F.col("http_method") == F.lit(method)) & F.col("entity_id").isNotNull()
-    return F.sort_array(F.collect_list(F.when(hit, F.struct(event_order().alias("k"),
-                                                            F.col("entity_id").alias("e")))))
+    key = event_order() if key is None else key
+    return F.sort_array(F.collect_list(F.when(hit, F.struct(key.alias("k"), F.col("entity_id").alias("e")))))
 
 
-def session_lists(events: DataFrame) -> DataFrame:
+def session_lists(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
     """One row per session: bounds, request count and the viewed and issued id lists.
 
-    ``events`` is the output of ``sequence_events``.  Lists keep event order
-    (time, NULL last, then id) and repeats, and are empty rather than NULL.
+    Lists keep event order (time, NULL last, then id) and repeats, and are
+    empty rather than NULL.  The struct lists ``_views`` and ``_rewards`` are
+    kept for attribution.
     """
-    ev = with_entity(events)
-    return (ev.groupBy("user_id", "session_id")
-            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"),
-                 _ordered_ids(VIEW_METHOD).alias("_views"), _ordered_ids(REWARD_METHOD).alias("_rewards"))
+    return (session_table(log, gap_seconds)
             .withColumn("campaigns", F.transform("_views", lambda x: x["e"]))
-            .withColumn("rewards_issued", F.transform("_rewards", lambda x: x["e"]))
-            .drop("_views", "_rewards"))
+            .withColumn("rewards_issued", F.transform("_rewards", lambda x: x["e"])))
 
 
 def mapping_pairs(mapping: DataFrame) -> DataFrame:
@@ -221,10 +273,10 @@ REPORT_COLUMNS = ["user_id", "session_id", "session_start", "session_end", "camp
 def session_report_unordered(log: DataFrame, mapping: DataFrame, gap_seconds: float = GAP_SECONDS,
                              ordered: bool = False) -> DataFrame:
     """The session report without the final sort."""
-    events = sequence_events(log, gap_seconds)
-    sessions = session_lists(events)
-    keys = attributed_sessions_keys(events, mapping, ordered)
-    return flag_sessions(sessions, keys).select(*REPORT_COLUMNS)
+    lists = session_lists(log, gap_seconds)
+    keys = ["user_id", "session_id"]
+    hits = attributed_keys(list_entries(lists, keys), mapping, keys, ordered)
+    return flag_sessions(lists, hits).select(*REPORT_COLUMNS)
 
 
 def session_report(log: DataFrame, mapping: DataFrame, gap_seconds: float = GAP_SECONDS,
@@ -240,9 +292,8 @@ def session_report(log: DataFrame, mapping: DataFrame, gap_seconds: float = GAP_
 
 def attribute_rewards(log: DataFrame, mapping: DataFrame, ordered: bool = False) -> DataFrame:
     """Every session with its attribution flag only: user_id, session_id, flag."""
-    events = sequence_events(log)
-    sessions = events.select("user_id", "session_id").dropDuplicates()
-    return flag_sessions(sessions, attributed_sessions_keys(events, mapping, ordered))
+    report = session_report_unordered(log, mapping, ordered=ordered)
+    return report.select("user_id", "session_id", "reward_driven_by_campaign_view")
 
 
 def attributed_sessions(report: DataFrame) -> DataFrame:

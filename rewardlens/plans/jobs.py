@@ -130,19 +130,19 @@ def sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last request time and request count of every session."""
-    lists = sessions.session_lists(sessions.sequence_events(_log(spark, data_dir)))
+    lists = sessions.session_lists(_log(spark, data_dir))
     return lists.select("user_id", "session_id", "session_start", "session_end", "events")
 
 
 def session_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns viewed in each session, in event order with repeats."""
-    lists = sessions.session_lists(sessions.sequence_events(_log(spark, data_dir)))
+    lists = sessions.session_lists(_log(spark, data_dir))
     return lists.select("user_id", "session_id", "campaigns")
 
 
 def session_rewards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rewards issued in each session, in event order with repeats."""
-    lists = sessions.session_lists(sessions.sequence_events(_log(spark, data_dir)))
+    lists = sessions.session_lists(_log(spark, data_dir))
     return lists.select("user_id", "session_id", "rewards_issued")
 
 

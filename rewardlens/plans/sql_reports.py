@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewardlens.operators.engagement import DEFAULT_END, DEFAULT_START
 
-# Busiest Singapore-time hours per reward campaign.  The raw UTC range, a day
-# wider than the local one, lets the Parquet scan skip row groups.
+# Busiest Singapore-time (UTC+8) hours per reward campaign.  The local bounds
+# are shifted to UTC and tested on the raw column, so the scan can skip row groups.
 PEAK_ENGAGEMENT_SPARK_SQL = """
 WITH in_range AS (
-    SELECT t.reward_campaign_id,
-           convert_timezone('UTC', 'Asia/Singapore', t.updated_at) AS local_time
+    SELECT t.reward_campaign_id, t.updated_at + INTERVAL 8 HOURS AS local_time
     FROM {reward_transaction} t
-    WHERE t.updated_at BETWEEN CAST(:start_date AS TIMESTAMP_NTZ) - INTERVAL 1 DAY
-                           AND CAST(:end_date AS TIMESTAMP_NTZ) + INTERVAL 1 DAY
-      AND convert_timezone('UTC', 'Asia/Singapore', t.updated_at)
-          BETWEEN CAST(:start_date AS TIMESTAMP_NTZ) AND CAST(:end_date AS TIMESTAMP_NTZ)
+    WHERE t.updated_at BETWEEN CAST(:start_date AS TIMESTAMP_NTZ) - INTERVAL 8 HOURS
+                           AND CAST(:end_date AS TIMESTAMP_NTZ) - INTERVAL 8 HOURS
 ),
 per_hour AS (
     SELECT reward_campaign_id,

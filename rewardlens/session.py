@@ -64,3 +64,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: it
+    is computed once instead of once per branch, and a lost executor does
+    not send the work back to the original sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rewardlens import schemas
-from rewardlens.functions.time import LOCAL_TZ, to_local_time, trunc_day, trunc_hour, trunc_week
+from rewardlens.functions.time import LOCAL_UTC_OFFSET_HOURS, to_local_time, trunc_day, trunc_hour, trunc_week
 from rewardlens.operators import sessions as sess
 from rewardlens.operators.engagement import campaign_names
 from rewardlens.operators.redemptions import previous_period, weekly_order
@@ -55,7 +55,8 @@ def _start(df: DataFrame, mode: str, handler, checkpoint: str, name: str, once:
 # ---- hourly counts ---------------------------------------------------------
 
 def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame, store: TableStore,
-                        checkpoint: str, lateness: str = "8 days", tz: str = LOCAL_TZ,
+                        checkpoint: str, lateness: str = "8 days",
+                        offset_hours: float = LOCAL_UTC_OFFSET_HOURS,
                         once: bool = True) -> StreamingQuery:
     """Keep per reward campaign and local hour transaction counts in ``store``.
 
@@ -69,7 +70,7 @@ def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame
     hours = (tx_stream.where(F.col("updated_at").isNotNull())
              .join(names, F.col("reward_campaign_id") == F.col("_rc_id"), "inner")
              .select("reward_campaign_id", "campaign_name",
-                     trunc_hour(to_local_time("updated_at", tz)).cast("timestamp").alias("_hour"))
+                     trunc_hour(to_local_time("updated_at", offset_hours)).cast("timestamp").alias("_hour"))
              .withWatermark("_hour", lateness)
              .groupBy("reward_campaign_id", "campaign_name", "_hour")
              .agg(F.count(F.lit(1)).alias("no_of_transactions")))
@@ -204,10 +205,7 @@ def flush_open_sessions(store: TableStore, log: DataFrame, mapping: DataFrame,
         known = (known.join(last, "user_id", "left")
                  .where(F.col("_last_end").isNull() | (F.col("timestamp") > F.col("_last_end")))
                  .drop("_last_end"))
-    events = sess.sequence_events(known, gap_seconds)
-    lists = sess.session_lists(events)
-    hits = sess.attributed_sessions_keys(events, mapping, ordered)
-    out = (sess.flag_sessions(lists, hits)
+    out = (sess.session_report_unordered(known, mapping, gap_seconds, ordered)
            .select("user_id", "session_start", "session_end", "campaigns", "rewards_issued",
                    "reward_driven_by_campaign_view"))
     if not store.exists(CLOSED_SESSIONS_TABLE):
