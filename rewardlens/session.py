@@ -7,13 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC so that zoned intermediates never shift
-# wall-clock values, AQE for runtime re-planning and skew splitting.
+# Settings the jobs rely on: UTC so that zoned intermediates never shift
+# wall-clock values, AQE for runtime re-planning and skew splitting, removal
+# of checkpoint files once nothing refers to them, and RocksDB for streaming
+# state so that large state lives off the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
