@@ -1,9 +1,9 @@
 """Validation of the declared constraints, which Spark's file tables do not enforce.
 
 Each check returns the offending rows (or their count) as a DataFrame; only
-the 20-row load summary is ever collected.  Checks work table by table in
-one pass each, and foreign keys use anti joins, so nothing grows beyond the
-tables themselves.
+the 20-row load summary is ever collected.  Row checks are one pass over a
+table without a shuffle; foreign keys are checked on the distinct child
+keys, so a skewed child key is never shuffled row by row.
 """
 
 from __future__ import annotations
@@ -67,6 +67,20 @@ def check_max_length(tables: dict[str, DataFrame],
     return _union(frames)
 
 
+def orphan_rows(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``col`` matches no ``parent_col`` of ``parent``.
+
+    The orphan keys are found among the distinct child keys first (a partial
+    aggregation, so only distinct keys are shuffled), and the child rows are
+    then semi-joined with that small key set.  The child table is never
+    shuffled by its key, however skewed that key is.
+    """
+    keys = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_ck")).distinct()
+    parents = parent.select(F.col(parent_col).alias("_pk"))
+    missing = keys.join(parents, F.col("_ck") == F.col("_pk"), "left_anti")
+    return child.join(missing, F.col(col) == F.col("_ck"), "left_semi")
+
+
 def check_foreign_key(tables: dict[str, DataFrame],
                       foreign_keys: dict[str, list[tuple[str, str, str]]] | None = None) -> DataFrame:
     """Child rows whose non-NULL reference has no parent: table_name, row_id, missing_key."""
@@ -76,9 +90,7 @@ def check_foreign_key(tables: dict[str, DataFrame],
         for col, parent, parent_col in refs:
             if child not in tables or parent not in tables:
                 continue
-            keys = tables[parent].select(F.col(parent_col).alias("_pk"))
-            orphans = (tables[child].where(F.col(col).isNotNull())
-                       .join(keys, F.col(col) == F.col("_pk"), "left_anti"))
+            orphans = orphan_rows(tables[child], col, tables[parent], parent_col)
             frames.append(orphans.select(F.lit(child).alias("table_name"), F.col("id").cast("long").alias("row_id"),
                                          F.col(col).cast("long").alias("missing_key")))
     return _union(frames)
