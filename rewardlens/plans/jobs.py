@@ -525,11 +525,11 @@ def stream_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rewardlens.session import run_folder
     from rewardlens.streaming import continuous
     s = _src(spark, data_dir)
-    store = _store(spark, "stream-hourly")
+    sink = run_folder(spark, "hourly-counts")
     stream = continuous.landing_stream(spark, data_dir, "reward_transaction.parquet", schemas.REWARD_TRANSACTION)
-    continuous.start_hourly_counts(stream, s["reward_campaign"], s["campaign"], store,
+    continuous.start_hourly_counts(stream, s["reward_campaign"], s["campaign"], sink,
                                    run_folder(spark, "checkpoint")).awaitTermination()
-    return store.read(continuous.HOURLY_TABLE, schema=None)
+    return continuous.read_hourly_counts(spark, sink)
 
 
 def stream_weekly_redemptions_job(spark: SparkSession, data_dir: str) -> DataFrame:

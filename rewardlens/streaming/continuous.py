@@ -5,7 +5,8 @@ name pattern picks one table's files.  Every query keeps its progress in a
 checkpoint folder and writes through ``foreachBatch`` into a ``TableStore``
 in a way that a replayed micro-batch cannot double count:
 
-* hourly counts: update mode with a watermark, upserted by key;
+* hourly counts: update mode with a watermark, merged into the local days
+  each batch touched (dynamic partition overwrite);
 * weekly redemptions: complete mode (one row per reward campaign and week),
   the stored report replaced each batch;
 * sessions: session windows with a watermark in append mode, each closed
@@ -26,11 +27,11 @@ from rewardlens.operators import sessions as sess
 from rewardlens.operators.engagement import campaign_names
 from rewardlens.operators.redemptions import previous_period, weekly_order
 from rewardlens.plans.ingest import ingest_log_lines
-from rewardlens.session import prepare
+from rewardlens.session import materialize, prepare
 from rewardlens.sources.store import TableStore
 
-HOURLY_TABLE = "hourly_counts"
 HOURLY_COLUMNS = ["reward_campaign_id", "campaign_name", "date", "time", "no_of_transactions"]
+HOURLY_DAY = "local_day"
 WEEKLY_TABLE = schemas.WEEKLY_REPORT_TABLE
 CLOSED_SESSIONS_TABLE = "closed_sessions"
 
@@ -54,18 +55,20 @@ def _start(df: DataFrame, mode: str, handler, checkpoint: str, name: str, once:
 
 # ---- hourly counts ---------------------------------------------------------
 
-def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame, store: TableStore,
+def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame, sink: str,
                         checkpoint: str, lateness: str = "8 days",
-                        offset_hours: float = LOCAL_UTC_OFFSET_HOURS,
-                        once: bool = True) -> StreamingQuery:
-    """Keep per reward campaign and local hour transaction counts in ``store``.
+                        offset_hours: float = LOCAL_UTC_OFFSET_HOURS, once: bool = True) -> StreamingQuery:
+    """Keep per reward campaign and local hour transaction counts in the Parquet folder ``sink``.
 
     Rows up to ``lateness`` behind the newest local hour seen still count;
-    state for older hours is dropped.  Each batch upserts the hours it
-    changed, so the stored table holds one current row per reward campaign
-    and hour.
+    state for older hours is dropped.  The sink is partitioned by local day
+    and holds one current row per reward campaign and hour: each batch merges
+    its changed hours into the days they fall on and overwrites only those
+    days, so a batch costs what it touched, not the whole history.  A
+    replayed batch merges the same counts again, which changes nothing.
     """
-    prepare(tx_stream.sparkSession)
+    spark = tx_stream.sparkSession
+    prepare(spark)
     names = campaign_names(rc, campaign)
     hours = (tx_stream.where(F.col("updated_at").isNotNull())
              .join(names, F.col("reward_campaign_id") == F.col("_rc_id"), "inner")
@@ -76,19 +79,41 @@ def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame
              .agg(F.count(F.lit(1)).alias("no_of_transactions")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "reward_campaign_id", "campaign_name", trunc_day(F.col("_hour").cast("timestamp_ntz")).alias("date"),
-            F.col("_hour").cast("timestamp_ntz").alias("time"), "no_of_transactions")
-        if store.exists(HOURLY_TABLE):
-            current = store.read(HOURLY_TABLE, schema=None)
+        batch = batch.persist()
+        local = F.col("_hour").cast("timestamp_ntz")
+        changed = batch.select("reward_campaign_id", "campaign_name", trunc_day(local).alias("date"),
+                               local.alias("time"), "no_of_transactions",
+                               F.date_format(local, "yyyy-MM-dd").alias(HOURLY_DAY))
+        # Days touched by one batch: bounded by the lateness window, so collecting them is small.
+        days = [r[0] for r in changed.select(HOURLY_DAY).distinct().collect()]
+        if not days:
+            batch.unpersist()
+            return
+        if _has_files(spark, sink):
+            current = spark.read.parquet(sink).where(F.col(HOURLY_DAY).isin(days))
             kept = current.join(changed.select("reward_campaign_id", "time"), ["reward_campaign_id", "time"],
                                 "left_anti")
-            changed = kept.unionByName(changed)
-        store.replace(HOURLY_TABLE, changed.select(*HOURLY_COLUMNS))
+            # Cut the lineage to the folder about to be overwritten.
+            changed = materialize(kept.select(*HOURLY_COLUMNS, HOURLY_DAY).unionByName(changed))
+        (changed.repartition(HOURLY_DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(HOURLY_DAY).parquet(sink))
+        batch.unpersist()
 
     return _start(hours, "update", upsert, checkpoint, "hourly_counts", once)
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
+def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The hourly counts kept by ``start_hourly_counts``."""
+    return spark.read.parquet(sink).select(*HOURLY_COLUMNS)
+
+
 # ---- weekly redemptions -----------------------------------------------------------
 
 def start_weekly_redemptions(tx_stream: DataFrame, rc: DataFrame, store: TableStore, checkpoint: str,
@@ -107,10 +132,11 @@ def start_weekly_redemptions(tx_stream: DataFrame, rc: DataFrame, store: TableSt
               .agg(F.count(F.lit(1)).alias("redeemed")))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        report = previous_period(batch).select(
+        report = previous_period(batch.persist()).select(
             "reward_campaign_id", "reward_name", F.col("redeemed").alias("reward_redeemed_count"),
             F.col("pct_change").cast("double").alias("pct_change_prev_week"), "week")
         store.replace(WEEKLY_TABLE, report.orderBy(*weekly_order()))
+        batch.unpersist()
 
     return _start(counts, "complete", replace, checkpoint, "weekly_redemptions", once)
 

@@ -38,12 +38,13 @@ def test_hourly_and_weekly_streams_survive_a_restart(spark, scratch_dir):
     t = edge(spark)
     tx = _tx_deliveries(spark, landing)
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    sink = os.path.join(scratch_dir, "hourly")
     ck_h, ck_w = os.path.join(scratch_dir, "ck-h"), os.path.join(scratch_dir, "ck-w")
 
     def run():
         stream = continuous.landing_stream(spark, landing, "reward_transaction-*.parquet",
                                            schemas.REWARD_TRANSACTION, max_files_per_trigger=1)
-        continuous.start_hourly_counts(stream, t["reward_campaign"], t["campaign"], store, ck_h).awaitTermination()
+        continuous.start_hourly_counts(stream, t["reward_campaign"], t["campaign"], sink, ck_h).awaitTermination()
         stream = continuous.landing_stream(spark, landing, "reward_transaction-*.parquet",
                                            schemas.REWARD_TRANSACTION, max_files_per_trigger=1)
         continuous.start_weekly_redemptions(stream, t["reward_campaign"], store, ck_w).awaitTermination()
@@ -53,7 +54,7 @@ def test_hourly_and_weekly_streams_survive_a_restart(spark, scratch_dir):
     run()
     run()  # nothing new: nothing may change
     expected_hours = rows(engagement.hourly_counts(tx, t["reward_campaign"], t["campaign"]))
-    assert rows(store.read(continuous.HOURLY_TABLE, schema=None)) == expected_hours
+    assert rows(continuous.read_hourly_counts(spark, sink)) == expected_hours
     expected_weeks = [tuple(r) for r in redemptions.weekly_redemptions(tx, t["reward_campaign"]).collect()]
     assert [tuple(r) for r in continuous.read_weekly_report(store).collect()] == expected_weeks
 
