@@ -22,3 +22,18 @@ def rounded_percent_change(current: Column | str, previous: Column | str) -> Col
     denominator = F.lit(2) * F.nullif(prev, F.lit(0))
     hundredths = ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
     return (F.signum(diff).cast("decimal(38,0)") * hundredths / F.lit(100)).cast("decimal(20,2)")
+
+
+def null_if_zero(c: Column | str) -> Column:
+    """NULL instead of 0, to guard a divisor."""
+    return F.nullif(F.col(c) if isinstance(c, str) else c, F.lit(0))
+
+
+def round_half_up(c: Column | str, scale: int = 2) -> Column:
+    """Round half away from zero (on a decimal: exact; ``bround`` would round half to even)."""
+    return F.round(F.col(c) if isinstance(c, str) else c, scale)
+
+
+def default_zero(c: Column | str) -> Column:
+    """0 instead of NULL."""
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))

@@ -58,3 +58,18 @@ def int_list_text(c: Column | str) -> Column:
     """A list of integers as JSON text, e.g. '[11, 11, 7]', and '[]' when empty."""
     return F.concat(F.lit("["), F.array_join(F.transform(_col(c), lambda x: x.cast("string")), ", "),
                     F.lit("]"))
+
+
+def ids_to_strings(c: Column | str) -> Column:
+    """A list of integer ids as their decimal texts, for matching text-typed ids."""
+    return _col(c).cast("array<string>")
+
+
+def is_empty_list(c: Column | str) -> Column:
+    """Whether a list is empty (NULL for a NULL list)."""
+    return F.size(_col(c)) == 0
+
+
+def any_member(a: Column | str, b: Column | str) -> Column:
+    """Whether two lists share a value, never NULL."""
+    return F.coalesce(F.arrays_overlap(_col(a), _col(b)), F.lit(False))

@@ -66,3 +66,16 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds with fractions, as DOUBLE."""
     return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
+
+
+def as_utc_instant(c: Column | str) -> Column:
+    """A zoneless UTC wall-clock value as an instant (TIMESTAMP), whatever the session zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+                            F.extract(F.lit("SECOND"), col), F.lit("UTC"))
+
+
+def parse_timestamp(c: Column | str) -> Column:
+    """Text or another timestamp as TIMESTAMP_NTZ; NULL where it does not convert."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.try_cast("timestamp_ntz")

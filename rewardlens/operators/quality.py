@@ -96,6 +96,23 @@ def check_foreign_key(tables: dict[str, DataFrame],
     return _union(frames)
 
 
+def conversion_failures(raw: DataFrame, schema, id_col: str | None = None) -> DataFrame:
+    """Raw values that do not convert to their declared type: row_id, column_name, value.
+
+    ``raw`` holds text columns named as in ``schema``; a non-NULL value whose
+    conversion gives NULL is a failure.  ``row_id`` is the converted
+    ``id_col`` when given (NULL if that failed too).
+    """
+    checks = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
+                     F.struct(F.lit(f.name).alias("c"), F.col(f.name).cast("string").alias("v")))
+              for f in schema.fields if f.name in raw.columns]
+    row_id = F.col(id_col).try_cast("long") if id_col else F.lit(None).cast("long")
+    return (raw.select(row_id.alias("row_id"), F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("_f"))
+            .where(F.size("_f") > 0)
+            .select("row_id", F.explode("_f").alias("_x"))
+            .select("row_id", F.col("_x.c").alias("column_name"), F.col("_x.v").alias("value")))
+
+
 def check_log_paths(log: DataFrame) -> DataFrame:
     """GET and POST requests whose path names no usable id: id, http_method, http_path.
 

@@ -270,9 +270,23 @@ REPORT_COLUMNS = ["user_id", "session_id", "session_start", "session_end", "camp
                   "reward_driven_by_campaign_view"]
 
 
+class UnusablePaths(ValueError):
+    """View or reward requests name no id, and the report was asked to be strict."""
+
+
 def session_report_unordered(log: DataFrame, mapping: DataFrame, gap_seconds: float = GAP_SECONDS,
-                             ordered: bool = False) -> DataFrame:
-    """The session report without the final sort."""
+                             ordered: bool = False, strict: bool = False) -> DataFrame:
+    """The session report without the final sort.
+
+    A GET or POST whose path names no usable id joins no list.  With
+    ``strict`` such a request fails the report instead (``UnusablePaths``),
+    after a check that stops at the first one found.
+    """
+    if strict:
+        from rewardlens.operators.quality import check_log_paths
+        bad = check_log_paths(drop_null_users(log)).limit(5).collect()
+        if bad:
+            raise UnusablePaths(f"requests without a usable id, e.g. {[tuple(r) for r in bad]}")
     lists = session_lists(log, gap_seconds)
     keys = ["user_id", "session_id"]
     hits = attributed_keys(list_entries(lists, keys), mapping, keys, ordered)
@@ -280,14 +294,14 @@ def session_report_unordered(log: DataFrame, mapping: DataFrame, gap_seconds: fl
 
 
 def session_report(log: DataFrame, mapping: DataFrame, gap_seconds: float = GAP_SECONDS,
-                   ordered: bool = False) -> DataFrame:
+                   ordered: bool = False, strict: bool = False) -> DataFrame:
     """Per user session: bounds, campaigns viewed, rewards issued and the attribution flag.
 
     ``ordered=False`` flags a session when any viewed campaign maps to any
     issued reward; ``ordered=True`` only when the reward comes after such a
     view.  Rows are sorted by user and session.
     """
-    return session_report_unordered(log, mapping, gap_seconds, ordered).orderBy("user_id", "session_id")
+    return session_report_unordered(log, mapping, gap_seconds, ordered, strict).orderBy("user_id", "session_id")
 
 
 def attribute_rewards(log: DataFrame, mapping: DataFrame, ordered: bool = False) -> DataFrame:

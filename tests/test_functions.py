@@ -93,3 +93,44 @@ def test_log_fields_split_on_space_and_tab_runs(spark):
 def test_parse_log_timestamp(spark, text, expected):
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(parse_log_timestamp(F.col("v"))).first()[0] == expected
+
+
+def test_small_helpers(spark):
+    from rewardlens.functions import (
+        any_member, as_utc_instant, default_zero, ids_to_strings, is_empty_list, null_if_zero,
+        parse_timestamp, round_half_up,
+    )
+    df = spark.sql("SELECT timestamp_ntz'2019-08-26 10:00:00.5' AS t, '2019-08-26 10:00:00' AS s, 'x' AS bad, "
+                   "0 AS z, CAST(NULL AS INT) AS n, CAST(2.345 AS DECIMAL(10,3)) AS d, "
+                   "array(7L, 11L) AS ids, array('11') AS texts, array() AS empty")
+    r = df.select(as_utc_instant("t").alias("u"), parse_timestamp("s").alias("p"), parse_timestamp("bad").alias("b"),
+                  null_if_zero("z").alias("nz"), default_zero("n").alias("dz"), round_half_up("d").alias("r"),
+                  ids_to_strings("ids").alias("it"), is_empty_list("empty").alias("e"),
+                  any_member(ids_to_strings("ids"), "texts").alias("m")).first()
+    assert r["u"] == dt.datetime(2019, 8, 26, 10, 0, 0, 500000)  # session zone is UTC
+    assert r["p"] == dt.datetime(2019, 8, 26, 10) and r["b"] is None
+    assert r["nz"] is None and r["dz"] == 0 and str(r["r"]) == "2.35"
+    assert r["it"] == ["7", "11"] and r["e"] and r["m"]
+
+
+def test_conversion_failures(spark):
+    from rewardlens import schemas
+    from rewardlens.operators.quality import conversion_failures
+    raw = spark.createDataFrame([("1", "ok", "2019-08-01 00:00:00", "5"), ("x", "b", "2019-02-30 00:00:00", None),
+                                 ("3", None, None, "2147483648")],
+                                "id string, status string, updated_at string, reward_campaign_id string")
+    got = sorted(tuple(r) for r in conversion_failures(raw, schemas.REWARD_TRANSACTION, "id").collect())
+    assert got == sorted([(None, "id", "x"), (None, "updated_at", "2019-02-30 00:00:00")])
+
+
+def test_strict_report_fails_on_unusable_paths(spark):
+    import pytest as _pytest
+    from tests.fixtures import edge
+    from rewardlens import schemas
+    from rewardlens.operators.sessions import UnusablePaths, session_report
+    t = edge(spark)
+    assert session_report(t["http_log"], t["reward_campaign_relationship"], strict=True).count() == 7
+    bad = t["http_log"].unionByName(spark.createDataFrame(
+        [(99, dt.datetime(2019, 8, 26), "GET", "/health", "9")], schemas.HTTP_LOG))
+    with _pytest.raises(UnusablePaths):
+        session_report(bad, t["reward_campaign_relationship"], strict=True)
