@@ -12,7 +12,7 @@ from tests.fixtures import edge, frame, rows, ts
 from rewardlens import schemas
 from rewardlens.operators import quality
 from rewardlens.plans.ingest import QUARANTINE_TABLE, ingest_log_lines
-from rewardlens.plans.load import LoadRejected, load_all, read_raw_files
+from rewardlens.plans.load import LoadRejected, conversion_summary, load_all, read_raw_files, read_raw_text
 from rewardlens.plans.reports import run_reports
 from rewardlens.sources.store import (
     TableStore, create_tables, read_report, reload_table, stored_schema_rows, truncate_cascade,
@@ -152,6 +152,12 @@ def test_raw_files_load_like_the_tables(spark, scratch_dir):
                  "2019-08-26T10:05:00Z\tPOST   /rewards/100 009\n2019-08-26T10:06:00 HEAD /health\n")
     t = read_raw_files(spark, paths)
     assert rows(t["campaign"]) == [(1, 'Alpha "A"', "active"), (2, "Beta", "inactive")]
+    raw = read_raw_text(spark, paths)
+    assert all(r["violations"] == 0 for r in conversion_summary(raw))
+    with open(paths["reward_transaction"], "a") as fh:
+        fh.write("3,redeemed,2019-02-30 00:00:00,10\n")
+    counts = {r["table_name"]: r["violations"] for r in conversion_summary(read_raw_text(spark, paths))}
+    assert counts["reward_transaction"] == 1
     assert rows(t["reward_transaction"])[0] == (1, "redeemed", ts("2019-08-12 00:00:00"), 10)
     assert rows(t["reward_campaign_relationship"]) == [(1, "1", "100"), (2, "2", "200"), (3, "NA", "300")]
     assert rows(t["http_log"]) == [
