@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens import schemas
-from rewardlens.operators import engagement, filters, joins, redemptions, sessions
+from rewardlens.operators import engagement, filters, joins, quality, redemptions, sessions
+from rewardlens.plans import load
 from rewardlens.session import prepare
 from rewardlens.sources import tables
 from rewardlens.sources.log_lines import GOOD_LOG_ROWS_SQL
@@ -568,3 +569,20 @@ def stream_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_SESSION_REPORT_SQL = sessions.session_report_sql(
     events="(SELECT * FROM http_log WHERE timestamp IS NOT NULL)")
+
+
+# Row counts of the stored reports and of the path-issue table.
+RUN_REPORTS_SQL = (
+    "SELECT 'sql_task_a_result' AS table_name, count(*) AS row_count FROM (" + engagement.PEAK_ENGAGEMENT_SQL + ")"
+    " UNION ALL SELECT 'sql_task_b_result', count(*) FROM (" + redemptions.WEEKLY_REDEMPTIONS_SQL + ")"
+    " UNION ALL SELECT 'http_log_analyze_task_result', count(*) FROM (" + sessions.SESSION_REPORT_SQL + ")"
+    " UNION ALL SELECT 'http_log_path_issues', count(*) FROM (" + quality.CHECK_LOG_PATHS_SQL + ")")
+
+_LOAD_COUNTS = " UNION ALL ".join(
+    f"SELECT 'load', '{name}', count(*) FROM {name}" for name in schemas.TABLES)
+
+# Steps of the end-to-end run: the 20 violation counts, the loaded row counts, the report row counts.
+RAW_TO_REPORTS_SQL = (
+    "SELECT 'validate' AS step, table_name || '.' || rule AS target, violations AS row_count FROM ("
+    + load.LOAD_ALL_SQL + ") UNION ALL " + _LOAD_COUNTS
+    + " UNION ALL SELECT 'report', table_name, row_count FROM (" + RUN_REPORTS_SQL + ")")

@@ -208,3 +208,16 @@ UNION ALL SELECT 'reward_transaction', 0
 UNION ALL SELECT 'http_log', count(*) FROM http_log
 UNION ALL SELECT 'reward_campaign_relationship', count(*) FROM reward_campaign_relationship
 """
+
+
+def _schema_values() -> str:
+    rows = []
+    for name, schema in schemas.TABLES.items():
+        for pos, f in enumerate(schema.fields, start=1):
+            rows.append(f"('{name}', {pos}, '{f.name}', '{f.dataType.simpleString()}', {str(f.nullable).lower()})")
+    return ",\n       ".join(rows)
+
+
+# Reference SQL (DuckDB): the declared schemas of the five stored tables.
+CREATE_TABLES_SQL = ("SELECT * FROM (VALUES " + _schema_values()
+                     + ") AS t(table_name, position, column_name, data_type, nullable)")
