@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from rewardlens.functions.time import LOCAL_UTC_OFFSET_HOURS, to_local_time, trunc_day, trunc_hour
 from rewardlens.operators.filters import filter_local_range
+from rewardlens.operators.joins import broadcast_if_small
 
 DEFAULT_START = "2019-08-01"
 DEFAULT_END = "2019-08-30"
@@ -33,7 +34,7 @@ def _count_hours(tx_local: DataFrame, rc: DataFrame, campaign: DataFrame, local_
     per_hour = (tx_local.where(F.col(local_col).isNotNull())
                 .groupBy("reward_campaign_id", trunc_hour(local_col).alias("time"))
                 .agg(F.count(F.lit(1)).alias("_n")))
-    names = campaign_names(rc, campaign)
+    names = broadcast_if_small(campaign_names(rc, campaign), rc)
     return (per_hour.join(names, per_hour["reward_campaign_id"] == names["_rc_id"], "inner")
             .groupBy("reward_campaign_id", "campaign_name", "time")
             .agg(F.sum("_n").cast("long").alias("no_of_transactions"))

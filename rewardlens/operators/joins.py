@@ -1,8 +1,11 @@
 """Dimension joins of the transaction side.
 
-No broadcast hints: Spark broadcasts a dimension only when its measured size
-is under ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks at run
-time) and otherwise falls back to a sort-merge join with skew splitting.
+Dimensions are broadcast only behind a size check: ``broadcast_if_small``
+counts the table that bounds the dimension (a Parquet count reads only
+file footers) and marks the dimension for broadcast when it has at most
+``BROADCAST_MAX_ROWS`` rows.  Beyond that Spark plans the join itself: a
+broadcast under ``spark.sql.autoBroadcastJoinThreshold`` as measured by AQE,
+otherwise a sort-merge join with skew splitting.
 """
 
 from __future__ import annotations
@@ -11,9 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest dimension broadcast on the row-count check (about 300 bytes a row at most).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(dim: DataFrame, bound: DataFrame | None = None,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` hinted for broadcast if ``bound`` (at least as many rows as ``dim``) is small enough."""
+    rows = (dim if bound is None else bound).count()
+    return F.broadcast(dim) if rows <= max_rows else dim
+
+
 def join_reward_campaign(tx: DataFrame, rc: DataFrame) -> DataFrame:
     """Transactions with the reward_name and campaign_id of their reward campaign (inner)."""
-    dim = rc.select(F.col("id").alias("_rc_id"), "reward_name", "campaign_id")
+    dim = broadcast_if_small(rc.select(F.col("id").alias("_rc_id"), "reward_name", "campaign_id"), rc)
     return (tx.join(dim, tx["reward_campaign_id"] == dim["_rc_id"], "inner").drop("_rc_id"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from rewardlens.functions.numeric import rounded_percent_change
 from rewardlens.functions.time import trunc_week
 from rewardlens.operators.filters import filter_status
+from rewardlens.operators.joins import broadcast_if_small
 
 
 def weekly_counts(tx: DataFrame, rc: DataFrame, status: str = "redeemed") -> DataFrame:
@@ -26,7 +27,7 @@ def weekly_counts(tx: DataFrame, rc: DataFrame, status: str = "redeemed") -> Dat
     per_week = (filter_status(tx, status)
                 .groupBy("reward_campaign_id", trunc_week("updated_at").alias("week"))
                 .agg(F.count(F.lit(1)).alias("_n")))
-    names = rc.select(F.col("id").alias("_rc_id"), "reward_name")
+    names = broadcast_if_small(rc.select(F.col("id").alias("_rc_id"), "reward_name"))
     return (per_week.join(names, per_week["reward_campaign_id"] == names["_rc_id"], "inner")
             .groupBy("reward_campaign_id", "reward_name", "week")
             .agg(F.sum("_n").cast("long").alias("redeemed")))

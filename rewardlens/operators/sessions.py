@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 from rewardlens.functions.text import path_entity_id
 from rewardlens.functions.time import epoch_micros, micros_between, seconds_between
 from rewardlens.operators.filters import drop_null_users
+from rewardlens.operators.joins import broadcast_if_small
 from rewardlens.session import materialize
 
 GAP_SECONDS = 300
@@ -201,7 +202,7 @@ def attributed_keys(ev: DataFrame, mapping: DataFrame, keys: list[str], ordered:
     """
     rewards = ev.where(F.col("http_method") == F.lit(REWARD_METHOD)).select(
         *keys, F.col("entity_id").cast("string").alias("_r"), F.col("_k").alias("_rk"))
-    pairs = mapping_pairs(mapping)
+    pairs = broadcast_if_small(mapping_pairs(mapping), mapping)
     candidates = (rewards.join(pairs, rewards["_r"] == pairs["reward_id"], "inner")
                   .select(*keys, F.col("campaign_id").alias("_c"), "_rk"))
     views = ev.where(F.col("http_method") == F.lit(VIEW_METHOD)).select(
