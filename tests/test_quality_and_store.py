@@ -191,3 +191,26 @@ def test_ingest_appends_each_line_once(spark, scratch_dir):
                          (107, "b.txt", "2019-08-26T10:03:00 GET /campaigns/2 9")], schemas.HTTP_LOG_LINES)
     assert ingest_log_lines(store, more, "b.txt")
     assert sorted(r["id"] for r in store.read("http_log").collect()) == [101, 104, 106, 107]
+
+
+def test_log_text_lines_keep_file_order_across_splits(spark, scratch_dir):
+    from rewardlens.plans.load import read_log_text
+    folder = os.path.join(scratch_dir, "logs")
+    os.makedirs(folder)
+    expected = []
+    for f in ("http_log_20190801.txt", "http_log_20190802.txt"):
+        lines = [f"2019-08-01T10:{i // 60:02d}:{i % 60:02d} GET /campaigns/{i} {f[-6:-4]}" for i in range(300)]
+        write_lines = "\n".join(lines) + "\n"
+        with open(os.path.join(folder, f), "w") as fh:
+            fh.write(write_lines)
+        expected += [(f, line) for line in lines]
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "512")  # many splits per file
+    try:
+        got = [(r["file_name"], r["line"]) for r in read_log_text(spark, folder).orderBy("line_id").collect()]
+        ids = sorted(r["line_id"] for r in read_log_text(spark, folder).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert got == expected
+    assert ids == list(range(1, 601))
