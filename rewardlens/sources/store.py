@@ -10,8 +10,10 @@ when a write job commits, and readers take the newest generation whose base
 segment has it, together with that generation's committed segments.  So a
 write that stops midway is never read, a replace becomes visible at once, and
 an append whose segment already exists is skipped, which makes a rerun append
-nothing twice.  Folders of older generations are left in place; removing them
-is a retention decision for the operator of the store.
+nothing twice.  A store removes the generations it wrote itself once two newer
+ones exist (the previous one stays for readers still on it); generations left
+by other runs are never removed, that is a retention decision for the
+operator of the store.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: dict[str, list[int]] = {}
 
     # -- file system helpers ------------------------------------------------
     def _list_dirs(self, path: str) -> list[str]:
@@ -49,13 +52,13 @@ class TableStore:
     def _committed(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(f"{path}/_SUCCESS")))
 
-    def _generations(self, table: str) -> list[int]:
-        gens = []
-        for name in self._list_dirs(f"{self.root}/{table}"):
-            m = _GEN.match(name)
-            if m and self._committed(f"{self.root}/{table}/{name}/s{_BASE}"):
-                gens.append(int(m.group(1)))
-        return sorted(gens)
+    def _current(self, table: str) -> int | None:
+        """The newest generation whose base segment is committed."""
+        names = sorted((n for n in self._list_dirs(f"{self.root}/{table}") if _GEN.match(n)), reverse=True)
+        for name in names:
+            if self._committed(f"{self.root}/{table}/{name}/s{_BASE}"):
+                return int(_GEN.match(name).group(1))
+        return None
 
     def _gen_path(self, table: str, gen: int) -> str:
         return f"{self.root}/{table}/g{gen:012d}"
@@ -67,14 +70,14 @@ class TableStore:
     # -- reading ----------------------------------------------------------
     def exists(self, table: str) -> bool:
         """Whether ``table`` has a committed generation."""
-        return bool(self._generations(table))
+        return self._current(table) is not None
 
     def segment_paths(self, table: str) -> list[str]:
         """The committed segment folders of the current generation."""
-        gens = self._generations(table)
-        if not gens:
+        gen = self._current(table)
+        if gen is None:
             raise FileNotFoundError(f"no stored table {table!r} under {self.root}")
-        base = self._gen_path(table, gens[-1])
+        base = self._gen_path(table, gen)
         return [f"{base}/{s}" for s in self._list_dirs(base) if s.startswith("s") and self._committed(f"{base}/{s}")]
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
@@ -90,8 +93,15 @@ class TableStore:
     # -- writing ----------------------------------------------------------
     def replace(self, table: str, df: DataFrame) -> str:
         """Store ``df`` as the new content of ``table``; returns the new generation folder."""
-        path = self._gen_path(table, self._next_generation(table))
+        gen = self._next_generation(table)
+        path = self._gen_path(table, gen)
         df.write.mode("errorifexists").parquet(f"{path}/s{_BASE}")
+        mine = self._written.setdefault(table, [])
+        mine.append(gen)
+        # Keep the new and the previous generation; drop older ones this store wrote.
+        for old in [g for g in mine if g < gen - 1]:
+            self._fs.delete(self._Path(self._gen_path(table, old)), True)
+            mine.remove(old)
         return path
 
     def append(self, table: str, df: DataFrame, segment: str) -> bool:
@@ -103,10 +113,10 @@ class TableStore:
         """
         if not _SEGMENT_OK.match(segment) or segment == _BASE:
             raise ValueError(f"bad segment name {segment!r}")
-        gens = self._generations(table)
-        if not gens:
+        gen = self._current(table)
+        if gen is None:
             raise FileNotFoundError(f"no stored table {table!r} under {self.root}")
-        base = self._gen_path(table, gens[-1])
+        base = self._gen_path(table, gen)
         existing = self._list_dirs(base)
         prefix = f"s{segment}"
         if any(name == prefix or name.startswith(prefix + "~") for name in existing

@@ -214,3 +214,19 @@ def test_log_text_lines_keep_file_order_across_splits(spark, scratch_dir):
         spark.conf.set(key, before)
     assert got == expected
     assert ids == list(range(1, 601))
+
+
+def test_store_keeps_two_generations_of_its_own(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    src = edge(spark)["campaign"]
+    for _ in range(5):
+        reload_table(store, "campaign", src)
+    kept = sorted(os.listdir(os.path.join(scratch_dir, "campaign")))
+    assert kept == ["g000000000004", "g000000000005"]
+    assert rows(store.read("campaign")) == rows(src)
+    # Generations written by another run are left alone.
+    other = TableStore(spark, scratch_dir)
+    reload_table(other, "campaign", src)
+    reload_table(other, "campaign", src)
+    reload_table(other, "campaign", src)
+    assert sorted(os.listdir(os.path.join(scratch_dir, "campaign")))[:2] == ["g000000000004", "g000000000005"]
