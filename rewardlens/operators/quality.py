@@ -96,6 +96,14 @@ def check_foreign_key(tables: dict[str, DataFrame],
     return _union(frames)
 
 
+def conform_types(raw: DataFrame, schema) -> DataFrame:
+    """``raw`` with each column of ``schema`` converted to its declared type (NULL where it fails).
+
+    Pair with ``conversion_failures`` to find the values that did not convert.
+    """
+    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def conversion_failures(raw: DataFrame, schema, id_col: str | None = None) -> DataFrame:
     """Raw values that do not convert to their declared type: row_id, column_name, value.
 

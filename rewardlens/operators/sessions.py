@@ -184,6 +184,27 @@ def session_lists(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame
             .withColumn("rewards_issued", F.transform("_rewards", lambda x: x["e"])))
 
 
+def session_bounds(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
+    """First and last request time and request count of every session."""
+    return session_table(log, gap_seconds).select("user_id", "session_id", "session_start", "session_end",
+                                                  "events")
+
+
+def session_campaigns(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
+    """The campaigns viewed (GET) in each session, in event order with repeats."""
+    return session_lists(log, gap_seconds).select("user_id", "session_id", "campaigns")
+
+
+def session_rewards(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
+    """The rewards issued (POST) in each session, in event order with repeats."""
+    return session_lists(log, gap_seconds).select("user_id", "session_id", "rewards_issued")
+
+
+def user_event_order() -> list[Column]:
+    """The order sessionizing reads requests in: user (code points), time with NULL last, id."""
+    return [F.col("user_id").asc(), F.col("timestamp").asc_nulls_last(), F.col("id").asc()]
+
+
 def mapping_pairs(mapping: DataFrame) -> DataFrame:
     """Distinct (campaign_id, reward_id) text pairs of the mapping; NULLs never match."""
     return (mapping.where(F.col("campaign_id").isNotNull() & F.col("reward_id").isNotNull())

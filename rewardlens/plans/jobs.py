@@ -131,20 +131,17 @@ def sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last request time and request count of every session."""
-    lists = sessions.session_lists(_log(spark, data_dir))
-    return lists.select("user_id", "session_id", "session_start", "session_end", "events")
+    return sessions.session_bounds(_log(spark, data_dir))
 
 
 def session_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns viewed in each session, in event order with repeats."""
-    lists = sessions.session_lists(_log(spark, data_dir))
-    return lists.select("user_id", "session_id", "campaigns")
+    return sessions.session_campaigns(_log(spark, data_dir))
 
 
 def session_rewards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rewards issued in each session, in event order with repeats."""
-    lists = sessions.session_lists(_log(spark, data_dir))
-    return lists.select("user_id", "session_id", "rewards_issued")
+    return sessions.session_rewards(_log(spark, data_dir))
 
 
 def campaign_reward_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,8 +424,7 @@ def sort_user_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of known users numbered by user, time (NULL last) and id."""
     from rewardlens.operators.browse import positioned
     log = filters.drop_null_users(_log(spark, data_dir))
-    order = [F.col("user_id").asc(), F.col("timestamp").asc_nulls_last(), F.col("id").asc()]
-    return positioned(log, order, ["id", "user_id", "timestamp"])
+    return positioned(log, sessions.user_event_order(), ["id", "user_id", "timestamp"])
 
 
 def sort_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
