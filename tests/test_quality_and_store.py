@@ -230,3 +230,13 @@ def test_store_keeps_two_generations_of_its_own(spark, scratch_dir):
     reload_table(other, "campaign", src)
     reload_table(other, "campaign", src)
     assert sorted(os.listdir(os.path.join(scratch_dir, "campaign")))[:2] == ["g000000000004", "g000000000005"]
+
+
+def test_jdbc_options_slice_the_key_and_keep_the_table():
+    from rewardlens.sources.jdbc import jdbc_read_options, jdbc_write_options
+    # Made-up connection settings; nothing connects.
+    read = jdbc_read_options("jdbc:postgresql://db/loyalty", "http_log", "id", 1, 400000, 16, {"user": "u"})
+    assert read["partitionColumn"] == "id" and read["numPartitions"] == "16" and read["upperBound"] == "400000"
+    assert jdbc_read_options("jdbc:x", "t", "id", 5, 5, 1)["upperBound"] == "6"
+    write = jdbc_write_options("jdbc:postgresql://db/loyalty", "campaign", cascade=True)
+    assert write["truncate"] == "true" and write["cascadeTruncate"] == "true"
