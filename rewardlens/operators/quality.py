@@ -138,27 +138,29 @@ def violation_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
     A row is counted once per rule even if it breaks it in two columns; for
     primary keys every row whose key occurs more than once counts.  A rule
-    that does not apply to a table gives 0.
+    that does not apply to a table gives 0.  Only key columns are shuffled
+    (for duplicates); required values and lengths are counted in one
+    shuffle-free pass; foreign keys come from ``orphan_rows``.
     """
     frames = []
     for name in schemas.TABLES:
         df = tables[name]
-        keys = schemas.PRIMARY_KEYS[name]
-        pk = (check_primary_key(df, keys).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v"))
-              .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                      F.col("v").cast("long").alias("violations")))
         nulls = F.lit(False)
         for c in schemas.REQUIRED.get(name, []):
             nulls = nulls | F.col(c).isNull()
         longs = F.lit(False)
         for c, n in schemas.MAX_LENGTH.get(name, {}).items():
             longs = longs | F.coalesce(F.length(c) > F.lit(n), F.lit(False))
-        per_row = df.agg(F.count(F.when(nulls, 1)).alias("nn"), F.count(F.when(longs, 1)).alias("ml"))
+        pk = (check_primary_key(df, schemas.PRIMARY_KEYS[name])
+              .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
+              .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), "violations"))
+        totals = df.agg(F.count(F.when(nulls, 1)).alias("nn"), F.count(F.when(longs, 1)).alias("ml"))
+        rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(col).cast("long").alias("violations"))
+                          for rule, col in (("not_null", "nn"), ("max_length", "ml"))])
         frames.append(pk)
-        frames.append(per_row.select(F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"),
-                                     F.col("nn").cast("long").alias("violations")))
-        frames.append(per_row.select(F.lit(name).alias("table_name"), F.lit("max_length").alias("rule"),
-                                     F.col("ml").cast("long").alias("violations")))
+        frames.append(totals.select(F.explode(rules).alias("_r"))
+                      .select(F.lit(name).alias("table_name"), F.col("_r.rule").alias("rule"),
+                              F.col("_r.violations").alias("violations")))
         refs = schemas.FOREIGN_KEYS.get(name, [])
         if refs:
             fk = (check_foreign_key({name: df, **{p: tables[p] for _, p, _ in refs}}, {name: refs})
