@@ -110,3 +110,23 @@ def test_null_users_are_dropped_and_null_times_sort_last(spark):
     assert got == {1: 1, 2: 2, 3: 2, 4: 3}
     report = rows(sessions.session_report(log, frame(spark, [], schemas.CAMPAIGN_REWARD)))
     assert report[-1] == ("9", 3, None, None, (), (4,), False)
+
+
+def test_sql_report_binds_dates_as_values(spark):
+    import pytest as _pytest
+    from rewardlens.plans.sql_reports import peak_engagement_sql
+    t = edge(spark)
+    base = rows(peak_engagement_sql(spark, t["reward_transaction"], t["reward_campaign"], t["campaign"]))
+    assert base == rows(engagement.peak_engagement(t["reward_transaction"], t["reward_campaign"], t["campaign"]))
+    # A made-up hostile bound: it stays a value, so it fails to convert or matches nothing.
+    hostile = "2019-08-01' OR '1'='1"
+    try:
+        got = peak_engagement_sql(spark, t["reward_transaction"], t["reward_campaign"], t["campaign"],
+                                  hostile, "2019-08-30").collect()
+    except Exception as err:
+        assert "CAST" in str(err).upper() or "TIMESTAMP" in str(err).upper()
+    else:
+        assert got == []
+    with _pytest.raises(Exception):
+        peak_engagement_sql(spark, t["reward_transaction"], t["reward_campaign"], t["campaign"],
+                            "2019-08-01", "x; DROP TABLE campaign").collect()
