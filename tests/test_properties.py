@@ -169,3 +169,23 @@ def test_search_needs_every_word(spark):
     assert [r[0] for r in browse.search_report(df, "KOPI 2019-08").collect()] == ["Free Kopi"]
     assert [r[0] for r in browse.search_report(df, "10000000.0").collect()] == ["Kopi"]
     assert browse.search_report(df, "   ").count() == 3
+
+
+@pytest.mark.parametrize("bucket", [60, 3600, 86400 * 30])
+def test_number_by_time_matches_enumeration(spark, bucket):
+    rnd = random.Random(bucket)
+    data, seen = [], set()
+    while len(data) < 600:
+        user = rnd.choice(["a", "b", "c", "heavy", "heavy", "heavy"])
+        when = BASE + dt.timedelta(seconds=rnd.randint(0, 86400 * 10))
+        if (user, when) not in seen:
+            seen.add((user, when))
+            data.append((user, when))
+    df = spark.createDataFrame(data, "user_id string, session_start timestamp_ntz").repartition(6)
+    got = {(r["user_id"], r["session_start"]): r["session_id"]
+           for r in sessions.number_by_time(df, bucket_seconds=bucket).collect()}
+    expected = {}
+    for user in {u for u, _ in data}:
+        for k, when in enumerate(sorted(w for u, w in data if u == user), start=1):
+            expected[(user, when)] = k
+    assert got == expected
