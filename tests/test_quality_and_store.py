@@ -15,8 +15,7 @@ from rewardlens.plans.ingest import QUARANTINE_TABLE, ingest_log_lines
 from rewardlens.plans.load import LoadRejected, conversion_summary, load_all, read_raw_files, read_raw_text
 from rewardlens.plans.reports import run_reports
 from rewardlens.sources.store import (
-    TableStore, create_tables, read_report, reload_table, stored_schema_rows, truncate_cascade,
-    write_report, write_report_json,
+    TableStore, create_tables, read_report, reload_table, stored_schema_rows, truncate_cascade, write_report,
 )
 
 
