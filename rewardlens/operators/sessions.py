@@ -251,12 +251,16 @@ def attributed_sessions_keys(events: DataFrame, mapping: DataFrame, ordered: boo
 
 def list_entries(sessions_df: DataFrame, keys: list[str], views: str = "_views",
                  rewards: str = "_rewards") -> DataFrame:
-    """Events back out of sorted (order key, id) lists: keys, http_method, entity_id, _k."""
-    def side(col: str, method: str) -> DataFrame:
-        return (sessions_df.select(*keys, F.explode(col).alias("_x"))
-                .select(*keys, F.lit(method).alias("http_method"), F.col("_x.e").alias("entity_id"),
-                        F.col("_x.k").alias("_k")))
-    return side(views, VIEW_METHOD).unionByName(side(rewards, REWARD_METHOD))
+    """Events back out of sorted (order key, id) lists: keys, http_method, entity_id, _k.
+
+    Both lists are exploded in one pass over the sessions.
+    """
+    def tagged(col: str, method: str) -> Column:
+        return F.transform(col, lambda x: F.struct(F.lit(method).alias("m"), x["e"].alias("e"), x["k"].alias("k")))
+    return (sessions_df.select(*keys, F.explode(F.concat(tagged(views, VIEW_METHOD),
+                                                        tagged(rewards, REWARD_METHOD))).alias("_x"))
+            .select(*keys, F.col("_x.m").alias("http_method"), F.col("_x.e").alias("entity_id"),
+                    F.col("_x.k").alias("_k")))
 
 
 def number_by_time(df: DataFrame, key: str = "user_id", ts: str = "session_start",
