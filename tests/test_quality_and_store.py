@@ -239,3 +239,20 @@ def test_jdbc_options_slice_the_key_and_keep_the_table():
     assert jdbc_read_options("jdbc:x", "t", "id", 5, 5, 1)["upperBound"] == "6"
     write = jdbc_write_options("jdbc:postgresql://db/loyalty", "campaign", cascade=True)
     assert write["truncate"] == "true" and write["cascadeTruncate"] == "true"
+
+
+def test_append_after_a_stopped_attempt_writes_once(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    reload_table(store, "campaign", edge(spark)["campaign"])
+    gen = sorted(os.listdir(os.path.join(scratch_dir, "campaign")))[-1]
+    # A segment folder without _SUCCESS, as a write stopped midway leaves it.
+    stopped = os.path.join(scratch_dir, "campaign", gen, "sday1")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, "part-00000.parquet"), "wb") as fh:
+        fh.write(b"not a finished file")
+    assert store.read("campaign").count() == 3
+    extra = frame(spark, [(4, "Delta", "active")], schemas.CAMPAIGN)
+    assert store.append("campaign", extra, "day1")
+    assert not store.append("campaign", extra, "day1")
+    assert sorted(r["id"] for r in store.read("campaign").collect()) == [1, 2, 3, 4]
+    assert "sday1~1" in os.listdir(os.path.join(scratch_dir, "campaign", gen))
