@@ -523,7 +523,7 @@ def stream_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rewardlens.streaming import continuous
     s = _src(spark, data_dir)
     sink = run_folder(spark, "hourly-counts")
-    stream = continuous.landing_stream(spark, data_dir, "reward_transaction.parquet", schemas.REWARD_TRANSACTION)
+    stream = continuous.table_stream(spark, data_dir, "reward_transaction", schemas.REWARD_TRANSACTION)
     continuous.start_hourly_counts(stream, s["reward_campaign"], s["campaign"], sink,
                                    run_folder(spark, "checkpoint")).awaitTermination()
     return continuous.read_hourly_counts(spark, sink)
@@ -535,7 +535,7 @@ def stream_weekly_redemptions_job(spark: SparkSession, data_dir: str) -> DataFra
     from rewardlens.streaming import continuous
     s = _src(spark, data_dir)
     store = _store(spark, "stream-weekly")
-    stream = continuous.landing_stream(spark, data_dir, "reward_transaction.parquet", schemas.REWARD_TRANSACTION)
+    stream = continuous.table_stream(spark, data_dir, "reward_transaction", schemas.REWARD_TRANSACTION)
     continuous.start_weekly_redemptions(stream, s["reward_campaign"], store,
                                         run_folder(spark, "checkpoint")).awaitTermination()
     return continuous.read_weekly_report(store)
@@ -547,7 +547,7 @@ def stream_session_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rewardlens.streaming import continuous
     store = _store(spark, "stream-sessions")
     mapping = _mapping(spark, data_dir)
-    stream = continuous.landing_stream(spark, data_dir, "http_log.parquet", schemas.HTTP_LOG)
+    stream = continuous.table_stream(spark, data_dir, "http_log", schemas.HTTP_LOG)
     continuous.start_session_report(stream, mapping, store, run_folder(spark, "checkpoint")).awaitTermination()
     continuous.flush_open_sessions(store, _log(spark, data_dir), mapping)
     return continuous.read_session_report(store)
@@ -558,7 +558,7 @@ def stream_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rewardlens.session import run_folder
     from rewardlens.streaming import continuous
     store = _store(spark, "stream-ingest")
-    stream = continuous.landing_stream(spark, data_dir, "http_log_lines.parquet", schemas.HTTP_LOG_LINES)
+    stream = continuous.table_stream(spark, data_dir, "http_log_lines", schemas.HTTP_LOG_LINES)
     continuous.start_log_ingest(stream, store, run_folder(spark, "checkpoint")).awaitTermination()
     return store.read("http_log")
 

@@ -46,6 +46,18 @@ def landing_stream(spark: SparkSession, folder: str, pattern: str, schema: Struc
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of one table of a data folder, whether it is one ``<table>.parquet`` file or a folder of parts."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return landing_stream(spark, path, "*.parquet", schema, max_files_per_trigger)
+    return landing_stream(spark, data_dir, f"{table}.parquet", schema, max_files_per_trigger)
+
+
 def _start(df: DataFrame, mode: str, handler, checkpoint: str, name: str, once: bool) -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint).queryName(name))

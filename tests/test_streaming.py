@@ -101,3 +101,16 @@ def test_log_stream_appends_each_line_once(spark, scratch_dir):
     run()
     assert sorted(r["id"] for r in store.read("http_log").collect()) == [1, 4, 5]
     assert [r["line_id"] for r in store.read("http_log_quarantine", schema=None).collect()] == [3]
+
+
+def test_table_stream_reads_a_folder_of_parts(spark, scratch_dir):
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(os.path.join(data, "reward_transaction.parquet"))
+    tx = edge(spark)["reward_transaction"]
+    deliver(os.path.join(data, "reward_transaction.parquet"), "part-0.parquet", tx.where("id <= 6"))
+    deliver(os.path.join(data, "reward_transaction.parquet"), "part-1.parquet", tx.where("id > 6"))
+    stream = continuous.table_stream(spark, data, "reward_transaction", schemas.REWARD_TRANSACTION)
+    q = (stream.writeStream.format("memory").queryName("tx_parts")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.sql("SELECT count(*) FROM tx_parts").first()[0] == 12
