@@ -134,3 +134,24 @@ def test_strict_report_fails_on_unusable_paths(spark):
         [(99, dt.datetime(2019, 8, 26), "GET", "/health", "9")], schemas.HTTP_LOG))
     with _pytest.raises(UnusablePaths):
         session_report(bad, t["reward_campaign_relationship"], strict=True)
+
+
+def test_reports_do_not_depend_on_the_session_zone(spark):
+    from tests.fixtures import edge, rows
+    from rewardlens.operators import engagement, projection, redemptions
+    t = edge(spark)
+
+    def compute():
+        return (rows(engagement.peak_engagement(t["reward_transaction"], t["reward_campaign"], t["campaign"])),
+                rows(redemptions.weekly_redemptions(t["reward_transaction"], t["reward_campaign"])),
+                rows(projection.local_times(t["reward_transaction"])),
+                rows(projection.weeks(t["reward_transaction"])))
+
+    in_utc = compute()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        in_new_york = compute()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert in_new_york == in_utc
