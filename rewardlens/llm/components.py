@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from rewardlens.session import materialize
 
+BROADCAST_ROWS = 1_000_000    # rows of a few numbers each: some tens of megabytes at most
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark slim rows to be sent to every task, if they are few; otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node it can reach.

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.llm.arrow_runs import bound_batches
+from rewardlens.llm.components import BROADCAST_ROWS, broadcast_if_small
 from rewardlens.session import materialize
 
-BROADCAST_ROWS = 1_000_000    # rows of two longs up to which a list of chunks is sent to every task
-
 
 @dataclass(frozen=True)
 class Chunking:
@@ -101,10 +100,6 @@ def remove_chunks(text: str, repeated: dict[int, bool], rule: Chunking) -> str:
     return "\n".join(kept)
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def drop_repeated_passages(documents: DataFrame, rule: Chunking = Chunking(),
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with each repeated passage left only where it first stands (smallest id, then position).
@@ -122,7 +117,7 @@ def drop_repeated_passages(documents: DataFrame, rule: Chunking = Chunking(),
 
     # Equal hashes are not proof: a chunk counts only if all passages with its hash are the same bytes.
     passages = texts.mapInArrow(_chunks(rule, True), "doc_id long, chunk long, passage string")
-    same = (passages.join(_small(repeated), "chunk").groupBy("chunk", "first_id", "passage").agg(F.lit(1))
+    same = (passages.join(broadcast_if_small(repeated), "chunk").groupBy("chunk", "first_id", "passage").agg(F.lit(1))
             .groupBy("chunk", "first_id").agg(F.count("*").alias("n")).where("n = 1").select("chunk", "first_id"))
 
     found = materialize(marks.join(same, "chunk").groupBy("doc_id", "chunk", "first_id").agg(F.count("*").alias("n"))

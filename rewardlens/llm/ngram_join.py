@@ -27,13 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.llm.arrow_runs import bound_batches, number_lists, utf8_blocks, whole_groups
-from rewardlens.llm.components import comparison_cells, connected_components
+from rewardlens.llm.components import broadcast_if_small, comparison_cells, connected_components
 from rewardlens.llm.word_hashes import hash_shingles, hash_words, mixed
 from rewardlens.session import materialize
 
 FREQUENT = 64                 # a token in more prefixes than this is indexed in pairs
 CELL_DOCUMENTS = 512          # documents of a candidate group that one block of a cell holds
-BROADCAST_IDS = 1_000_000     # ids (8 bytes each) up to which candidates are sent to every task
 
 
 def slack(size: int, percent: int) -> int:
@@ -224,8 +223,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
     groups = groups.select(F.col("component").alias("group"), F.col("node").alias("doc_id")).union(
         groups.select("component", "component").distinct())
 
-    candidates = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
-    sets = texts.join(candidates, "doc_id").select("group", "doc_id", "text").mapInArrow(
+    sets = texts.join(broadcast_if_small(groups), "doc_id").select("group", "doc_id", "text").mapInArrow(
         _token_sets(words), "group long, doc_id long, tokens array<long>")
     links = comparison_cells(sets, ["group"], "doc_id", CELL_DOCUMENTS).mapInArrow(_links(percent), "a long, b long")
     found = connected_components(links)
