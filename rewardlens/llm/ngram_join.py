@@ -42,24 +42,34 @@ def slack(size: int, percent: int) -> int:
 
 def share(size: int, percent: int) -> int:
     """Tokens that the prefixes of two similar sets have in common at least, for the smaller set's size."""
-    return 1 + slack(size, percent) // 3
+    return 1 + slack(size, percent) // 6
 
 
 def _least_share(size: int, percent: int) -> int:
     return share(-(-size * percent // 100), percent)
 
 
-def _sketches(words: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _digests(words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, offsets, data in utf8_blocks(batch.column(1)):
                 sets = hash_shingles(*hash_words(offsets, data), words)
-                prefixes = [s[:slack(len(s), percent) + share(len(s), percent)].view(np.int64) for s in sets]
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(digests, pa.binary()), number_lists(prefixes, pa.int64())],
-                    ["doc_id", "n_shingles", "digest", "prefix"])
+                     pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "digest"])
+    return run
+
+
+def _prefixes(words: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, offsets, data in utf8_blocks(batch.column(1)):
+                sets = hash_shingles(*hash_words(offsets, data), words)
+                prefixes = [s[:slack(len(s), percent) + share(len(s), percent)].view(np.int64) for s in sets]
+                owners = np.repeat(batch.column(0).slice(first, len(sets)).to_numpy(zero_copy_only=False), [len(p) for p in prefixes])
+                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(np.concatenate(prefixes), pa.int64())],
+                                                 ["doc_id", "token"])
     return run
 
 
@@ -202,18 +212,20 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
     spark = documents.sparkSession
     bound_batches(spark)
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = materialize(texts.mapInArrow(
-        _sketches(words, percent), "doc_id long, n_shingles long, digest binary, prefix array<long>"))
+    sketches = materialize(texts.mapInArrow(_digests(words), "doc_id long, n_shingles long, digest binary"))
 
     # Equal sets: the smallest id stands for all.
     known = sketches.where("doc_id is not null and n_shingles > 0")
-    first = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    standing = known.join(first, "digest").where("doc_id = first_id")
+    first = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    copies = (known.join(first.where("n > 1"), "digest").where("doc_id <> first_id").select("doc_id").distinct())
+    standing = texts.where("doc_id is not null").join(broadcast_if_small(materialize(copies)), "doc_id", "left_anti")
 
-    postings = standing.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
+    # Prefixes are cheap to work out and large to keep, so both uses read the texts.
+    postings = standing.select("doc_id", "text").mapInArrow(_prefixes(words, percent), "doc_id long, token long")
     common = postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    kept = (postings.join(common, "token").groupBy("doc_id", "n_shingles")
-            .agg(F.collect_set(F.struct("token", "n")).alias("tokens")))
+    sizes = known.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
+    kept = (postings.join(common, "token").groupBy("doc_id").agg(F.collect_set(F.struct("token", "n")).alias("tokens"))
+            .join(sizes, "doc_id").select("doc_id", "n_shingles", "tokens"))
     entries = (kept.mapInArrow(_entries(percent), "doc_id long, entries array<long>")
                .select("doc_id", F.explode("entries").alias("entry")))
     entries = materialize(entries)
@@ -228,7 +240,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
     links = comparison_cells(sets, ["group"], "doc_id", CELL_DOCUMENTS).mapInArrow(_links(percent), "a long, b long")
     found = connected_components(links)
 
-    component = (first.join(found, F.col("first_id") == F.col("node"), "left")
+    component = (first.select("digest", "first_id").join(found, F.col("first_id") == F.col("node"), "left")
                  .select("digest", F.coalesce("component", "first_id").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "digest").join(component, "digest", "left")
             .select("doc_id", "n_shingles",
