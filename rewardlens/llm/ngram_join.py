@@ -32,7 +32,7 @@ from rewardlens.llm.word_hashes import hash_shingles, hash_words, mixed
 from rewardlens.session import materialize
 
 FREQUENT = 64                 # a token in more prefixes than this is indexed in pairs
-CELL_DOCUMENTS = 512          # documents of a candidate group that one block of a cell holds
+CELL_DOCUMENTS = 1024         # documents of a candidate group that one block of a cell holds
 
 
 def slack(size: int, percent: int) -> int:
@@ -42,7 +42,7 @@ def slack(size: int, percent: int) -> int:
 
 def share(size: int, percent: int) -> int:
     """Tokens that the prefixes of two similar sets have in common at least, for the smaller set's size."""
-    return 1 + slack(size, percent) // 6
+    return 1 + slack(size, percent) // 3
 
 
 def _least_share(size: int, percent: int) -> int:
@@ -167,8 +167,12 @@ def _links(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
                 if b - a < 2:
                     continue
                 n = sizes[a:b]
-                common = common_tokens(flat[ends[a]:ends[b]], np.repeat(np.arange(b - a), n), b - a).astype(np.int64)
-                linked = np.triu(100 * common >= percent * (n[:, None] + n[None, :] - common), 1)
+                common = common_tokens(flat[ends[a]:ends[b]], np.repeat(np.arange(b - a), n), b - a)
+                linked = np.zeros(common.shape, bool)
+                for strip in range(0, b - a, 256):               # whole numbers below 2**53, so doubles are exact
+                    part = slice(strip, strip + 256)
+                    linked[part] = (100.0 + percent) * common[part] >= percent * (n[part, None] + n[None, :])
+                np.fill_diagonal(linked, False)
                 if apart[a]:
                     linked &= side[a:b, None] != side[None, a:b]
                 i, j = _spanning(linked)
@@ -180,10 +184,8 @@ def _links(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what ``linked`` (upper triangle) connects, at most one a row."""
-    n = len(linked)
-    linked = linked | linked.T
-    waiting, i, j = np.ones(n, bool), [], []
+    """Links that connect what the symmetric ``linked`` connects, at most one a row."""
+    waiting, i, j = np.ones(len(linked), bool), [], []
     for root in np.flatnonzero(linked.any(1)):
         if not waiting[root]:
             continue
@@ -206,8 +208,9 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
     Words are what white space separates, with A-Z lower-cased.  A text with
     fewer than ``words`` words is one n-gram.  Null, empty and blank texts
     have none and link with nothing; neither do rows with a null id, whose
-    component is null.  Repeated rows come back repeated, and rows that share
-    an id count as one node.  Other columns of ``documents`` are ignored.
+    component is null.  Repeated rows come back repeated.  Ids should tell
+    documents apart: rows that share one are a single node, and links of its
+    further texts may be missed.  Other columns of ``documents`` are ignored.
     """
     spark = documents.sparkSession
     bound_batches(spark)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CYCLE_SLOTS = 10_000          # slots after which the schedule repeats; weights are rounded to this part
-CELL_BYTES = 256 * 1024 * 1024
+CELL_BYTES = 64 * 1024 * 1024 # bytes of a source that one task lays out
+LEAST_CELLS = 32              # tasks that each source is dealt to at least, so that a large one is never alone
 
 
 def whole_weights(weights: dict, cycle: int) -> dict:
@@ -78,7 +79,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
         weights = {"null" if name is None else f"={name}": weight for name, weight in weights.items() if weight > 0}
     weights = {name: weight for name, weight in weights.items() if name in totals}
     given = schedule(whole_weights(weights, cycle)) if weights else {}
-    plan = spark.createDataFrame([(name, given.get(name), -(-total // CELL_BYTES)) for name, total in totals.items()],
+    plan = spark.createDataFrame([(name, given.get(name), max(-(-total // CELL_BYTES), LEAST_CELLS)) for name, total in totals.items()],
                                  "_source string, _slots array<int>, _cells long")
 
     # Where each document starts in its source: bytes of the cells before, and of the documents before it in its cell.
@@ -93,7 +94,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     per_cycle = F.size("_slots")
     slot = F.floor(block / per_cycle) * cycle + F.element_at("_slots", (block % per_cycle + 1).cast("int"))
     last = F.lit(1 << 62)
-    return (rows.join(F.broadcast(cells), ["_source", "_cell"]).withColumn("_start", start)
+    return (rows.join(cells, ["_source", "_cell"]).withColumn("_start", start)
             .withColumn("mix_slot", F.when(F.col("_slots").isNull(), last + block).otherwise(slot).cast("long"))
             .withColumn("mix_place", F.col("_start") % block_bytes)
             .drop("_source", "_size", "_deal", "_slots", "_cells", "_cell", "_before", "_start"))
@@ -106,6 +107,6 @@ def in_mix_order(mixed: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix of all sources."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
-    mixed = mix_sources(documents).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    return in_mix_order(mixed.select("doc_id", "source", "size", "mix_slot", "mix_place"))
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select(
+        "doc_id", "source", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
+    return in_mix_order(mix_sources(documents).select("doc_id", "source", "size", "mix_slot", "mix_place"))
