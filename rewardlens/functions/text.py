@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # ('/campaigns/12' -> '', 'campaigns', '12').
 ENTITY_SEGMENT = 2
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"          # \z, as $ also matches before a final line break
 
 
 def _col(c: Column | str) -> Column:

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from rewardlens import schemas
 from rewardlens.functions.text import path_segment
+from rewardlens.operators.joins import broadcast_if_small
+from rewardlens.session import materialize
+
+# Orphan keys (8 bytes each) up to which they are sent to every task.
+ORPHAN_KEYS_MAX = 2_000_000
 
 RULES = ["primary_key", "not_null", "max_length", "foreign_key"]
 
@@ -72,12 +77,14 @@ def orphan_rows(child: DataFrame, col: str, parent: DataFrame, parent_col: str)
 
     The orphan keys are found among the distinct child keys first (a partial
     aggregation, so only distinct keys are shuffled), and the child rows are
-    then semi-joined with that small key set.  The child table is never
+    then semi-joined with that key set, which is stored and counted first: up
+    to ``ORPHAN_KEYS_MAX`` keys are broadcast, so the child table is not
     shuffled by its key, however skewed that key is.
     """
     keys = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_ck")).distinct()
     parents = parent.select(F.col(parent_col).alias("_pk"))
-    missing = keys.join(parents, F.col("_ck") == F.col("_pk"), "left_anti")
+    missing = materialize(keys.join(parents, F.col("_ck") == F.col("_pk"), "left_anti"))
+    missing = broadcast_if_small(missing, max_rows=ORPHAN_KEYS_MAX)
     return child.join(missing, F.col(col) == F.col("_ck"), "left_semi")
 
 
@@ -129,7 +136,7 @@ def check_log_paths(log: DataFrame) -> DataFrame:
     """
     seg = path_segment("http_path")
     return (log.where(F.col("http_method").isin("GET", "POST"))
-            .where(seg.isNull() | ~seg.rlike(r"^[0-9]+$"))
+            .where(seg.isNull() | ~seg.rlike(r"^[0-9]+\z"))
             .select("id", "http_method", "http_path"))
 
 
@@ -137,7 +144,7 @@ def violation_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking each rule, per table: table_name, rule, violations (all 20 rows).
 
     A row is counted once per rule even if it breaks it in two columns; for
-    primary keys every row whose key occurs more than once counts.  A rule
+    primary keys every row whose key occurs more than once, or whose id is NULL, counts.  A rule
     that does not apply to a table gives 0.  Only key columns are shuffled
     (for duplicates); required values and lengths are counted in one
     shuffle-free pass; foreign keys come from ``orphan_rows``.
@@ -151,7 +158,8 @@ def violation_summary(tables: dict[str, DataFrame]) -> DataFrame:
         longs = F.lit(False)
         for c, n in schemas.MAX_LENGTH.get(name, {}).items():
             longs = longs | F.coalesce(F.length(c) > F.lit(n), F.lit(False))
-        pk = (check_primary_key(df, schemas.PRIMARY_KEYS[name])
+        keys = schemas.PRIMARY_KEYS[name]
+        pk = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where((F.col("rows") > 1) | F.col("id").isNull())
               .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
               .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), "violations"))
         totals = df.agg(F.count(F.when(nulls, 1)).alias("nn"), F.count(F.when(longs, 1)).alias("ml"))

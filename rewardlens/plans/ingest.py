@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardlens import schemas
 from rewardlens.operators.quality import check_max_length
+from rewardlens.session import materialize
 from rewardlens.sources.log_lines import GOOD_LOG_ROWS_SQL, parse_log_lines
 from rewardlens.sources.store import TableStore, typed
 
@@ -35,28 +38,38 @@ def ingest_log_lines(store: TableStore, lines: DataFrame, delivery: str) -> bool
     are appended too, and each such value is recorded in
     ``http_log_length_violations`` for follow-up.
 
-    ``delivery`` names the delivery (for example its file name); appending a
-    delivery that is already stored writes nothing, so a rerun or a restart
-    after a stop appends no line twice.  Rows whose id is already in the
-    stored log are also left out; only stored ids in the delivery's id range
-    are read for that, which the Parquet scan prunes to the matching files.
-    Returns whether anything was appended.
+    What is new is decided by line ids alone: a line that is already stored is
+    left out, whatever delivery brings it, so a rerun or a restart after a stop
+    stores no line twice and a longer redelivery adds exactly its new lines.
+    ``delivery`` only labels the stored segments.  Returns whether any row was
+    appended to ``http_log``.
     """
     spark = store.spark
-    segment = "".join(ch if ch.isalnum() or ch in "._-=" else "_" for ch in delivery)
     store.create("http_log", schemas.HTTP_LOG)
     for table, schema in ((QUARANTINE_TABLE, QUARANTINE_SCHEMA), (LENGTH_TABLE, LENGTH_SCHEMA)):
         if not store.exists(table):
             store.replace(table, spark.createDataFrame([], schema))
     good, bad = split_delivery(lines)
-    bounds = good.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    if bounds is not None and bounds["lo"] is not None:
-        stored_ids = (store.read("http_log").select(F.col("id").alias("_sid"))
-                      .where(F.col("_sid").between(bounds["lo"], bounds["hi"])))
-        good = good.join(stored_ids, good["id"] == stored_ids["_sid"], "left_anti")
-    store.append(QUARANTINE_TABLE, bad, segment)
-    store.append(LENGTH_TABLE, check_max_length({"http_log": good}), segment)
-    return store.append("http_log", good, segment)
+    _append_new(store, QUARANTINE_TABLE, bad, "line_id", delivery)
+    _append_new(store, LENGTH_TABLE, check_max_length({"http_log": good}), "row_id", delivery)
+    return _append_new(store, "http_log", good, "id", delivery)
+
+
+def _append_new(store: TableStore, table: str, rows: DataFrame, key: str, delivery: str) -> bool:
+    """Append the rows whose ``key`` is not in ``table`` yet; False if there are none.
+
+    Only stored keys in the range of the new ones are read, which the Parquet
+    scan prunes to the matching files.
+    """
+    bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds["lo"] is None:
+        return False
+    stored = store.read(table).select(F.col(key).alias("_stored")).where(F.col("_stored").between(bounds["lo"], bounds["hi"]))
+    new = materialize(rows.join(stored, rows[key] == stored["_stored"], "left_anti"))
+    if new.isEmpty():
+        return False
+    label = "".join(ch if ch.isascii() and ch.isalnum() else "_" for ch in delivery)[:80]
+    return store.append(table, new, f"{label}-{uuid.uuid4().hex}")
 
 
 # Reference SQL (DuckDB): the stored log after ingesting the delivered lines into an empty log.

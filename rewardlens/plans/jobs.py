@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens import schemas
-from rewardlens.operators import engagement, filters, joins, quality, redemptions, sessions
+from rewardlens.operators import behaviour, engagement, filters, joins, quality, redemptions, sessions
 from rewardlens.plans import load
-from rewardlens.session import prepare
+from rewardlens.plans.reports import store_session_report
+from rewardlens.session import materialize, prepare
 from rewardlens.sources import tables
 from rewardlens.sources.log_lines import GOOD_LOG_ROWS_SQL
+from rewardlens.sources.store import write_report
 from rewardlens.sources.tables import table_path
 
 
@@ -44,9 +46,11 @@ def keep_group_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Busiest Singapore-time hours per reward campaign, 2019-08-01 to 2019-08-30 inclusive."""
+    """Busiest Singapore-time hours per reward campaign, 2019-08-01 to 2019-08-30 inclusive; also stored."""
     s = _src(spark, data_dir)
-    return engagement.peak_engagement(s["reward_transaction"], s["reward_campaign"], s["campaign"])
+    report = materialize(engagement.peak_engagement(s["reward_transaction"], s["reward_campaign"], s["campaign"]))
+    write_report(_store(spark, "peaks"), schemas.PEAK_REPORT_TABLE, report)
+    return report
 
 
 def filter_local_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +92,11 @@ def previous_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_redemptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly redemptions with the percentage change from the previous week that had any."""
+    """Weekly redemptions with the percentage change from the previous week that had any; also stored."""
     s = _src(spark, data_dir)
-    return redemptions.weekly_redemptions(s["reward_transaction"], s["reward_campaign"])
+    report = materialize(redemptions.weekly_redemptions(s["reward_transaction"], s["reward_campaign"]))
+    write_report(_store(spark, "weekly"), schemas.WEEKLY_REPORT_TABLE, report, schemas.WEEKLY_DISPLAY_NAMES)
+    return report
 
 
 # ---- sessions --------------------------------------------------------------
@@ -160,8 +166,11 @@ def attribute_rewards_ordered_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def session_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session report, order-free attribution."""
-    return sessions.session_report(_log(spark, data_dir), _mapping(spark, data_dir))
+    """The session report, order-free attribution; stored too, beside the requests that name no usable id."""
+    log = _log(spark, data_dir)
+    report = materialize(sessions.session_report(log, _mapping(spark, data_dir)))
+    store_session_report(_store(spark, "sessions"), report, log)
+    return report
 
 
 def session_report_ordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,12 +319,10 @@ def create_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the stored campaign table twice from its source and read it back."""
+    """Reload the stored campaign table from its source and read it back."""
     from rewardlens.sources.store import reload_table
     store = _store(spark, "reload")
-    source = _src(spark, data_dir)["campaign"]
-    reload_table(store, "campaign", source)
-    reload_table(store, "campaign", source)
+    reload_table(store, "campaign", _src(spark, data_dir)["campaign"])
     return store.read("campaign")
 
 
@@ -342,11 +349,11 @@ def scan_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the weekly report under its display names (twice, replacing) and read it back."""
-    from rewardlens.sources.store import read_report, write_report
+    """Store the weekly report under its display names and read it back."""
+    from rewardlens.sources.store import read_report
     store = _store(spark, "write-report")
-    report = weekly_redemptions_job(spark, data_dir)
-    write_report(store, schemas.WEEKLY_REPORT_TABLE, report, schemas.WEEKLY_DISPLAY_NAMES)
+    s = _src(spark, data_dir)
+    report = redemptions.weekly_redemptions(s["reward_transaction"], s["reward_campaign"])
     write_report(store, schemas.WEEKLY_REPORT_TABLE, report, schemas.WEEKLY_DISPLAY_NAMES)
     return read_report(store, schemas.WEEKLY_REPORT_TABLE, schemas.WEEKLY_DISPLAY_NAMES)
 
@@ -446,18 +453,17 @@ def page_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly report rows containing both 'kopi' and '2019-08', ignoring case."""
     from rewardlens.operators.browse import search_report
-    return search_report(weekly_redemptions_job(spark, data_dir), "kopi 2019-08")
+    s = _src(spark, data_dir)
+    return search_report(redemptions.weekly_redemptions(s["reward_transaction"], s["reward_campaign"]), "kopi 2019-08")
 
 
 # ---- delivered log lines -----------------------------------------------------------
 
 def ingest_log_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the delivered raw log lines into a fresh stored log (twice; the rerun adds nothing)."""
+    """Ingest the delivered raw log lines into a fresh stored log."""
     from rewardlens.plans.ingest import ingest_log_lines
     store = _store(spark, "ingest")
-    lines = _lines(spark, data_dir)
-    ingest_log_lines(store, lines, "http_log_lines")
-    ingest_log_lines(store, lines, "http_log_lines")
+    ingest_log_lines(store, _lines(spark, data_dir), "http_log_lines")
     return store.read("http_log")
 
 
@@ -469,6 +475,33 @@ def session_report_all_logs_job(spark: SparkSession, data_dir: str) -> DataFrame
     return sessions.session_report(events, _mapping(spark, data_dir))
 
 
+# ---- behaviour over time ---------------------------------------------------------------
+
+def redemption_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reward campaign, how long issued transactions took to be redeemed."""
+    s = _src(spark, data_dir)
+    return behaviour.redemption_latency(s["reward_transaction"], s["reward_campaign"])
+
+
+def campaign_view_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and local day, viewing sessions and those that were issued a mapped reward."""
+    mapping = _mapping(spark, data_dir)
+    return behaviour.view_conversion(sessions.session_report_unordered(_log(spark, data_dir), mapping), mapping)
+
+
+def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts of users and how many of each come back."""
+    return behaviour.user_retention(_log(spark, data_dir))
+
+
+def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and delivery day, how far behind event time rows arrive."""
+    transactions = spark.read.parquet(table_path(data_dir, "reward_transaction_arrival"))
+    requests = _log(spark, data_dir).join(spark.read.parquet(table_path(data_dir, "http_log_arrival")), "id")
+    return behaviour.arrival_profile(transactions, "reward_transaction", "updated_at").union(
+        behaviour.arrival_profile(requests, "http_log", "timestamp"))
+
+
 # ---- reference SQL (DuckDB) of the composed jobs ---------------------------------------
 
 SORT_PEAKS_SQL = """
@@ -493,6 +526,15 @@ SELECT row_number() OVER (ORDER BY session_start DESC NULLS LAST, user_id, sessi
        user_id, session_id, session_start
 FROM (""" + sessions.SESSION_REPORT_SQL + ")"
 
+CAMPAIGN_VIEW_CONVERSION_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS n FROM (""" + sessions.SESSION_REPORT_SQL + """)),
+v AS (SELECT DISTINCT n, session_start, rewards_issued, unnest(campaigns) AS campaign_id FROM s)
+SELECT campaign_id, date_trunc('day', session_start + INTERVAL 8 HOUR)::TIMESTAMP AS date, count(*),
+       count(*) FILTER (EXISTS (SELECT 1 FROM reward_campaign_relationship m WHERE m.campaign_id = CAST(v.campaign_id AS VARCHAR)
+                                AND list_contains(CAST(v.rewards_issued AS VARCHAR[]), m.reward_id)))
+FROM v GROUP BY ALL
+"""
+
 PAGE_REPORT_SQL = """
 SELECT * FROM (
     SELECT row_number() OVER (ORDER BY user_id, session_id) AS position, *
@@ -522,11 +564,11 @@ def stream_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rewardlens.session import run_folder
     from rewardlens.streaming import continuous
     s = _src(spark, data_dir)
-    sink = run_folder(spark, "hourly-counts")
+    store = _store(spark, "hourly-counts")
     stream = continuous.table_stream(spark, data_dir, "reward_transaction", schemas.REWARD_TRANSACTION)
-    continuous.start_hourly_counts(stream, s["reward_campaign"], s["campaign"], sink,
+    continuous.start_hourly_counts(stream, s["reward_campaign"], s["campaign"], store,
                                    run_folder(spark, "checkpoint")).awaitTermination()
-    return continuous.read_hourly_counts(spark, sink)
+    return continuous.read_hourly_counts(store, s["reward_campaign"], s["campaign"])
 
 
 def stream_weekly_redemptions_job(spark: SparkSession, data_dir: str) -> DataFrame:

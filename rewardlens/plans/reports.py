@@ -25,6 +25,12 @@ def compute_reports(tables: dict[str, DataFrame], start: str = engagement.DEFAUL
     }
 
 
+def store_session_report(target: TableStore, report: DataFrame, log: DataFrame) -> None:
+    """Store the session report with its lists as JSON text, and the requests of ``log`` that it cannot place."""
+    write_report_json(target, schemas.SESSION_REPORT_TABLE, report, ["campaigns", "rewards_issued"])
+    target.replace(PATH_ISSUES_TABLE, quality.check_log_paths(log))
+
+
 def run_reports(source: TableStore, target: TableStore, start: str = engagement.DEFAULT_START,
                 end: str = engagement.DEFAULT_END) -> list[tuple[str, int]]:
     """Compute the reports from the stored tables of ``source`` and store each in ``target``.
@@ -38,9 +44,7 @@ def run_reports(source: TableStore, target: TableStore, start: str = engagement.
     write_report(target, schemas.PEAK_REPORT_TABLE, reports[schemas.PEAK_REPORT_TABLE])
     write_report(target, schemas.WEEKLY_REPORT_TABLE, reports[schemas.WEEKLY_REPORT_TABLE],
                  schemas.WEEKLY_DISPLAY_NAMES)
-    write_report_json(target, schemas.SESSION_REPORT_TABLE, reports[schemas.SESSION_REPORT_TABLE],
-                      ["campaigns", "rewards_issued"])
-    target.replace(PATH_ISSUES_TABLE, quality.check_log_paths(tables["http_log"]))
+    store_session_report(target, reports[schemas.SESSION_REPORT_TABLE], tables["http_log"])
     names = [schemas.PEAK_REPORT_TABLE, schemas.WEEKLY_REPORT_TABLE, schemas.SESSION_REPORT_TABLE,
              PATH_ISSUES_TABLE]
     return [(n, target.row_count(n)) for n in names]

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from rewardlens.functions.text import log_fields, normalize_digit_user
 
 # 'YYYY-MM-DDTHH:MM:SS', an optional 1-6 digit fraction and an optional 'Z'.
-LOG_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+LOG_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
 
 # Quarantine reasons.
 BAD_FIELD_COUNT = "field_count"

@@ -5,17 +5,20 @@ name pattern picks one table's files.  Every query keeps its progress in a
 checkpoint folder and writes through ``foreachBatch`` into a ``TableStore``
 in a way that a replayed micro-batch cannot double count:
 
-* hourly counts: update mode with a watermark, merged into the local days
-  each batch touched (dynamic partition overwrite);
+* hourly counts: update mode with a watermark; the local days a batch touched
+  are written anew and switched to in one step;
 * weekly redemptions: complete mode (one row per reward campaign and week),
   the stored report replaced each batch;
 * sessions: session windows with a watermark in append mode, each closed
-  session written once in a segment named after its batch;
-* log ingestion: each batch appended as a segment named after its batch.
+  session written once in a segment named after its stream and batch;
+* log ingestion: each batch appends the lines that are not stored yet.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,11 +30,13 @@ from rewardlens.operators import sessions as sess
 from rewardlens.operators.engagement import campaign_names
 from rewardlens.operators.redemptions import previous_period, weekly_order
 from rewardlens.plans.ingest import ingest_log_lines
-from rewardlens.session import materialize, prepare
-from rewardlens.sources.store import TableStore
+from rewardlens.session import prepare
+from rewardlens.sources.store import TableStore, write_report
 
 HOURLY_COLUMNS = ["reward_campaign_id", "campaign_name", "date", "time", "no_of_transactions"]
 HOURLY_DAY = "local_day"
+HOURLY_TABLE = "hourly_counts"
+HOURLY_SCHEMA = "reward_campaign_id bigint, time timestamp_ntz, no_of_transactions bigint"
 WEEKLY_TABLE = schemas.WEEKLY_REPORT_TABLE
 CLOSED_SESSIONS_TABLE = "closed_sessions"
 
@@ -65,65 +70,85 @@ def _start(df: DataFrame, mode: str, handler, checkpoint: str, name: str, once:
     return writer.start()
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream and keeps in its checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 # ---- hourly counts ---------------------------------------------------------
 
-def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame, sink: str,
+def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame, store: TableStore,
                         checkpoint: str, lateness: str = "8 days",
                         offset_hours: float = LOCAL_UTC_OFFSET_HOURS, once: bool = True) -> StreamingQuery:
-    """Keep per reward campaign and local hour transaction counts in the Parquet folder ``sink``.
+    """Keep transaction counts per reward campaign and local hour in ``store``.
 
     Rows up to ``lateness`` behind the newest local hour seen still count;
-    state for older hours is dropped.  The sink is partitioned by local day
-    and holds one current row per reward campaign and hour: each batch merges
-    its changed hours into the days they fall on and overwrites only those
-    days, so a batch costs what it touched, not the whole history.  A
-    replayed batch merges the same counts again, which changes nothing.
+    state for older hours is dropped, and the query's progress reports how many
+    rows came too late (``late_rows``).  Each batch writes the local days it
+    touched to a folder of its own; a stored list of the current folder of each
+    day then switches to it in one step.  A stop at any point leaves the earlier
+    days readable, and a replayed batch writes the same counts again.  Names are
+    added when reading, so a renamed campaign keeps its counts.
     """
     spark = tx_stream.sparkSession
     prepare(spark)
-    names = campaign_names(rc, campaign)
+    names = campaign_names(rc, campaign).select("_rc_id")
     hours = (tx_stream.where(F.col("updated_at").isNotNull())
              .join(names, F.col("reward_campaign_id") == F.col("_rc_id"), "inner")
-             .select("reward_campaign_id", "campaign_name",
+             .select("reward_campaign_id",
                      trunc_hour(to_local_time("updated_at", offset_hours)).cast("timestamp").alias("_hour"))
              .withWatermark("_hour", lateness)
-             .groupBy("reward_campaign_id", "campaign_name", "_hour")
+             .groupBy("reward_campaign_id", "_hour")
              .agg(F.count(F.lit(1)).alias("no_of_transactions")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         local = F.col("_hour").cast("timestamp_ntz")
-        changed = batch.select("reward_campaign_id", "campaign_name", trunc_day(local).alias("date"),
-                               local.alias("time"), "no_of_transactions",
+        changed = batch.select("reward_campaign_id", local.alias("time"), "no_of_transactions",
                                F.date_format(local, "yyyy-MM-dd").alias(HOURLY_DAY))
         # Days touched by one batch: bounded by the lateness window, so collecting them is small.
-        days = [r[0] for r in changed.select(HOURLY_DAY).distinct().collect()]
-        if not days:
-            batch.unpersist()
-            return
-        if _has_files(spark, sink):
-            current = spark.read.parquet(sink).where(F.col(HOURLY_DAY).isin(days))
-            kept = current.join(changed.select("reward_campaign_id", "time"), ["reward_campaign_id", "time"],
-                                "left_anti")
-            # Cut the lineage to the folder about to be overwritten.
-            changed = materialize(kept.select(*HOURLY_COLUMNS, HOURLY_DAY).unionByName(changed))
-        (changed.repartition(HOURLY_DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(HOURLY_DAY).parquet(sink))
+        days = {r[0] for r in changed.select(HOURLY_DAY).distinct().collect()}
+        if days:
+            current = _day_folders(store)
+            touched = [folder for day, folder in current.items() if day in days]
+            if touched:
+                kept = spark.read.schema(HOURLY_SCHEMA).parquet(*touched).join(
+                    changed.select("reward_campaign_id", "time"), ["reward_campaign_id", "time"], "left_anti")
+                changed = changed.unionByName(kept.withColumn(HOURLY_DAY, F.date_format("time", "yyyy-MM-dd")))
+            version = f"{store.root}/{HOURLY_TABLE}_days/{uuid.uuid4().hex}"
+            (changed.repartition(HOURLY_DAY, F.pmod(F.xxhash64("reward_campaign_id"), F.lit(8)))
+             .write.partitionBy(HOURLY_DAY).parquet(version))
+            current |= {day: f"{version}/{HOURLY_DAY}={day}" for day in days}
+            store.replace(HOURLY_TABLE, spark.createDataFrame(sorted(current.items()), "day string, folder string").coalesce(1))
         batch.unpersist()
 
     return _start(hours, "update", upsert, checkpoint, "hourly_counts", once)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def _day_folders(store: TableStore) -> dict[str, str]:
+    """The current folder of each local day: one row a day, so few."""
+    return dict(store.read(HOURLY_TABLE).collect()) if store.exists(HOURLY_TABLE) else {}
 
 
-def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The hourly counts kept by ``start_hourly_counts``."""
-    return spark.read.parquet(sink).select(*HOURLY_COLUMNS)
+def read_hourly_counts(store: TableStore, rc: DataFrame, campaign: DataFrame) -> DataFrame:
+    """The hourly counts kept by ``start_hourly_counts``, with the campaigns' present names."""
+    folders = list(_day_folders(store).values())
+    spark = store.spark
+    counts = spark.read.schema(HOURLY_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], HOURLY_SCHEMA)
+    return (counts.join(campaign_names(rc, campaign), F.col("reward_campaign_id") == F.col("_rc_id"))
+            .withColumn("date", trunc_day("time")).select(*HOURLY_COLUMNS))
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that the query's recent batches left out because they came after their state was dropped."""
+    return sum(operator["numRowsDroppedByWatermark"] for progress in query.recentProgress for operator in progress["stateOperators"])
 
 
 # ---- weekly redemptions -----------------------------------------------------------
@@ -133,30 +158,34 @@ def start_weekly_redemptions(tx_stream: DataFrame, rc: DataFrame, store: TableSt
     """Keep the stored weekly report current: counts per reward campaign and UTC week.
 
     The state holds one count per (reward campaign, week), so late rows of
-    any age still count; each batch recomputes the week-over-week change
-    from the full counts and replaces the stored report.
+    any age still count, also after a reward is renamed; each batch recomputes
+    the week-over-week change from the full counts and replaces the stored
+    report, which has the same columns as the one stored by the batch report.
     """
     prepare(tx_stream.sparkSession)
     names = rc.select(F.col("id").alias("_rc_id"), "reward_name")
     counts = (tx_stream.where(F.col("status") == F.lit(status))
-              .join(names, F.col("reward_campaign_id") == F.col("_rc_id"), "inner")
-              .groupBy("reward_campaign_id", "reward_name", trunc_week("updated_at").alias("week"))
+              .join(names.select("_rc_id"), F.col("reward_campaign_id") == F.col("_rc_id"), "inner")
+              .groupBy("reward_campaign_id", trunc_week("updated_at").alias("week"))
               .agg(F.count(F.lit(1)).alias("redeemed")))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        report = previous_period(batch.persist()).select(
-            "reward_campaign_id", "reward_name", F.col("redeemed").alias("reward_redeemed_count"),
+        named = batch.persist().join(names, F.col("reward_campaign_id") == F.col("_rc_id"), "inner").drop("_rc_id")
+        report = previous_period(named).orderBy(*weekly_order()).select(
+            "reward_name", F.col("redeemed").alias("reward_redeemed_count"),
             F.col("pct_change").cast("double").alias("pct_change_prev_week"), "week")
-        store.replace(WEEKLY_TABLE, report.orderBy(*weekly_order()))
+        write_report(store, WEEKLY_TABLE, report, schemas.WEEKLY_DISPLAY_NAMES)
         batch.unpersist()
 
     return _start(counts, "complete", replace, checkpoint, "weekly_redemptions", once)
 
 
 def read_weekly_report(store: TableStore) -> DataFrame:
-    """The stored weekly report in report order, without its hidden reward campaign id."""
-    return (store.read(WEEKLY_TABLE, schema=None).orderBy(*weekly_order())
-            .select("reward_name", "reward_redeemed_count", "pct_change_prev_week", "week"))
+    """The stored weekly report in the order in which it was stored."""
+    back = {shown: name for name, shown in schemas.WEEKLY_DISPLAY_NAMES.items()}
+    stored = store.read(WEEKLY_TABLE)
+    return (stored.orderBy("_metadata.file_name", "_metadata.row_index")
+            .select([F.col(f"`{c}`").alias(back.get(c, c)) for c in stored.columns]))
 
 
 # ---- sessions -----------------------------------------------------------------
@@ -173,8 +202,14 @@ def start_session_report(log_stream: DataFrame, mapping: DataFrame, store: Table
     even across batches.  Session numbers are given when reading
     (``read_session_report``): a session closes only after every earlier
     session of its user has closed, so numbering by start time is stable.
+
+    A store takes the sessions of one stream.  Starting over with a new
+    checkpoint would store every session again, so it is refused.
     """
-    prepare(log_stream.sparkSession)
+    spark = log_stream.sparkSession
+    prepare(spark)
+    if store.exists(CLOSED_SESSIONS_TABLE) and not _has_files(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{store.root} holds the sessions of another stream; use its checkpoint or a new store")
     ev = (sess.with_entity(log_stream.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()))
           .withColumn("_event_time", F.col("timestamp").cast("timestamp"))
           .withWatermark("_event_time", lateness))
@@ -199,7 +234,7 @@ def start_session_report(log_stream: DataFrame, mapping: DataFrame, store: Table
                        F.coalesce(F.col("_hit"), F.lit(False)).alias("reward_driven_by_campaign_view")))
         if not store.exists(CLOSED_SESSIONS_TABLE):
             store.replace(CLOSED_SESSIONS_TABLE, out.limit(0))
-        store.append(CLOSED_SESSIONS_TABLE, out, f"batch-{batch_id}")
+        store.append(CLOSED_SESSIONS_TABLE, out, f"{_stream_id(spark, checkpoint)}-{batch_id}")
         batch.unpersist()
 
     return _start(closed, "append", write_closed, checkpoint, "session_report", once)
@@ -248,4 +283,4 @@ def flush_open_sessions(store: TableStore, log: DataFrame, mapping: DataFrame,
                    "reward_driven_by_campaign_view"))
     if not store.exists(CLOSED_SESSIONS_TABLE):
         store.replace(CLOSED_SESSIONS_TABLE, out.limit(0))
-    return store.append(CLOSED_SESSIONS_TABLE, out, "flush")
+    return store.append(CLOSED_SESSIONS_TABLE, out, f"flush-{uuid.uuid4().hex}")

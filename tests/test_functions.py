@@ -11,7 +11,7 @@ from rewardlens.functions import (
     epoch_micros, path_entity_id, path_segment, rounded_percent_change, to_local_time, trunc_day,
     trunc_hour, trunc_week,
 )
-from rewardlens.functions.text import log_fields, normalize_digit_text, normalize_digit_user
+from rewardlens.functions.text import log_fields, normalize_digit_text, normalize_digit_user, path_entity_id
 from rewardlens.sources.log_lines import parse_log_timestamp
 
 
@@ -155,3 +155,8 @@ def test_reports_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert in_new_york == in_utc
+
+
+def test_an_id_before_a_line_break_is_no_id(spark):
+    df = spark.createDataFrame([("/campaigns/12\n",), ("/campaigns/12",)], "p string")
+    assert [r[0] for r in df.select(path_entity_id("p")).collect()] == [None, 12]

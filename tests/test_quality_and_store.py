@@ -185,11 +185,15 @@ def test_ingest_appends_each_line_once(spark, scratch_dir):
     ]
     assert sorted(r["line_id"] for r in store.read(QUARANTINE_TABLE, schema=None).collect()) == [103, 105]
     assert rows(store.read("http_log_length_violations", schema=None)) == [("http_log", "http_method", 106, 11)]
+    # The same delivery with more lines adds exactly those.
+    longer = lines.union(frame(spark, [(108, "http_log_20190826.txt", "2019-08-26T10:09:00 GET /campaigns/1 9")], schemas.HTTP_LOG_LINES))
+    assert ingest_log_lines(store, longer, "http_log_20190826.txt")
+    assert sorted(r["id"] for r in store.read("http_log").collect()) == [101, 104, 106, 108]
     # A second delivery that repeats a stored line adds only the new one.
     more = frame(spark, [(104, "b.txt", "2019-08-26T10:01:00Z POST /rewards/5"),
                          (107, "b.txt", "2019-08-26T10:03:00 GET /campaigns/2 9")], schemas.HTTP_LOG_LINES)
     assert ingest_log_lines(store, more, "b.txt")
-    assert sorted(r["id"] for r in store.read("http_log").collect()) == [101, 104, 106, 107]
+    assert sorted(r["id"] for r in store.read("http_log").collect()) == [101, 104, 106, 107, 108]
 
 
 def test_log_text_lines_keep_file_order_across_splits(spark, scratch_dir):
@@ -256,3 +260,10 @@ def test_append_after_a_stopped_attempt_writes_once(spark, scratch_dir):
     assert not store.append("campaign", extra, "day1")
     assert sorted(r["id"] for r in store.read("campaign").collect()) == [1, 2, 3, 4]
     assert "sday1~1" in os.listdir(os.path.join(scratch_dir, "campaign", gen))
+
+
+def test_load_rejects_a_null_id(spark, scratch_dir):
+    tables = edge(spark)
+    tables["campaign"] = tables["campaign"].union(spark.sql("SELECT CAST(NULL AS BIGINT), 'Nameless', 'active'"))
+    with pytest.raises(LoadRejected, match="campaign.primary_key=1"):
+        load_all(TableStore(spark, scratch_dir), tables)

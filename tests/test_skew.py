@@ -50,7 +50,11 @@ def test_flagship_key_is_not_shuffled_row_by_row(no_coalescing):
     child = no_coalescing.range(0, 50000).select(
         F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 100).alias("parent"))
     parent = no_coalescing.range(0, 90).select(F.col("id").alias("pid"))
-    orphans = orphan_rows(child, "parent", parent, "pid")
+    no_coalescing.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")      # as if both sides were large
+    try:
+        orphans = orphan_rows(child, "parent", parent, "pid")
+        plan = orphans._jdf.queryExecution().executedPlan().toString()
+    finally:
+        no_coalescing.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert orphans.count() == child.where("parent >= 90").count()
-    plan = orphans._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(parent" not in plan

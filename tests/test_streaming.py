@@ -7,6 +7,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge, rows
@@ -38,13 +39,12 @@ def test_hourly_and_weekly_streams_survive_a_restart(spark, scratch_dir):
     t = edge(spark)
     tx = _tx_deliveries(spark, landing)
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
-    sink = os.path.join(scratch_dir, "hourly")
     ck_h, ck_w = os.path.join(scratch_dir, "ck-h"), os.path.join(scratch_dir, "ck-w")
 
     def run():
         stream = continuous.landing_stream(spark, landing, "reward_transaction-*.parquet",
                                            schemas.REWARD_TRANSACTION, max_files_per_trigger=1)
-        continuous.start_hourly_counts(stream, t["reward_campaign"], t["campaign"], sink, ck_h).awaitTermination()
+        continuous.start_hourly_counts(stream, t["reward_campaign"], t["campaign"], store, ck_h).awaitTermination()
         stream = continuous.landing_stream(spark, landing, "reward_transaction-*.parquet",
                                            schemas.REWARD_TRANSACTION, max_files_per_trigger=1)
         continuous.start_weekly_redemptions(stream, t["reward_campaign"], store, ck_w).awaitTermination()
@@ -54,7 +54,7 @@ def test_hourly_and_weekly_streams_survive_a_restart(spark, scratch_dir):
     run()
     run()  # nothing new: nothing may change
     expected_hours = rows(engagement.hourly_counts(tx, t["reward_campaign"], t["campaign"]))
-    assert rows(continuous.read_hourly_counts(spark, sink)) == expected_hours
+    assert rows(continuous.read_hourly_counts(store, t["reward_campaign"], t["campaign"])) == expected_hours
     expected_weeks = [tuple(r) for r in redemptions.weekly_redemptions(tx, t["reward_campaign"]).collect()]
     assert [tuple(r) for r in continuous.read_weekly_report(store).collect()] == expected_weeks
 
@@ -114,3 +114,65 @@ def test_table_stream_reads_a_folder_of_parts(spark, scratch_dir):
          .option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.sql("SELECT count(*) FROM tx_parts").first()[0] == 12
+
+
+def test_counts_survive_a_rename_and_a_stop_before_the_switch(spark, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    t = edge(spark)
+    tx = _tx_deliveries(spark, landing)
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    ck_h, ck_w = os.path.join(scratch_dir, "ck-h"), os.path.join(scratch_dir, "ck-w")
+
+    def run(rc, campaign):
+        for start, args in ((continuous.start_hourly_counts, (rc, campaign, store, ck_h)),
+                            (continuous.start_weekly_redemptions, (rc, store, ck_w))):
+            stream = continuous.landing_stream(spark, landing, "reward_transaction-*.parquet", schemas.REWARD_TRANSACTION)
+            start(stream, *args).awaitTermination()
+
+    run(t["reward_campaign"], t["campaign"])
+    before = rows(continuous.read_hourly_counts(store, t["reward_campaign"], t["campaign"]))
+    deliver(landing, "reward_transaction-3.parquet", tx.where("id IN (3, 4, 6)"))
+    with monkeypatch.context() as patched:
+        def stopped(*_):
+            raise RuntimeError("stopped before the new days were switched to")
+        patched.setattr(store, "replace", stopped)
+        with pytest.raises(Exception, match="stopped before"):
+            run(t["reward_campaign"], t["campaign"])
+    assert rows(continuous.read_hourly_counts(store, t["reward_campaign"], t["campaign"])) == before
+    renamed = t["campaign"].withColumn("name", F.concat(F.lit("New "), "name"))
+    rewards = t["reward_campaign"].withColumn("reward_name", F.concat(F.lit("New "), "reward_name"))
+    run(rewards, renamed)
+    assert rows(continuous.read_hourly_counts(store, rewards, renamed)) == rows(engagement.hourly_counts(tx, rewards, renamed))
+    batch = redemptions.weekly_redemptions(tx, rewards)
+    assert [tuple(r) for r in continuous.read_weekly_report(store).collect()] == [tuple(r) for r in batch.collect()]
+    assert store.read(schemas.WEEKLY_REPORT_TABLE).columns == list(schemas.WEEKLY_DISPLAY_NAMES.values())
+
+
+def test_two_log_streams_into_one_store_keep_all_lines(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    for n in (1, 2):
+        landing = os.path.join(scratch_dir, f"landing-{n}")
+        os.makedirs(landing)
+        line = pd.DataFrame({"line_id": [n], "file_name": ["a.txt"], "line": [f"2019-08-26T10:00:0{n} GET /campaigns/1 9"]})
+        pq.write_table(pa.Table.from_pandas(line, preserve_index=False), os.path.join(landing, "lines-1.parquet"))
+        stream = continuous.landing_stream(spark, landing, "lines-*.parquet", schemas.HTTP_LOG_LINES)
+        continuous.start_log_ingest(stream, store, os.path.join(scratch_dir, f"ck-{n}")).awaitTermination()
+    assert sorted(r["id"] for r in store.read("http_log").collect()) == [1, 2]
+
+
+def test_session_stream_refuses_to_start_over_in_a_used_store(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    deliver(landing, "http_log-1.parquet", spark.createDataFrame(make_log(21, 50), schemas.HTTP_LOG))
+    mapping = spark.createDataFrame([(1, "1", "1")], schemas.CAMPAIGN_REWARD)
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+
+    def start(checkpoint):
+        stream = continuous.landing_stream(spark, landing, "http_log-*.parquet", schemas.HTTP_LOG)
+        continuous.start_session_report(stream, mapping, store, os.path.join(scratch_dir, checkpoint)).awaitTermination()
+
+    start("ck-1")
+    start("ck-1")
+    with pytest.raises(ValueError, match="another stream"):
+        start("ck-2")
