@@ -229,9 +229,9 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
     sizes = known.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
     kept = (postings.join(common, "token").groupBy("doc_id").agg(F.collect_set(F.struct("token", "n")).alias("tokens"))
             .join(sizes, "doc_id").select("doc_id", "n_shingles", "tokens"))
-    entries = (kept.mapInArrow(_entries(percent), "doc_id long, entries array<long>")
-               .select("doc_id", F.explode("entries").alias("entry")))
-    entries = materialize(entries)
+    # Kept as one array a document: stored row by row, the entries would take many times the space.
+    entries = materialize(kept.mapInArrow(_entries(percent), "doc_id long, entries array<long>"))
+    entries = entries.select("doc_id", F.explode("entries").alias("entry"))
     lowest = entries.groupBy("entry").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = materialize(connected_components(
         entries.join(lowest, "entry").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()))
