@@ -8,9 +8,10 @@ pair is accepted without comparing the whole sets:
    slack(n) = n - ceil(n * percent / 100) tokens of a similar set, so the first
    slack + share tokens of two similar sets have ``share`` tokens in common.
    A document with fewer tokens than that in any other document's prefix is out.
-2. Of the tokens left, rare ones are indexed singly.  Frequent ones are dealt
-   into classes and indexed as pairs within their class.  To make up for the
-   token that a class of pairs costs, the prefix is extended by one token a class.
+2. Tokens that more than ``FREQUENT`` prefixes have are dealt into classes and
+   indexed as pairs within their class, rarer ones singly.  To make up for the
+   token that a class of pairs costs, the prefix is extended by one token a
+   class.  Documents too short for that are indexed by single tokens.
 3. Documents that meet in an index entry form candidate groups.  Each group is
    laid out in cells of bounded size, where whole sets are compared.
 """
@@ -31,7 +32,7 @@ from rewardlens.llm.components import broadcast_if_small, comparison_cells, conn
 from rewardlens.llm.word_hashes import hash_shingles, hash_words, mixed
 from rewardlens.session import materialize
 
-FREQUENT = 64                 # a token in more prefixes than this is indexed in pairs
+FREQUENT = 1                  # higher values index more tokens singly, which makes fewer entries but larger candidate groups
 CELL_DOCUMENTS = 1024         # documents of a candidate group that one block of a cell holds
 
 
@@ -42,7 +43,7 @@ def slack(size: int, percent: int) -> int:
 
 def share(size: int, percent: int) -> int:
     """Tokens that the prefixes of two similar sets have in common at least, for the smaller set's size."""
-    return 1 + slack(size, percent) // 3
+    return 1 + slack(size, percent)
 
 
 def _least_share(size: int, percent: int) -> int:
