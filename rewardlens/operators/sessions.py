@@ -242,13 +242,6 @@ def attributed_keys(ev: DataFrame, mapping: DataFrame, keys: list[str], ordered:
     return candidates.join(views, cond, "left_semi").select(*keys).dropDuplicates()
 
 
-def attributed_sessions_keys(events: DataFrame, mapping: DataFrame, ordered: bool = False) -> DataFrame:
-    """(user_id, session_id) of sessions in which a viewed campaign maps to an issued reward."""
-    ev = (with_entity(events).where(F.col("entity_id").isNotNull())
-          .select("user_id", "session_id", "http_method", "entity_id", event_order().alias("_k")))
-    return attributed_keys(ev, mapping, ["user_id", "session_id"], ordered)
-
-
 def list_entries(sessions_df: DataFrame, keys: list[str], views: str = "_views",
                  rewards: str = "_rewards") -> DataFrame:
     """Events back out of sorted (order key, id) lists: keys, http_method, entity_id, _k.

@@ -10,7 +10,8 @@ when a write job commits, and readers take the newest generation whose base
 segment has it, together with that generation's committed segments.  So a
 write that stops midway is never read, a replace becomes visible at once, and
 an append whose segment already exists is skipped, which makes a rerun append
-nothing twice.  A store removes the generations it wrote itself once two newer
+nothing twice.  Tables replaced together become visible at the same moment,
+when the file that stands for their group is written.  A store removes the generations it wrote itself once two newer
 ones exist (the previous one stays for readers still on it); generations left
 by other runs are never removed, that is a retention decision for the
 operator of the store.
@@ -19,6 +20,7 @@ operator of the store.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from pyspark.sql.types import StructType
 from rewardlens import schemas
 
 _BASE = "base"
+_TOGETHER = "_together"
 _GEN = re.compile(r"^g(\d{12})$")
 _SEGMENT_OK = re.compile(r"^[A-Za-z0-9_.=-]+$")
 
@@ -56,10 +59,17 @@ class TableStore:
         """The newest generation whose base segment is committed."""
         names = sorted((n for n in self._list_dirs(f"{self.root}/{table}") if _GEN.match(n)), reverse=True)
         for name in names:
-            if self._committed(f"{self.root}/{table}/{name}/s{_BASE}"):
+            path = f"{self.root}/{table}/{name}"
+            if self._committed(f"{path}/s{_BASE}") and self._switched(path):
                 return int(_GEN.match(name).group(1))
         return None
 
+    def _switched(self, path: str) -> bool:
+        """Whether a generation stands alone or all tables replaced together with it are complete."""
+        groups = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))
+                  if s.getPath().getName().startswith(_TOGETHER)]
+        return all(self._fs.exists(self._Path(f"{self.root}/{_TOGETHER}/{group}")) for group in groups)
+
     def _gen_path(self, table: str, gen: int) -> str:
         return f"{self.root}/{table}/g{gen:012d}"
 
@@ -96,13 +106,32 @@ class TableStore:
         gen = self._next_generation(table)
         path = self._gen_path(table, gen)
         df.write.mode("errorifexists").parquet(f"{path}/s{_BASE}")
+        self._drop_older(table, gen)
+        return path
+
+    def replace_together(self, tables: dict[str, DataFrame]) -> None:
+        """Store new content for several tables; readers see all of it or none.
+
+        Each new generation names the group it belongs to, and counts only
+        once the group's own file exists, which is written last.
+        """
+        group = f"{_TOGETHER}-{uuid.uuid4().hex}"
+        written = {table: self._next_generation(table) for table in tables}
+        for table, df in tables.items():
+            path = self._gen_path(table, written[table])
+            self._fs.create(self._Path(f"{path}/{group}")).close()
+            df.write.mode("errorifexists").parquet(f"{path}/s{_BASE}")
+        self._fs.create(self._Path(f"{self.root}/{_TOGETHER}/{group}")).close()
+        for table, gen in written.items():
+            self._drop_older(table, gen)
+
+    def _drop_older(self, table: str, gen: int) -> None:
+        """Keep the new and the previous generation; drop older ones this store wrote."""
         mine = self._written.setdefault(table, [])
         mine.append(gen)
-        # Keep the new and the previous generation; drop older ones this store wrote.
         for old in [g for g in mine if g < gen - 1]:
             self._fs.delete(self._Path(self._gen_path(table, old)), True)
             mine.remove(old)
-        return path
 
     def append(self, table: str, df: DataFrame, segment: str) -> bool:
         """Add ``df`` to ``table`` as segment ``segment``, once.

@@ -72,6 +72,20 @@ def test_rejected_load_leaves_stored_tables_unchanged(spark, scratch_dir):
     assert {n: rows(store.read(n)) for n in schemas.TABLES} == before
 
 
+def test_load_stopped_between_tables_changes_none(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    tables = edge(spark)
+    load_all(store, tables)
+    before = {n: rows(store.read(n)) for n in schemas.TABLES}
+    fewer = {n: df.limit(1) for n, df in tables.items()}
+    stopped = fewer | {"http_log": fewer["http_log"].withColumn("http_path", F.raise_error(F.lit("stopped here")).cast("string"))}
+    with pytest.raises(Exception, match="stopped here"):
+        store.replace_together(stopped)
+    assert {n: rows(TableStore(spark, scratch_dir).read(n)) for n in schemas.TABLES} == before
+    store.replace_together(fewer)
+    assert {n: store.read(n).count() for n in schemas.TABLES} == dict.fromkeys(schemas.TABLES, 1)
+
+
 def test_reload_twice_gives_the_same_table(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     src = edge(spark)["campaign"]
@@ -164,6 +178,10 @@ def test_raw_files_load_like_the_tables(spark, scratch_dir):
         (3, ts("2019-08-26 10:05:00"), "POST", "/rewards/100", "9"),
         (4, ts("2019-08-26 10:06:00"), "HEAD", "/health", None),
     ]
+    assert rows(t[QUARANTINE_TABLE]) == [(3, "http_log.txt", "# junk", "field_count")]
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    store.replace_together({QUARANTINE_TABLE: t[QUARANTINE_TABLE]})
+    assert store.read(QUARANTINE_TABLE).count() == 1
 
 
 def test_ingest_appends_each_line_once(spark, scratch_dir):
