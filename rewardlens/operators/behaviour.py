@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rewardlens.functions.text import path_entity_id
 from rewardlens.functions.time import to_local_time, trunc_day, trunc_week
 from rewardlens.operators.joins import broadcast_if_small
+from rewardlens.session import materialize
 
 
 def _seconds(start: str, end: str) -> Column:
@@ -59,6 +61,49 @@ def user_retention(log: DataFrame) -> DataFrame:
             .select("cohort_week", "weeks_later", "cohort_users", "active_users", "retention_pct"))
 
 
+def campaign_performance(log: DataFrame, tx: DataFrame, rc: DataFrame, campaign: DataFrame) -> DataFrame:
+    """Per campaign and UTC week, page views and viewers beside the transactions and redemptions of its rewards.
+
+    Both sides are counted before anything is joined, viewers through one row
+    per user, so a campaign that most requests go to is spread over its users.
+    """
+    keys = ["campaign_id", "week"]
+    views = (log.where((F.col("http_method") == "GET") & F.col("timestamp").isNotNull())
+             .select(path_entity_id("http_path").alias("campaign_id"), trunc_week("timestamp").alias("week"), "user_id")
+             .where(F.col("campaign_id").isNotNull())
+             .groupBy(*keys, "user_id").agg(F.count("*").alias("_n"))
+             .groupBy(*keys).agg(F.sum("_n").alias("views"), F.count("user_id").alias("viewers")))
+    counts = (tx.where(F.col("updated_at").isNotNull())
+              .groupBy("reward_campaign_id", trunc_week("updated_at").alias("week"))
+              .agg(F.count("*").alias("transactions"), F.count_if(F.col("status") == "redeemed").alias("redemptions")))
+    owners = broadcast_if_small(rc.select(F.col("id").alias("reward_campaign_id"), "campaign_id"), rc)
+    sides = views.unionByName(counts.join(owners, "reward_campaign_id").drop("reward_campaign_id"), allowMissingColumns=True)
+    names = broadcast_if_small(campaign.select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name")), campaign)
+    measures = ["views", "viewers", "transactions", "redemptions"]
+    return (sides.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
+            .join(names, "campaign_id").select("campaign_id", "campaign_name", "week", *measures))
+
+
+def reward_affinity(session_lists: DataFrame, mapping: DataFrame) -> DataFrame:
+    """How much more often than chance a campaign and a reward occur in one session, and whether they are mapped.
+
+    ``session_lists`` has one row per session with ``campaigns`` and
+    ``rewards_issued``.  A lift of 1 is what chance would give.
+    """
+    seen = materialize(session_lists.select(F.array_distinct("campaigns").alias("_c"), F.array_distinct("rewards_issued").alias("_r")))
+    campaigns = seen.select(F.explode("_c").alias("campaign_id")).groupBy("campaign_id").agg(F.count("*").alias("_with_campaign"))
+    rewards = seen.select(F.explode("_r").alias("reward_id")).groupBy("reward_id").agg(F.count("*").alias("_with_reward"))
+    together = (seen.select(F.explode("_c").alias("campaign_id"), "_r").select("campaign_id", F.explode("_r").alias("reward_id"))
+                .groupBy("campaign_id", "reward_id").agg(F.count("*").alias("sessions_together")))
+    mapped = mapping.select(F.col("campaign_id").alias("_mc"), F.col("reward_id").alias("_mr"), F.lit(True).alias("_mapped")).distinct()
+    lift = (F.col("sessions_together").cast("double") * F.lit(seen.count())
+            / (F.col("_with_campaign").cast("double") * F.col("_with_reward")))
+    return (together.join(campaigns, "campaign_id").join(rewards, "reward_id")
+            .join(mapped, (F.col("campaign_id").cast("string") == F.col("_mc")) & (F.col("reward_id").cast("string") == F.col("_mr")), "left")
+            .select("campaign_id", "reward_id", "sessions_together", lift.alias("lift"),
+                    F.coalesce("_mapped", F.lit(False)).alias("is_mapped")))
+
+
 def arrival_profile(rows: DataFrame, table: str, event_time: str) -> DataFrame:
     """Per delivery day, how far behind ``event_time`` the rows of ``table`` were delivered.
 
@@ -100,6 +145,17 @@ s AS (SELECT *, max(active) FILTER (later = 0) OVER (PARTITION BY cohort) AS use
 SELECT cohort, later, users, active, ((20000 * active + users) // (2 * users)) / 100.0 FROM s
 """
 
+CAMPAIGN_PERFORMANCE_SQL = """
+WITH v AS (SELECT TRY_CAST(string_split(http_path, '/')[3] AS BIGINT) AS cid, date_trunc('week', timestamp)::TIMESTAMP AS week,
+                  count(*) AS views, count(DISTINCT user_id) AS viewers
+           FROM http_log WHERE http_method = 'GET' AND timestamp IS NOT NULL AND regexp_full_match(string_split(http_path, '/')[3], '[0-9]+')
+           GROUP BY ALL),
+t AS (SELECT r.campaign_id AS cid, date_trunc('week', t.updated_at)::TIMESTAMP AS week, count(*) AS n, count(*) FILTER (t.status = 'redeemed') AS redeemed
+      FROM reward_transaction t JOIN reward_campaign r ON r.id = t.reward_campaign_id WHERE t.updated_at IS NOT NULL GROUP BY ALL)
+SELECT c.id, c.name, week, coalesce(views, 0), coalesce(viewers, 0), coalesce(n, 0), coalesce(redeemed, 0)
+FROM v FULL JOIN t USING (cid, week) JOIN campaign c ON c.id = cid
+"""
+
 LATE_ARRIVAL_PROFILE_SQL = """
 WITH r AS (SELECT 'reward_transaction' AS t, delivered_at AS d, updated_at AS e FROM reward_transaction_arrival
            UNION ALL SELECT 'http_log', a.delivered_at, h.timestamp FROM http_log h JOIN http_log_arrival a USING (id)),

@@ -72,19 +72,26 @@ def check_max_length(tables: dict[str, DataFrame],
     return _union(frames)
 
 
-def orphan_rows(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``col`` matches no ``parent_col`` of ``parent``.
+def orphan_keys(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """The distinct non-NULL values of ``col`` that match no ``parent_col`` of ``parent``, as ``_ck``.
 
-    The orphan keys are found among the distinct child keys first (a partial
-    aggregation, so only distinct keys are shuffled), and the child rows are
-    then semi-joined with that key set, which is stored and counted first: up
-    to ``ORPHAN_KEYS_MAX`` keys are broadcast, so the child table is not
-    shuffled by its key, however skewed that key is.
+    They are found among the distinct child keys (a partial aggregation, so
+    only distinct keys are shuffled), stored and counted: up to
+    ``ORPHAN_KEYS_MAX`` keys are marked for broadcast.
     """
     keys = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_ck")).distinct()
     parents = parent.select(F.col(parent_col).alias("_pk"))
     missing = materialize(keys.join(parents, F.col("_ck") == F.col("_pk"), "left_anti"))
-    missing = broadcast_if_small(missing, max_rows=ORPHAN_KEYS_MAX)
+    return broadcast_if_small(missing, max_rows=ORPHAN_KEYS_MAX)
+
+
+def orphan_rows(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``col`` matches no ``parent_col`` of ``parent``.
+
+    The child rows are semi-joined with the set of orphan keys, so the child
+    table is not shuffled by its key, however skewed that key is.
+    """
+    missing = orphan_keys(child, col, parent, parent_col)
     return child.join(missing, F.col(col) == F.col("_ck"), "left_semi")
 
 

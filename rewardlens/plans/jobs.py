@@ -379,6 +379,14 @@ def load_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "table_name string, rule string, violations bigint")
 
 
+def load_valid_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the valid rows of all five tables and set the rest aside; returns the rules that rejected rows break."""
+    sources = load.load_sources(spark, data_dir)
+    sources["reward_transaction"] = tables.scan(
+        spark, table_path(data_dir, "reward_transaction_arrival"), schemas.REWARD_TRANSACTION_ARRIVAL)
+    return load.load_valid_rows(_store(spark, "load-valid"), sources)
+
+
 def run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five tables as given, then compute and store the three reports; rows per stored table."""
     from rewardlens.plans.reports import run_reports
@@ -489,6 +497,17 @@ def campaign_view_conversion_job(spark: SparkSession, data_dir: str) -> DataFram
     return behaviour.view_conversion(sessions.session_report_unordered(_log(spark, data_dir), mapping), mapping)
 
 
+def campaign_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and week, page views and viewers beside the transactions and redemptions of its rewards."""
+    s = _src(spark, data_dir)
+    return behaviour.campaign_performance(s["http_log"], s["reward_transaction"], s["reward_campaign"], s["campaign"])
+
+
+def campaign_reward_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns and rewards that occur in one session, how far above chance, and whether they are mapped."""
+    return behaviour.reward_affinity(sessions.session_lists(_log(spark, data_dir)), _mapping(spark, data_dir))
+
+
 def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of users and how many of each come back."""
     return behaviour.user_retention(_log(spark, data_dir))
@@ -535,6 +554,16 @@ SELECT campaign_id, date_trunc('day', session_start + INTERVAL 8 HOUR)::TIMESTAM
 FROM v GROUP BY ALL
 """
 
+CAMPAIGN_REWARD_AFFINITY_SQL = """
+WITH s AS (SELECT row_number() OVER () AS n, campaigns, rewards_issued FROM (""" + sessions.SESSION_REPORT_SQL + """)),
+c AS (SELECT DISTINCT n, unnest(campaigns) AS campaign_id FROM s), r AS (SELECT DISTINCT n, unnest(rewards_issued) AS reward_id FROM s),
+cn AS (SELECT campaign_id, count(*) AS cs FROM c GROUP BY 1), rn AS (SELECT reward_id, count(*) AS rs FROM r GROUP BY 1)
+SELECT campaign_id, reward_id, count(*), count(*)::DOUBLE * (SELECT count(*) FROM s) / (any_value(cs)::DOUBLE * any_value(rs)),
+       EXISTS (SELECT 1 FROM reward_campaign_relationship m WHERE m.campaign_id = CAST(c.campaign_id AS VARCHAR)
+               AND m.reward_id = CAST(r.reward_id AS VARCHAR))
+FROM c JOIN r USING (n) JOIN cn USING (campaign_id) JOIN rn USING (reward_id) GROUP BY ALL
+"""
+
 PAGE_REPORT_SQL = """
 SELECT * FROM (
     SELECT row_number() OVER (ORDER BY user_id, session_id) AS position, *
@@ -605,6 +634,21 @@ def stream_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("http_log")
 
 
+def stream_transaction_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every transaction, kept by a stream over the delivered states."""
+    from rewardlens.session import run_folder
+    from rewardlens.streaming import continuous
+    store = _store(spark, "stream-transactions")
+    stream = continuous.table_stream(spark, data_dir, "reward_transaction_arrival", schemas.REWARD_TRANSACTION_ARRIVAL)
+    continuous.start_transaction_merge(stream, store, run_folder(spark, "checkpoint")).awaitTermination()
+    return continuous.read_transactions(store)
+
+
+CURRENT_TRANSACTIONS_SQL = """
+SELECT id, status, updated_at, reward_campaign_id FROM reward_transaction_arrival
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, arrival_id DESC) = 1
+"""
+
 STREAM_SESSION_REPORT_SQL = sessions.session_report_sql(
     events="(SELECT * FROM http_log WHERE timestamp IS NOT NULL)")
 

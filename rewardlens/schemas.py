@@ -31,6 +31,13 @@ REWARD_TRANSACTION = StructType([
     StructField("reward_campaign_id", LongType(), True),
 ])
 
+# Transaction states as delivered, one row per delivery of a state.
+REWARD_TRANSACTION_ARRIVAL = StructType([
+    StructField("arrival_id", LongType(), False),
+    StructField("delivered_at", TimestampNTZType(), True),
+    *REWARD_TRANSACTION.fields,
+])
+
 HTTP_LOG = StructType([
     StructField("id", LongType(), False),
     StructField("timestamp", TimestampNTZType(), True),

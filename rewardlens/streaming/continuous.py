@@ -11,6 +11,8 @@ in a way that a replayed micro-batch cannot double count:
   the stored report replaced each batch;
 * sessions: session windows with a watermark in append mode, each closed
   session written once in a segment named after its stream and batch;
+* transactions: each batch merges newer states into the stored rows of the id
+  ranges it touched, which are written anew and switched to in one step;
 * log ingestion: each batch appends the lines that are not stored yet.
 """
 
@@ -39,6 +41,8 @@ HOURLY_TABLE = "hourly_counts"
 HOURLY_SCHEMA = "reward_campaign_id bigint, time timestamp_ntz, no_of_transactions bigint"
 WEEKLY_TABLE = schemas.WEEKLY_REPORT_TABLE
 CLOSED_SESSIONS_TABLE = "closed_sessions"
+TRANSACTIONS_TABLE = "current_transactions"
+TRANSACTION_STATE = "id bigint, status string, updated_at timestamp_ntz, reward_campaign_id bigint, arrival_id bigint"
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -116,30 +120,35 @@ def start_hourly_counts(tx_stream: DataFrame, rc: DataFrame, campaign: DataFrame
         # Days touched by one batch: bounded by the lateness window, so collecting them is small.
         days = {r[0] for r in changed.select(HOURLY_DAY).distinct().collect()}
         if days:
-            current = _day_folders(store)
+            current = _part_folders(store, HOURLY_TABLE)
             touched = [folder for day, folder in current.items() if day in days]
             if touched:
                 kept = spark.read.schema(HOURLY_SCHEMA).parquet(*touched).join(
                     changed.select("reward_campaign_id", "time"), ["reward_campaign_id", "time"], "left_anti")
                 changed = changed.unionByName(kept.withColumn(HOURLY_DAY, F.date_format("time", "yyyy-MM-dd")))
-            version = f"{store.root}/{HOURLY_TABLE}_days/{uuid.uuid4().hex}"
-            (changed.repartition(HOURLY_DAY, F.pmod(F.xxhash64("reward_campaign_id"), F.lit(8)))
-             .write.partitionBy(HOURLY_DAY).parquet(version))
-            current |= {day: f"{version}/{HOURLY_DAY}={day}" for day in days}
-            store.replace(HOURLY_TABLE, spark.createDataFrame(sorted(current.items()), "day string, folder string").coalesce(1))
+            changed = changed.repartition(HOURLY_DAY, F.pmod(F.xxhash64("reward_campaign_id"), F.lit(8)))
+            _switch_parts(store, HOURLY_TABLE, changed, HOURLY_DAY, days, current)
         batch.unpersist()
 
     return _start(hours, "update", upsert, checkpoint, "hourly_counts", once)
 
 
-def _day_folders(store: TableStore) -> dict[str, str]:
-    """The current folder of each local day: one row a day, so few."""
-    return dict(store.read(HOURLY_TABLE).collect()) if store.exists(HOURLY_TABLE) else {}
+def _part_folders(store: TableStore, table: str) -> dict[str, str]:
+    """The current folder of each part (a local day, or a range of ids) of a table kept in parts."""
+    return dict(store.read(table).collect()) if store.exists(table) else {}
+
+
+def _switch_parts(store: TableStore, table: str, rows: DataFrame, part: str, parts: set[str], current: dict[str, str]) -> None:
+    """Write the whole new content of ``parts`` to a new folder, then let the stored list of folders name it."""
+    version = f"{store.root}/{table}_parts/{uuid.uuid4().hex}"
+    rows.write.partitionBy(part).parquet(version)
+    folders = current | {value: f"{version}/{part}={value}" for value in parts}
+    store.replace(table, store.spark.createDataFrame(sorted(folders.items()), "part string, folder string").coalesce(1))
 
 
 def read_hourly_counts(store: TableStore, rc: DataFrame, campaign: DataFrame) -> DataFrame:
     """The hourly counts kept by ``start_hourly_counts``, with the campaigns' present names."""
-    folders = list(_day_folders(store).values())
+    folders = list(_part_folders(store, HOURLY_TABLE).values())
     spark = store.spark
     counts = spark.read.schema(HOURLY_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], HOURLY_SCHEMA)
     return (counts.join(campaign_names(rc, campaign), F.col("reward_campaign_id") == F.col("_rc_id"))
@@ -151,6 +160,51 @@ def late_rows(query: StreamingQuery) -> int:
     return sum(operator["numRowsDroppedByWatermark"] for progress in query.recentProgress for operator in progress["stateOperators"])
 
 
+# ---- current transactions ------------------------------------------------------
+
+def start_transaction_merge(arrivals: DataFrame, store: TableStore, checkpoint: str, range_ids: int = 1_000_000,
+                            once: bool = True) -> StreamingQuery:
+    """Keep one row per transaction id in ``store``: its state with the latest time, then the latest arrival.
+
+    Rows are stored by ranges of ``range_ids`` ids, and a batch rewrites only
+    the ranges it brings changes for.  New ids lie close together, so that is
+    a small part of the table.  A state without a time is older than any with
+    one.  The order of deliveries does not matter and a replayed batch changes
+    nothing.  Rows without an id are left out.
+    """
+    spark = arrivals.sparkSession
+    prepare(spark)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        state = F.struct("updated_at", "arrival_id", "status", "reward_campaign_id")
+        return rows.groupBy("id").agg(F.max(state).alias("s")).select(
+            "id", "s.status", "s.updated_at", "s.reward_campaign_id", "s.arrival_id")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        id_range = F.floor(F.col("id") / range_ids).cast("string").alias("id_range")
+        newer = latest(batch.where(F.col("id").isNotNull())).persist()
+        ranges = {r[0] for r in newer.select(id_range).distinct().collect()}
+        if ranges:
+            current = _part_folders(store, TRANSACTIONS_TABLE)
+            touched = [folder for name, folder in current.items() if name in ranges]
+            if touched:
+                merged = latest(newer.unionByName(spark.read.schema(TRANSACTION_STATE).parquet(*touched)))
+            else:
+                merged = newer
+            _switch_parts(store, TRANSACTIONS_TABLE, merged.select("*", id_range), "id_range", ranges, current)
+        newer.unpersist()
+
+    return _start(arrivals, "append", merge, checkpoint, "transaction_merge", once)
+
+
+def read_transactions(store: TableStore) -> DataFrame:
+    """The current state of every transaction kept by ``start_transaction_merge``."""
+    folders = list(_part_folders(store, TRANSACTIONS_TABLE).values())
+    spark = store.spark
+    states = spark.read.schema(TRANSACTION_STATE).parquet(*folders) if folders else spark.createDataFrame([], TRANSACTION_STATE)
+    return states.drop("arrival_id")
+
+
 # ---- weekly redemptions -----------------------------------------------------------
 
 def start_weekly_redemptions(tx_stream: DataFrame, rc: DataFrame, store: TableStore, checkpoint: str,
