@@ -176,3 +176,22 @@ def test_session_stream_refuses_to_start_over_in_a_used_store(spark, scratch_dir
     start("ck-1")
     with pytest.raises(ValueError, match="another stream"):
         start("ck-2")
+
+
+def test_merged_transactions_do_not_depend_on_deliveries(spark, scratch_dir):
+    states = [(1, 5, "issued", "2019-08-01 10:00", 1), (2, 5, "redeemed", "2019-08-03 10:00", 1), (3, 5, "voided", "2019-08-02 10:00", 2),
+              (4, 6, "issued", None, 1), (5, 6, "redeemed", None, 9), (6, 2_000_007, "issued", "2019-08-01 00:00", 1),
+              (7, 6, "issued", "2019-08-01 00:00", 3), (8, 2_000_007, " Issued", "2019-08-01 00:00", 1)]
+    arrivals = spark.createDataFrame(states, "arrival_id long, id long, status string, t string, reward_campaign_id long").selectExpr(
+        "arrival_id", "timestamp_ntz'2019-08-05 00:00' AS delivered_at", "id", "status", "CAST(t AS timestamp_ntz) AS updated_at", "reward_campaign_id")
+    current = {(5, "redeemed", 1), (6, "issued", 3), (2_000_007, " Issued", 1)}
+    for order in ([(1, 2), (3, 4), (5, 6), (7, 8)], [(7, 8, 2), (5, 4, 3), (6, 1, 2)]):
+        landing, root = (os.path.join(scratch_dir, f"{kind}-{len(order)}") for kind in ("arrivals", "merged"))
+        os.makedirs(landing)
+        store = TableStore(spark, root)
+        for number, ids in enumerate(order):                     # each delivery is a run of its own, restarted from the checkpoint
+            deliver(landing, f"arrivals-{number}.parquet", arrivals.where(F.col("arrival_id").isin(*ids)))
+            stream = continuous.landing_stream(spark, landing, "arrivals-*.parquet", schemas.REWARD_TRANSACTION_ARRIVAL)
+            continuous.start_transaction_merge(stream, store, f"{root}-checkpoint").awaitTermination()
+        found = continuous.read_transactions(store).collect()
+        assert len(found) == 3 and {(r.id, r.status, r.reward_campaign_id) for r in found} == current
