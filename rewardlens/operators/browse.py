@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 
 from rewardlens.session import shared_dir
 
+HEAD_ROWS = 10_000  # rows that a page's end may be from the start for one task to hold all before it
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -50,13 +52,15 @@ def positioned(df: DataFrame, order: list[Column], columns: list[str]) -> DataFr
 def page_report(df: DataFrame, order: list[Column], page: int, size: int = 10) -> DataFrame:
     """Rows ``page * size + 1`` to ``(page + 1) * size`` of ``df`` in ``order``, with their position.
 
-    Only the first ``(page + 1) * size`` rows in order are kept by a top-k
-    (each task keeps at most that many), so a page never sorts the whole
-    report into one place.
+    A page near the start comes from a top-k: each task keeps at most the rows
+    up to its end.  Beyond ``HEAD_ROWS`` that would gather too much in one
+    task, so the whole report is numbered across tasks instead.
     """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
     first = page * size
+    if first + size > HEAD_ROWS:
+        return with_positions(df, order).where(F.col("position").between(first + 1, first + size))
     head = df.orderBy(*order).limit(first + size)
     numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
     return numbered.where(F.col("position") > F.lit(first))

@@ -341,11 +341,9 @@ def truncate_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store reward_transaction and read the whole stored table back by name."""
-    from rewardlens.sources.store import reload_table
-    store = _store(spark, "scan-table")
-    reload_table(store, "reward_transaction", _src(spark, data_dir)["reward_transaction"])
-    return store.read("reward_transaction")
+    """The whole stored reward_transaction table, read by name."""
+    prepare(spark)
+    return tables.scan_table(spark, data_dir, "reward_transaction")
 
 
 def write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

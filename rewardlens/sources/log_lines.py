@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rewardlens.functions.text import log_fields, normalize_digit_user
+from rewardlens.operators.browse import with_positions
 
 # 'YYYY-MM-DDTHH:MM:SS', an optional 1-6 digit fraction and an optional 'Z'.
 LOG_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
@@ -98,38 +98,14 @@ def invalid_log_timestamps(lines: DataFrame) -> DataFrame:
     return split.where(parse_log_timestamp(first).isNull()).select("line_id", first.alias("value"))
 
 
-# Target number of id blocks when numbering lines; keeps the offset table small.
-_MAX_BLOCKS = 1 << 18
-_MIN_BLOCK_WIDTH = 1 << 16
-
-
 def assign_row_ids(lines: DataFrame, order_col: str = "line_id") -> DataFrame:
-    """Number the non-blank lines 1..n in ascending ``order_col`` (load order).
-
-    ``order_col`` must be a unique integer.  Rather than one global window,
-    which would pull every line into one task, ids are cut into fixed-width
-    blocks: each block is numbered in its own task and shifted by the number
-    of lines in the blocks before it.  The block table is at most
-    ``_MAX_BLOCKS`` rows.  Deterministic, so a lost task recomputes the same
-    numbers.
+    """Number the non-blank lines 1..n in ascending ``order_col`` (load order), which must be unique.
+
+    Lines are dealt to tasks by ranges with equal numbers of lines, so gaps
+    in the ids or a single huge one put no extra load on a task.
     """
-    keyed = split_lines(lines).select(F.col(order_col).alias("_key"))
-    bounds = keyed.agg(F.min("_key").alias("lo"), F.max("_key").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return keyed.select(F.col("_key").alias(order_col), F.lit(1).cast("long").alias("row_id")).limit(0)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(_MIN_BLOCK_WIDTH, -(-(hi - lo + 1) // _MAX_BLOCKS))
-    blocked = keyed.withColumn("_block", F.floor((F.col("_key") - F.lit(lo)) / F.lit(width)).cast("long"))
-    sizes = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_block",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    local = blocked.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_block").orderBy("_key")))
-    return (local.join(offsets, "_block")
-            .select(F.col("_key").alias(order_col), (F.col("_offset") + F.col("_local")).cast("long").alias("row_id")))
+    keys = split_lines(lines).select(order_col)
+    return with_positions(keys, [F.col(order_col)], name="row_id").select(order_col, "row_id")
 
 
 # Reference SQL (DuckDB).  DuckDB reads hour 24 as the next day, so the hour is checked too.

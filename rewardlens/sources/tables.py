@@ -95,6 +95,11 @@ def scan_mapping_exact(spark: SparkSession, path: str) -> DataFrame:
     return scan(spark, path, schemas.CAMPAIGN_REWARD, "parquet")
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Every row of the stored table called ``name``, read where it lies."""
+    return scan(spark, table_path(data_dir, name), schemas.TABLES[name])
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five source tables of a data folder, typed, keyed by table name."""
     return {

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewardlens import schemas
-from rewardlens.operators import sessions
+from rewardlens.operators import browse, sessions
 from rewardlens.operators.quality import orphan_rows
+from rewardlens.sources.log_lines import assign_row_ids
 
 
 @pytest.fixture()
@@ -58,3 +59,19 @@ def test_flagship_key_is_not_shuffled_row_by_row(no_coalescing):
         no_coalescing.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert orphans.count() == child.where("parent >= 90").count()
     assert "Exchange hashpartitioning(parent" not in plan
+
+
+def test_one_huge_line_id_leaves_numbering_spread(no_coalescing):
+    lines = no_coalescing.range(0, 20000).select(
+        F.when(F.col("id") == 19999, F.lit(1 << 60)).otherwise(F.col("id")).alias("line_id"), F.lit("f").alias("file_name"), F.lit("a b").alias("line"))
+    numbered = assign_row_ids(lines)
+    assert numbered.where("row_id = 20000").first()["line_id"] == 1 << 60
+    assert numbered.where("line_id < 19999 AND row_id <> line_id + 1").count() == 0
+    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10000
+
+
+def test_deep_page_is_numbered_across_tasks(no_coalescing):
+    report = no_coalescing.range(0, 40000).select((F.lit(40000) - F.col("id")).alias("n"))
+    page = browse.page_report(report, [F.col("n").asc()], page=3000, size=10)
+    assert sorted((r["position"], r["n"]) for r in page.collect()) == [(n, n) for n in range(30001, 30011)]
+    assert "GlobalLimit" not in page._jdf.queryExecution().optimizedPlan().toString()     # which one task would hold
