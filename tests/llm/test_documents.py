@@ -70,7 +70,22 @@ def test_repeated_passages_stay_once(spark):
     assert found[1] == rows[0][1] and found[4] == short_lines and found[6] == "first own words"
     assert found[2] == "other start\nmore" and found[3] == "" and found[7] is None and found[8] == ""
     assert found[None] == long_line
-    assert found[5].startswith("new head") and found[5].endswith("new tail") and len(found[5]) < len(short_lines) / 2
+    assert found[5] == "new head\nnew tail"
+
+
+@pytest.mark.parametrize(("lines", "words"), [(3, 18), (40, 12), (2, 10), (9, 3)])
+def test_repeated_passages_of_short_lines_go_whole(spark, lines, words):
+    rows = []
+    for case in range(20):                                                    # invented passages, each in two documents
+        passage = "\n".join(" ".join(f"c{case}l{k}w{n}" for n in range(words)) for k in range(lines))
+        rows += [(case, f"head {case}\n{passage}\ntail {case}", "a", 0), (100 + case, f"other {case}\n{passage}\nend {case}", "a", 0)]
+    rows.append((200, "\n".join(["the same ten words stand in each line of this"] * 6), "a", 0))
+    spaced = rows[0][1].replace("\n", "\n\n")                                  # the same passage with blank lines
+    rows.append((201, f"{spaced}\n\n", "a", 0))
+    found = {row.doc_id: row.text for row in drop_repeated_passages(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert found[201] == ""
+    assert all(found[case] == rows[2 * case][1] and found[100 + case] == f"other {case}\nend {case}" for case in range(20))
+    assert found[200] == "\n".join(["the same ten words stand in each line of this"] * 2)
 
 
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
