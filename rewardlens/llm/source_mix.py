@@ -4,6 +4,10 @@ Each source's documents form blocks of equal bytes.  Block i of a source with
 weight w may be released after i / w slots and is due by (i + 1) / w.  Giving
 each slot to the released block with the earliest deadline keeps every source
 within one block of its share at any point of the mix.
+
+The schedule repeats after a cycle of slots.  Sources worth less than one slot
+a cycle share slots, and a schedule of their own deals these out among them, so
+that each comes up once in as many cycles as its weight says.
 """
 
 from __future__ import annotations
@@ -11,11 +15,13 @@ from __future__ import annotations
 import heapq
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CYCLE_SLOTS = 10_000          # slots after which the schedule repeats; weights are rounded to this part
 CELL_BYTES = 64 * 1024 * 1024 # bytes of a source that one task lays out
+LEAST_WEIGHT = 1e-9           # of the sum: one block in 256 TB; smaller weights count as this much
+RARE, IDLE = "", " "          # in a schedule: the sources that share slots, and shared slots that stay empty
 LEAST_CELLS = 32              # tasks that each source is dealt to at least, so that a large one is never alone
 
 
@@ -25,12 +31,11 @@ def whole_weights(weights: dict, cycle: int) -> dict:
     exact = {source: weight / total * cycle for source, weight in weights.items()}
     slots = {source: max(1, math.floor(share)) for source, share in exact.items()}
     order = sorted(exact, key=lambda source: (slots[source] - exact[source], str(source)))
-    place = 0
-    while sum(slots.values()) != cycle:
-        short = sum(slots.values()) < cycle
-        source = order[place % len(order)] if short else max(slots, key=lambda s: (slots[s] - exact[s], slots[s]))
-        slots[source] += 1 if short else -1
-        place += 1
+    missing = cycle - sum(slots.values())
+    for place in range(missing):
+        slots[order[place % len(order)]] += 1
+    for _ in range(-missing):
+        slots[max((s for s in slots if slots[s] > 1), key=lambda s: (slots[s] - exact[s], slots[s]))] -= 1
     return slots
 
 
@@ -52,6 +57,29 @@ def schedule(slots: dict) -> dict:
     return given
 
 
+def schedule_levels(weights: dict[str, float], cycle: int) -> tuple[dict[str, tuple[int, list[int]]], list[list[int]]]:
+    """The level and slots of each source, and for each level but the last the slots that the next one deals out.
+
+    Slot s of a level is the s-th of the slots that the level before shares out.
+    ``cycle`` has to be more than twice the number of sources.
+    """
+    given: dict[str, tuple[int, list[int]]] = {}
+    shared: list[list[int]] = []
+    while True:
+        total = sum(weights.values())
+        exact = {source: weight / total * cycle for source, weight in weights.items()}
+        rare = {source: share for source, share in exact.items() if share < 1}
+        turns = math.ceil(sum(rare.values()))
+        slots = whole_weights({source: share for source, share in exact.items() if share >= 1}, cycle - turns)
+        found = schedule(slots | {RARE: turns} if rare else slots)
+        given |= {source: (len(shared), found[source]) for source in slots if source != IDLE}
+        if not rare:
+            return given, shared
+        shared.append(found[RARE])
+        idle = turns - sum(rare.values())
+        weights = rare | {IDLE: idle} if idle * cycle > 2 * turns else rare
+
+
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = 1 << 18,
                 temper: float = 0.7, cycle: int = CYCLE_SLOTS,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -63,9 +91,9 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     their size.  No row is dropped or repeated: when a source runs out, its
     slots fall away and the others go on in proportion.  Sources without a
     positive weight follow at the end.  A null source is a source of its own,
-    and null texts are empty.  There is one row a source on the driver, so
-    sources must be few (fewer than ``cycle``).  All columns come back, but
-    those named like the added ones are replaced.
+    and null texts are empty.  There is one row a source on the driver; the cycle
+    grows with the number of sources where ``cycle`` slots are too few.  All
+    columns come back, but those named like the added ones are replaced.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long") + 1
@@ -78,9 +106,10 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     else:
         weights = {"null" if name is None else f"={name}": weight for name, weight in weights.items() if weight > 0}
     weights = {name: weight for name, weight in weights.items() if name in totals}
-    given = schedule(whole_weights(weights, cycle)) if weights else {}
-    plan = spark.createDataFrame([(name, given.get(name), max(-(-total // CELL_BYTES), LEAST_CELLS)) for name, total in totals.items()],
-                                 "_source string, _slots array<int>, _cells long")
+    least, cycle = LEAST_WEIGHT * sum(weights.values()), max(cycle, 2 * len(weights) + 3)
+    given, shared = schedule_levels({name: max(weight, least) for name, weight in weights.items()}, cycle) if weights else ({}, [])
+    plan = spark.createDataFrame([(name, *given.get(name, (None, None)), max(-(-total // CELL_BYTES), LEAST_CELLS)) for name, total in totals.items()],
+                                 "_source string, _level int, _slots array<int>, _cells long")
 
     # Where each document starts in its source: bytes of the cells before, and of the documents before it in its cell.
     rows = rows.join(F.broadcast(plan), "_source").withColumn("_cell", F.pmod("_deal", "_cells"))
@@ -91,13 +120,21 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
               .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))
     block = F.floor(F.col("_start") / block_bytes)
-    per_cycle = F.size("_slots")
-    slot = F.floor(block / per_cycle) * cycle + F.element_at("_slots", (block % per_cycle + 1).cast("int"))
+    rows = (rows.join(cells, ["_source", "_cell"]).withColumn("_start", start)
+            .withColumn("_slot", _slot_of(block, F.col("_slots"), F.size("_slots"), cycle)))
+    for level, slots in reversed(list(enumerate(shared))):
+        listed = F.split(F.lit(",".join(map(str, slots))), ",").cast("array<int>")
+        rows = rows.withColumn("_slot", F.when(F.col("_level") > level, _slot_of(F.col("_slot"), listed, F.lit(len(slots)), cycle))
+                               .otherwise(F.col("_slot")))
     last = F.lit(1 << 62)
-    return (rows.join(cells, ["_source", "_cell"]).withColumn("_start", start)
-            .withColumn("mix_slot", F.when(F.col("_slots").isNull(), last + block).otherwise(slot).cast("long"))
+    return (rows.withColumn("mix_slot", F.when(F.col("_slots").isNull(), last + block).otherwise(F.col("_slot")).cast("long"))
             .withColumn("mix_place", F.col("_start") % block_bytes)
-            .drop("_source", "_size", "_deal", "_slots", "_cells", "_cell", "_before", "_start"))
+            .drop("_source", "_size", "_deal", "_level", "_slots", "_slot", "_cells", "_cell", "_before", "_start"))
+
+
+def _slot_of(block: Column, slots: Column, per_cycle: Column, cycle: int) -> Column:
+    """The slot of a block whose source has the given slots in every cycle."""
+    return F.floor(block / per_cycle) * cycle + F.element_at(slots, (block % per_cycle + 1).cast("int"))
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:

@@ -112,6 +112,19 @@ def test_schedule_stays_within_one_block():
         assert np.abs(counts - slots[source] / 1000 * np.arange(1, 1001)).max() < 1
 
 
+def test_sources_worth_less_than_a_slot_keep_their_share(spark):
+    weights = {"a": 0.5, "b": 0.3, "c": 0.1998, "d": 0.0001, "e": 0.0001}
+    assert min(whole_weights(weights, 1000).values()) == 1 and sum(whole_weights(weights, 1000).values()) == 1000
+    rows = [(n, "t" * 9, "abcde"[min(n % 50, 4)], 0) for n in range(1000)]
+    found = mix_sources(spark.createDataFrame(rows, DOCUMENT), weights, block_bytes=10, cycle=1000).collect()
+    slots = {name: sorted(row.mix_slot for row in found if row.source == name) for name in weights}
+    assert len({row.mix_slot for row in found}) == len(rows)
+    for name, weight in weights.items():
+        assert all(abs(slot * weight - n) <= 2 for n, slot in enumerate(slots[name]))
+    many = spark.createDataFrame([(n, "t", f"s{n}", 0) for n in range(300)], DOCUMENT)
+    assert len({row.mix_slot for row in mix_sources(many, cycle=100).collect()}) == 300
+
+
 def test_mix_keeps_every_row(spark):
     rows = [(n, "t" * (n % 50), ("a", "b", None)[min(n % 5, 2)], n) for n in range(900)] + [(None, None, "a", 0)]
     documents = spark.createDataFrame(rows, DOCUMENT)
