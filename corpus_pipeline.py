@@ -1,7 +1,9 @@
 """From raw documents to a training set: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; all but the
-last return the columns of ``documents``.  ``run`` writes every stage to the
+last return the columns of ``documents``.  The last returns the tokens with
+their ``position`` in the mix; order by it to train on the sources in their
+shares.  ``run`` writes every stage to the
 shared folder and reads it back for the next one.
 """
 
@@ -9,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardlens.llm.byte_pairs import encode_documents
@@ -54,7 +57,27 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, from the vocabulary in the folder TOKENIZER_DIR."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return encode_documents(_in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
+                            position_col="position")
+
+
+def _in_written_order(docs: DataFrame) -> DataFrame:
+    """The texts in the order in which they were written, with their position.
+
+    Spark reads files by size and not by name, so the order is taken from the
+    files' names and the places of the rows in them.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:                                    # the rows do not come from files
+        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position"))
+    rows = docs.select("doc_id", "text", place["file_name"].alias("_file"), place["row_index"].alias("_row"))
+    number = F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long")
+    before = Window.orderBy(number, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.groupBy("_file").agg((F.max("_row") + 1).alias("_rows"))
+             .select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    return (rows.join(F.broadcast(files), "_file").select("doc_id", "text", (F.col("_before") + F.col("_row")).alias("position"))
+            .repartitionByRange("position").sortWithinPartitions("position"))
 
 
 STAGES = [

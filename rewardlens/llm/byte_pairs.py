@@ -175,23 +175,27 @@ def _coded(ranks: dict[bytes, int], pattern: str, decoded: bool) -> Callable:
             tokens = number_lists(found, pa.int32())
             texts = ["".join(coder.decode(ids)) for ids in found] if decoded else []
             columns = [batch.column(0), tokens, *([pa.array(texts, pa.string())] if decoded else [])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"][:len(columns)])
+            names = ["doc_id", "token_ids", "decoded"][:len(columns)]
+            yield pa.RecordBatch.from_arrays([*columns, *batch.columns[2:]], [*names, *batch.schema.names[2:]])
     return run
 
 
 def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decoded: bool = False,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", position_col: str | None = None) -> DataFrame:
     """Token ids of every document, as ``doc_id`` and ``token_ids`` (an int array).
 
     ``ranks_path`` is a vocabulary file that the driver can read; its tokens,
     at most a few megabytes, go out with the tasks.  With ``decoded``, the text
-    that the ids decode to is added.  Special tokens are ordinary text.  Null
+    that the ids decode to is added; ``position_col`` names a column of whole
+    numbers to return as ``position``.  Special tokens are ordinary text.  Null
     and empty texts have no tokens.  Every row gives a row, repeated and
     null ids included; other columns are ignored.
     """
     bound_batches(documents.sparkSession)
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    schema = "doc_id long, token_ids array<int>" + (", decoded string" if decoded else "")
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                             *([F.col(position_col).cast("long").alias("position")] if position_col else []))
+    schema = ("doc_id long, token_ids array<int>" + (", decoded string" if decoded else "")
+              + (", position long" if position_col else ""))
     return texts.mapInArrow(_coded(read_ranks(ranks_path), pattern, decoded), schema)
 
 

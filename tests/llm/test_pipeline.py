@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline as pipeline
@@ -57,6 +59,15 @@ def test_decisions_of_the_deduplicating_stages(spark, labelled_dir):
     assert 2 not in kept and 3 not in kept and 11 not in kept and {1, 4, 5, 6, 7, 8, 9, 10, 12, None} == set(kept)
 
 
+def test_tokens_keep_the_order_of_the_mix(spark, labelled_dir, scratch_dir):
+    draw = random.Random(5)
+    rows = [(n, " ".join(str(draw.random()) for _ in range(1 + n)), "en", "web", 0) for n in range(300)]
+    mixed = spark.createDataFrame(rows, SCHEMA).repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id")
+    mixed.write.parquet(f"{scratch_dir}/mix")                                # later files are larger, so Spark reads them first
+    found = pipeline.encode(spark, spark.read.parquet(f"{scratch_dir}/mix"), labelled_dir).collect()
+    assert [(row.doc_id, row.position) for row in found] == [(n, n) for n in range(300)]
+
+
 def test_mix_keeps_all_rows(spark, labelled_dir):
     rows = pipeline.mix(spark, spark.createDataFrame(odd_rows(), SCHEMA), labelled_dir).collect()
     assert sorted(map(str, map(tuple, rows))) == sorted(map(str, odd_rows()))
