@@ -43,11 +43,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones, the one with the smallest id."""
-    groups = join_similar(docs)
+    """Keep one document of each group of similar ones, the one with the smallest id.
+
+    Rows with the same id and text are one document; further texts of an id are documents of their own.
+    """
+    docs = docs.select(*COLUMNS)
+    again = materialize(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_again"))
+                        .agg(F.count("*").alias("n")).where("n > 1").select("_again"))
+    if again.isEmpty():
+        docs = docs.withColumn("_node", F.col("doc_id"))
+    else:
+        docs = _numbered_texts(docs, again)
+    groups = join_similar(docs, id_col="_node")
     others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
     others = broadcast_if_small(materialize(others))
-    return docs.select(*COLUMNS).join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    return docs.join(others, F.col("_node") == F.col("_other"), "left_anti").select(*COLUMNS)
+
+
+def _numbered_texts(docs: DataFrame, again: DataFrame) -> DataFrame:
+    """One row for each id and text, with a ``_node`` number that rises with the id; rows without an id have none."""
+    again = broadcast_if_small(again)
+    repeated = F.col("doc_id") == F.col("_again")
+    texts = (docs.join(again, repeated, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct("lang", "source", "n_chars")).alias("_rest"))
+             .select("doc_id", "text", "_rest.*"))
+    rows = docs.join(again, repeated, "left_anti").unionByName(texts)
+    rows = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
+    return materialize(rows.withColumn("_node", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

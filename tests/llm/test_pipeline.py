@@ -57,6 +57,14 @@ def test_decisions_of_the_deduplicating_stages(spark, labelled_dir):
     assert 6 not in cleaned and {7, 8, 9} <= set(cleaned)                 # emptied goes; empty from the start stays
     kept = [row.doc_id for row in pipeline.keep_one_of_similar(spark, documents, labelled_dir).collect()]
     assert 2 not in kept and 3 not in kept and 11 not in kept and {1, 4, 5, 6, 7, 8, 9, 10, 12, None} == set(kept)
+    assert len(kept) == len(set(kept))                                       # the repeated row of document 1 goes
+
+
+def test_texts_that_share_an_id_are_told_apart(spark, labelled_dir):
+    texts = [(5, prose("olive")), (7, prose("olive")), (7, prose("salt")), (9, prose("salt")), (9, prose("tea")), (9, prose("tea"))]
+    documents = spark.createDataFrame([(n, text, "en", "web", len(text)) for n, text in texts], SCHEMA)
+    kept = pipeline.keep_one_of_similar(spark, documents, labelled_dir).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [(5, prose("olive")), (7, prose("salt")), (9, prose("tea"))]
 
 
 def test_tokens_keep_the_order_of_the_mix(spark, labelled_dir, scratch_dir):
