@@ -22,12 +22,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _byte_values() -> np.ndarray:
-    """A 64-bit value for each byte: zero for white space, equal for A-Z and a-z."""
+@lru_cache(maxsize=4)
+def byte_values(separators: bytes = WHITE_SPACE) -> np.ndarray:
+    """A 64-bit value for each byte: zero for separators, equal for A-Z and a-z."""
     values = mixed(np.arange(256, dtype=np.uint64)) | np.uint64(1)
     values[0x41:0x5B] = values[0x61:0x7B]
-    values[list(WHITE_SPACE)] = 0
+    values[list(separators)] = 0
     return values
 
 
@@ -39,6 +39,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the words that begin at ``starts``, from the values of all bytes, which are changed."""
+    up, down = _powers(1 << max(21, int(len(values) - 1).bit_length()))
+    values *= up[:len(values)]
+    return mixed(np.add.reduceat(values, starts) * down[starts])
+
+
 def hash_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block of texts, A-Z taken as a-z.
 
@@ -47,8 +54,7 @@ def hash_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _powers(1 << max(21, int(len(data) - 1).bit_length()))
-    values = _byte_values()[data]
+    values = byte_values()[data]
     inside = values != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -57,9 +63,7 @@ def hash_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values *= up[:len(data)]
-    words = mixed(np.add.reduceat(values, starts) * down[starts])
-    return words, np.searchsorted(starts, offsets)
+    return hash_runs(values, starts), np.searchsorted(starts, offsets)
 
 
 def hash_shingles(words: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:
