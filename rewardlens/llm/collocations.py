@@ -32,7 +32,7 @@ LISTED = 2000                 # phrases of each language
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 BETWEEN_WORDS = b" \t"
 NO_LANGUAGE = "und"
-SHARD_WORDS = 2_500_000       # words of one automaton
+SHARD_WORDS = 1_200_000       # words of one automaton
 FILTER_BITS = 1 << 27         # the bitmap takes 16 MB
 _BUCKET_BITS = 1 << 15        # of Spark's bitmap functions
 
