@@ -8,37 +8,38 @@ of a group to the group's last token within a few steps, for many texts at once.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.llm.arrow_runs import bound_batches, number_lists
+from rewardlens.llm.byte_pairs import SPLIT_PATTERN
 from rewardlens.llm.token_counts import byte_letters
 from rewardlens.session import materialize, run_folder
 
-MOST_RUNS = 300_000           # aligned runs kept; beyond this they are aligned anew
+MOST_LETTERS = 5_000_000      # of the aligned runs kept; beyond this they are aligned anew
 LARGE_GROUP = 1 << 14         # links of a group from which repeated pairs are merged before they are listed
 #: Pairs that each hold at least this share of all links are broadcast: never more of them than its inverse.
 COMMON_SHARE = 1 / 100_000
 
 
-class Aligned(NamedTuple):
-    """Groups of a stretch of text: numbers of tokens, groups as text, and links as pair numbers with repeats."""
+class Alignment(NamedTuple):
+    """What a list of texts has; zeros and empty values for texts without tokens."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: bytes
-    merged: tuple[np.ndarray, np.ndarray] | None      # pairs of large groups, and how often each occurs
+    counts: np.ndarray                                  # for each text, its tokens of both sides and its groups
+    groups: list[str]
+    links: list[tuple[np.ndarray, np.ndarray]]          # distinct pairs, and how many links each has
 
 
 def group_labels(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,89 +65,108 @@ class Aligner:
 
     ``a`` is the JSON text of a byte-level tokenizer, which gets a text with a
     space before it; ``b`` is a sentence-piece model, which adds that space.
-    Neither has tokens that reach from a character into a following space or
-    line break, so texts are aligned run by run, a run being white space and what follows it.
+    Texts are aligned run by run, cut where tokens of both must end: before
+    white space that follows a word, and between a letter and a punctuation
+    mark if the model has no piece with such a pair.
     """
 
     def __init__(self, a: str, b: bytes) -> None:
-        self.a = tokenizers.Tokenizer.from_str(a)
-        self.a.encode_special_tokens = True                        # their strings in a text are ordinary text
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=b)
         values = {letter: byte for byte, letter in byte_letters().items()}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, number in self.a.get_vocab().items():
-            self.a_bytes[number] = bytes(map(values.__getitem__, token))
-        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        tokens = {bytes(map(values.__getitem__, token)): number for token, number in json.loads(a)["model"]["vocab"].items()}
+        # Ids follow the order of the merges, so they serve as ranks; special tokens stay ordinary text.
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.a_bytes = [b""] * (max(tokens.values()) + 1)
+        for token, number in tokens.items():
+            self.a_bytes[number] = token
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=b)
+        pieces = [self.b.id_to_piece(number) for number in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(number) else piece.replace("▁", " ").encode()
                         for number, piece in enumerate(pieces)]
-        self.known: dict[str, Aligned | None] = {}
-        self.runs = re.compile(r"[ \n]+[^ \n]*").findall
+        after_letters = {second for piece in pieces for first, second in zip(piece, piece[1:]) if first.isalnum()}
+        marks = "".join(mark for mark in ".,;:!?" if mark not in after_letters) or "\n"
+        self.runs = re.compile(rf"[ \n]+[^\W\d_]+(?=[{marks}])|[ \n]+[^ \n]*|[{marks}][^ \n]*").findall
         self.other_space = re.compile(r"[^\S \n]").search
-
-    def align(self, text: str) -> list[Aligned] | None:
-        """The aligned runs of a text, or None if it is empty or the tokens' bytes are not those of the text."""
-        if not text:
-            return None
-        text = " " + text
-        runs = [text] if self.other_space(text) else self.runs(text)
-        missing = [run for run in dict.fromkeys(runs) if run not in self.known]
-        fresh = dict(zip(missing, self._align_runs(missing))) if missing else {}
-        found = [fresh[run] if run in fresh else self.known[run] for run in runs]
-        if len(self.known) > MOST_RUNS:
-            self.known.clear()
-        self.known.update((run, aligned) for run, aligned in fresh.items() if len(run) <= 48)
-        return None if None in found else found
-
-    def _align_runs(self, runs: list[str]) -> list[Aligned | None]:
-        a_ids = [run.ids for run in self.a.encode_batch(runs, add_special_tokens=False)]
+        self._restart()
+
+    def _restart(self) -> None:
+        self.known: dict[str, int] = {}
+        self.letters = 0
+        self.counts = np.zeros((0, 4), np.int64)                   # tokens of both sides, groups, and 1 if misspelled
+        self.groups: list[str] = []
+        self.pairs: list[bytes] = []                               # with repeats
+        self.merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # pairs of large groups, and how often each occurs
+
+    def align(self, texts: list[str]) -> Alignment:
+        """Align texts.  Empty ones, and those that their tokens do not spell, have no tokens."""
+        if self.letters > MOST_LETTERS:
+            self._restart()
+        runs = [([" " + text] if self.other_space(text) else self.runs(" " + text)) if text else [] for text in texts]
+        fresh = [run for run in dict.fromkeys(chain.from_iterable(runs)) if run not in self.known]
+        if fresh:
+            self._align_runs(fresh)
+        numbers = [list(map(self.known.__getitem__, found)) for found in runs]
+        every = np.fromiter(chain.from_iterable(numbers), np.int64)
+        sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.counts[every], axis=0)])
+        ends = np.concatenate([[0], np.cumsum([len(found) for found in numbers], dtype=np.int64)])
+        counts = sums[ends[1:]] - sums[ends[:-1]]
+        numbers = [[] if bad else found for found, bad in zip(numbers, counts[:, 3])]
+        counts[counts[:, 3] > 0] = 0
+        return Alignment(counts[:, :3], [";".join(map(self.groups.__getitem__, found)) for found in numbers],
+                         list(map(self._links, numbers)))
+
+    def _links(self, numbers: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        pairs, times = np.unique(np.frombuffer(b"".join(map(self.pairs.__getitem__, numbers)), np.int64), return_counts=True)
+        large = [self.merged[number] for number in numbers if number in self.merged] if self.merged else []
+        if large:
+            weights = np.concatenate([times, *(found for _, found in large)])
+            pairs, places = np.unique(np.concatenate([pairs, *(found for found, _ in large)]), return_inverse=True)
+            times = np.zeros(len(pairs), np.int64)
+            np.add.at(times, places, weights)
+        return pairs, times
+
+    def _align_runs(self, runs: list[str]) -> None:
+        a_ids = list(map(self.a.encode_ordinary, runs))
         # A line break keeps the space that the model adds apart from the run: two tokens to leave out.
         b_ids = [ids[2:] for ids in self.b.encode(["\n" + run for run in runs], num_threads=1)]
         a_names, b_names = self.a_bytes, self.b_bytes
-        same = [b"".join([a_names[i] for i in a]) == b"".join([b_names[i] for i in b]) == run.encode()
+        good = [b"".join([a_names[i] for i in a]) == b"".join([b_names[i] for i in b]) == run.encode()
                 for run, a, b in zip(runs, a_ids, b_ids)]
-        kept = [(a, b) for a, b, good in zip(a_ids, b_ids, same) if good]
-        if not kept:
-            return [None] * len(runs)
-        a_all, b_all = [i for a, _ in kept for i in a], [i for _, b in kept for i in b]
-        a_group, b_group = group_labels(np.cumsum([len(a_names[i]) for i in a_all]), np.cumsum([len(b_names[i]) for i in b_all]))
-        a_starts = [0, *(np.flatnonzero(np.diff(a_group)) + 1).tolist(), len(a_all)]
-        b_starts = [0, *(np.flatnonzero(np.diff(b_group)) + 1).tolist(), len(b_all)]
-        groups = iter(zip(a_starts, a_starts[1:], b_starts, b_starts[1:]))
-        aligned, end = [], 0
-        for a, b in kept:
-            end += len(a)
-            aligned.append(self._listed(a_all, b_all, groups, end, len(a), len(b)))
-        found = iter(aligned)
-        return [next(found) if good else None for good in same]
-
-    def _listed(self, a_all: list[int], b_all: list[int], groups: Iterator[tuple], end: int, n_a: int, n_b: int) -> Aligned:
-        """Take the groups up to the A token ``end`` and list their links."""
-        names, pairs, merged, size = [], [], [], len(self.b_bytes)
-        for a_start, a_end, b_start, b_end in groups:
-            a, b = a_all[a_start:a_end], b_all[b_start:b_end]
-            names.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            if len(a) * len(b) < LARGE_GROUP:
-                pairs += [i * size + j for i in a for j in b]
-            else:
-                (a, a_times), (b, b_times) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-                merged.append(((a[:, None] * size + b).ravel(), np.outer(a_times, b_times).ravel()))
-            if a_end == end:
-                break
-        large = tuple(map(np.concatenate, zip(*merged))) if merged else None
-        return Aligned(n_a, n_b, len(names), ";".join(names), np.array(pairs, np.int64).tobytes(), large)
-
-
-def distinct_links(runs: list[Aligned]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs linked in a text, and how many links each has."""
-    pairs, times = np.unique(np.frombuffer(b"".join([run.pairs for run in runs]), np.int64), return_counts=True)
-    large = [run.merged for run in runs if run.merged]
-    if large:
-        every = np.concatenate([pairs, *(found for found, _ in large)])
-        weights = np.concatenate([times, *(found for _, found in large)])
-        pairs, places = np.unique(every, return_inverse=True)
-        times = np.zeros(len(pairs), np.int64)
-        np.add.at(times, places, weights)
-    return pairs, times
+        a_all = [i for ids, spelled in zip(a_ids, good) if spelled for i in ids]
+        b_all = [i for ids, spelled in zip(b_ids, good) if spelled for i in ids]
+        a_group, b_group = group_labels(np.cumsum([len(a_names[i]) for i in a_all], dtype=np.int64),
+                                        np.cumsum([len(b_names[i]) for i in b_all], dtype=np.int64))
+        a_cuts = [*(np.flatnonzero(np.diff(a_group)) + 1).tolist(), len(a_all)]
+        b_cuts = [*(np.flatnonzero(np.diff(b_group)) + 1).tolist(), len(b_all)]
+        counts, group, size, end, a_start, b_start = [], 0, len(b_names), 0, 0, 0
+        for run, a, b, spelled in zip(runs, a_ids, b_ids, good):
+            names, pairs = [], []
+            number = self.known[run] = len(self.groups)
+            end += len(a) if spelled else 0
+            while a_start < end:                       # the groups of this run
+                a_end, b_end = a_cuts[group], b_cuts[group]
+                if a_end - a_start == b_end - b_start == 1:
+                    names.append(f"{a_all[a_start]}|{b_all[b_start]}")
+                    pairs.append(a_all[a_start] * size + b_all[b_start])
+                else:
+                    one, other = a_all[a_start:a_end], b_all[b_start:b_end]
+                    names.append(f"{','.join(map(str, one))}|{','.join(map(str, other))}")
+                    if len(one) * len(other) < LARGE_GROUP:
+                        pairs += [i * size + j for i in one for j in other]
+                    else:
+                        self._merge(number, one, other)
+                a_start, b_start, group = a_end, b_end, group + 1
+            self.groups.append(";".join(names))
+            self.pairs.append(array("q", pairs).tobytes())
+            counts.append((len(a), len(b), len(names), not spelled))
+            self.letters += len(run)
+        self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
+
+    def _merge(self, number: int, one: list[int], other: list[int]) -> None:
+        """Keep the distinct pairs of a large group with the number of links that each has."""
+        (a, a_times), (b, b_times) = np.unique(one, return_counts=True), np.unique(other, return_counts=True)
+        found = (a[:, None] * len(self.b_bytes) + b).ravel(), np.outer(a_times, b_times).ravel()
+        before = self.merged.get(number)
+        self.merged[number] = tuple(map(np.concatenate, zip(before, found))) if before else found
 
 
 _ready: dict[int, Aligner] = {}
@@ -163,12 +183,11 @@ def _aligned(a: str, b: bytes) -> Callable:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                rows = [aligner.align(text.as_py() or "") or [] for text in part.column(1)]
-                links = [distinct_links(runs) for runs in rows]
-                counts = [pa.array([sum(run[place] for run in runs) for runs in rows], pa.int64()) for place in range(3)]
+                found = aligner.align([text.as_py() or "" for text in part.column(1)])
+                pairs, times = zip(*found.links)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *counts, pa.array([";".join([run.groups for run in runs]) for runs in rows], pa.string()),
-                     number_lists([pairs for pairs, _ in links], pa.int64()), number_lists([times for _, times in links], pa.int64())],
+                    [part.column(0), *map(pa.array, found.counts.T), pa.array(found.groups, pa.string()),
+                     number_lists(pairs, pa.int64()), number_lists(times, pa.int64())],
                     ["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
     return run
 
