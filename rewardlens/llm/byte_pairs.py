@@ -27,7 +27,7 @@ from rewardlens.llm.arrow_runs import bound_batches, number_lists
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BYTES = [bytes((value,)) for value in range(256)]
 MOST_ARCS = 600_000           # kept arcs and known pieces; beyond this they are worked out anew
-MOST_PIECES = 300_000
+MOST_PIECES = 700_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -153,7 +153,7 @@ class Transducer:
         utf8, names = codecs.getincrementaldecoder("utf-8")("replace"), self.names
         ids = ids.tolist() if isinstance(ids, np.ndarray) else list(ids)
         for start in range(0, len(ids), chunk):
-            yield utf8.decode(b"".join([names[i] for i in ids[start:start + chunk]]))
+            yield utf8.decode(b"".join(map(names.__getitem__, ids[start:start + chunk])))
         yield utf8.decode(b"", final=True)
 
 
