@@ -19,6 +19,12 @@ def _ntz(value: dt.datetime) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_bounds(start: str, end: str, offset_hours: float = LOCAL_UTC_OFFSET_HOURS) -> tuple[dt.datetime, dt.datetime]:
+    """The UTC times of two local times; a bare date means its midnight."""
+    shift = dt.timedelta(hours=offset_hours)
+    return _midnight(start) - shift, _midnight(end) - shift
+
+
 def filter_local_range(df: DataFrame, start: str, end: str, ts: str = "updated_at",
                        offset_hours: float = LOCAL_UTC_OFFSET_HOURS, local_col: str = "local_time") -> DataFrame:
     """Rows whose local time (UTC plus ``offset_hours``) lies in [start, end], both inclusive.
@@ -28,8 +34,7 @@ def filter_local_range(df: DataFrame, start: str, end: str, ts: str = "updated_a
     shifted to UTC and tested on the raw column, so the range reaches the
     Parquet scan (row groups and partitions outside it are skipped).
     """
-    shift = dt.timedelta(hours=offset_hours)
-    lo, hi = _midnight(start) - shift, _midnight(end) - shift
+    lo, hi = utc_bounds(start, end, offset_hours)
     return (df.where(F.col(ts).between(_ntz(lo), _ntz(hi)))
             .withColumn(local_col, to_local_time(F.col(ts), offset_hours)))
 

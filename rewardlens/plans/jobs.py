@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens import schemas
-from rewardlens.operators import behaviour, engagement, filters, joins, quality, redemptions, sessions
-from rewardlens.plans import load
+from rewardlens.operators import (
+    attribution, behaviour, concurrency, engagement, filters, joins, quality, redemptions, rollup, sessions,
+)
+from rewardlens.plans import daily_facts, load, session_refresh
+from rewardlens.plans import report_changes as changes
 from rewardlens.plans.reports import store_session_report
 from rewardlens.session import materialize, prepare
 from rewardlens.sources import tables
@@ -307,11 +310,11 @@ def _store(spark: SparkSession, label: str):
 
 
 def create_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the missing stored tables (campaign already holds its rows) and list their schemas."""
+    """Create the stored tables that are missing, here none, so that all keep their rows; list the stored schemas."""
     from rewardlens.sources.store import create_tables, reload_table, stored_schema_rows
     store = _store(spark, "create-tables")
-    reload_table(store, "campaign", _src(spark, data_dir)["campaign"])
-    create_tables(store)
+    for name, rows in _src(spark, data_dir).items():
+        reload_table(store, name, rows)
     create_tables(store)
     return spark.createDataFrame(
         stored_schema_rows(store),
@@ -519,8 +522,59 @@ def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
         behaviour.arrival_profile(requests, "http_log", "timestamp"))
 
 
+# ---- deliveries, attribution and levels --------------------------------------------------
+
+SESSIONS_SINCE = "2019-09-23 00:00:00"
+REPORTS_SINCE = "2019-08-26 00:00:00"
+
+
+def store_facts_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store transactions and log requests by UTC day; one row per stored day."""
+    store, s = _store(spark, "facts-by-day"), _src(spark, data_dir)
+    for table in daily_facts.FACT_TIMES:
+        daily_facts.store_by_day(store, table, s[table])
+    return daily_facts.stored_days(store)
+
+
+def refresh_session_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the session report as of 2019-09-23, bring it up to date with what came later, and return the changes."""
+    store, log, mapping = _store(spark, "refresh-sessions"), _log(spark, data_dir), _mapping(spark, data_dir)
+    late = spark.read.parquet(table_path(data_dir, "http_log_arrival")).where(
+        F.col("delivered_at") > F.lit(SESSIONS_SINCE).cast("timestamp_ntz")).select("id")
+    store.replace(session_refresh.SESSIONS_TABLE, sessions.session_report_unordered(log.join(late, "id", "left_anti"), mapping))
+    return session_refresh.refresh_session_report(store, log, log.join(late, "id", "left_semi"), mapping)
+
+
+def reward_view_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each issued reward with the campaign view that accounts for it."""
+    return attribution.attribute_views(_log(spark, data_dir), _mapping(spark, data_dir))
+
+
+def open_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Singapore-local hour, the most sessions open at the same moment."""
+    return concurrency.open_sessions(materialize(sessions.session_bounds(_log(spark, data_dir))))
+
+
+def transaction_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, redemptions and distinct ids at every level of the campaign hierarchy."""
+    s = _src(spark, data_dir)
+    return rollup.transaction_rollup(s["reward_transaction"], s["reward_campaign"], s["campaign"])
+
+
+def report_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the peak and weekly reports as of 2019-08-26 and as of now, and return the rows that differ."""
+    store, s = _store(spark, "report-changes"), _src(spark, data_dir)
+    rows = tables.scan(spark, table_path(data_dir, "reward_transaction_arrival"), schemas.REWARD_TRANSACTION_ARRIVAL)
+    for delivered in (rows.where(F.col("delivered_at") <= F.lit(REPORTS_SINCE).cast("timestamp_ntz")), rows):
+        changes.store_reports(store, delivered, s["reward_campaign"], s["campaign"])
+    return changes.report_changes(store)
+
+
 # ---- reference SQL (DuckDB) of the composed jobs ---------------------------------------
 
+REFRESH_SESSION_REPORT_SQL = session_refresh.refreshed_sessions_sql(SESSIONS_SINCE)
+REPORT_CHANGES_SQL = changes.report_changes_sql(REPORTS_SINCE)
+
 SORT_PEAKS_SQL = """
 SELECT row_number() OVER (ORDER BY no_of_transactions DESC, campaign_name ASC NULLS LAST, time, date) AS position,
        campaign_name, no_of_transactions, date, time
@@ -642,6 +696,18 @@ def stream_transaction_merge_job(spark: SparkSession, data_dir: str) -> DataFram
     return continuous.read_transactions(store)
 
 
+def stream_orphan_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions stored by a stream that holds each row back until its parent is stored."""
+    from rewardlens.session import run_folder
+    from rewardlens.streaming import continuous, orphans
+    store = _store(spark, "orphan-release")
+    sources = {"campaign": ("campaign", schemas.CAMPAIGN), "reward_campaign": ("reward_campaign", schemas.REWARD_CAMPAIGN),
+               "reward_transaction": ("reward_transaction_arrival", schemas.REWARD_TRANSACTION_ARRIVAL)}
+    streams = {name: continuous.table_stream(spark, data_dir, table, schema) for name, (table, schema) in sources.items()}
+    orphans.start_orphan_release(streams, store, run_folder(spark, "checkpoint")).awaitTermination()
+    return store.read("reward_transaction").select("arrival_id", "id", "status", "updated_at", "reward_campaign_id")
+
+
 CURRENT_TRANSACTIONS_SQL = """
 SELECT id, status, updated_at, reward_campaign_id FROM reward_transaction_arrival
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, arrival_id DESC) = 1

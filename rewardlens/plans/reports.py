@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rewardlens import schemas
 from rewardlens.operators import engagement, quality, redemptions, sessions
 from rewardlens.plans.load import LoadRejected, load_all
-from rewardlens.sources.store import TableStore, write_report, write_report_json
+from rewardlens.sources.store import TableStore, typed, write_report, write_report_json
 
 # Stored table of view and reward requests that name no usable id.
 PATH_ISSUES_TABLE = "http_log_path_issues"
@@ -66,8 +66,7 @@ def raw_to_reports(spark: SparkSession, sources: dict[str, DataFrame], store: Ta
         if reject_on_violation:
             raise
         summary = rejected.summary
-        for name in schemas.TABLES:
-            store.replace(name, sources[name].select([f.name for f in schemas.TABLES[name].fields]))
+        store.replace_together({name: typed(sources[name], schema) for name, schema in schemas.TABLES.items()})
     store.replace("load_violations", spark.createDataFrame(
         [(r["table_name"], r["rule"], int(r["violations"])) for r in summary],
         "table_name string, rule string, violations bigint"))

@@ -1,7 +1,8 @@
 """Declared schemas and constraints of the five stored tables and the reports.
 
-Spark's file tables do not enforce keys, NOT NULL or length limits, so the
-constraints are kept here as data and checked by ``operators.quality``.
+Spark's file tables do not enforce keys, NOT NULL or length limits.  Columns
+declared NOT NULL here refuse nulls when ``sources.store`` writes a table; the
+other constraints are kept as data and checked by ``operators.quality``.
 """
 
 from __future__ import annotations

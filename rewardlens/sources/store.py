@@ -2,6 +2,7 @@
 
 Layout under the store root::
 
+    <table>/g<generation>/schema.json
     <table>/g<generation>/s<segment>/part-*.parquet, _SUCCESS
 
 A replace writes generation ``g+1`` with a single base segment; an append adds
@@ -11,24 +12,31 @@ segment has it, together with that generation's committed segments.  So a
 write that stops midway is never read, a replace becomes visible at once, and
 an append whose segment already exists is skipped, which makes a rerun append
 nothing twice.  Tables replaced together become visible at the same moment,
-when the file that stands for their group is written.  A store removes the generations it wrote itself once two newer
-ones exist (the previous one stays for readers still on it); generations left
-by other runs are never removed, that is a retention decision for the
-operator of the store.
+when the file that stands for their group is written.  A store removes the
+generations it wrote itself once two newer ones exist (the previous one stays
+for readers still on it); generations left by other runs are never removed,
+that is a retention decision for the operator of the store.
+
+Each generation keeps its schema.  Columns that it declares NOT NULL refuse
+nulls while rows are written, by a replace and by an append: the write fails and
+the table stays as it was.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rewardlens import schemas
 
 _BASE = "base"
+_SCHEMA = "schema.json"
 _TOGETHER = "_together"
 _GEN = re.compile(r"^g(\d{12})$")
 _SEGMENT_OK = re.compile(r"^[A-Za-z0-9_.=-]+$")
@@ -55,14 +63,19 @@ class TableStore:
     def _committed(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(f"{path}/_SUCCESS")))
 
-    def _current(self, table: str) -> int | None:
-        """The newest generation whose base segment is committed."""
+    def _current(self, table: str, previous: bool = False) -> int | None:
+        """The newest generation whose base segment is committed, or the one before it."""
+        found = self._complete(table)
+        if previous:
+            next(found, None)
+        return next(found, None)
+
+    def _complete(self, table: str) -> Iterator[int]:
         names = sorted((n for n in self._list_dirs(f"{self.root}/{table}") if _GEN.match(n)), reverse=True)
         for name in names:
             path = f"{self.root}/{table}/{name}"
             if self._committed(f"{path}/s{_BASE}") and self._switched(path):
-                return int(_GEN.match(name).group(1))
-        return None
+                yield int(_GEN.match(name).group(1))
 
     def _switched(self, path: str) -> bool:
         """Whether a generation stands alone or all tables replaced together with it are complete."""
@@ -82,30 +95,50 @@ class TableStore:
         """Whether ``table`` has a committed generation."""
         return self._current(table) is not None
 
-    def segment_paths(self, table: str) -> list[str]:
-        """The committed segment folders of the current generation."""
-        gen = self._current(table)
+    def segment_paths(self, table: str, previous: bool = False) -> list[str]:
+        """The committed segment folders of the current generation, or of the ``previous`` one."""
+        gen = self._current(table, previous)
         if gen is None:
             raise FileNotFoundError(f"no stored table {table!r} under {self.root}")
         base = self._gen_path(table, gen)
         return [f"{base}/{s}" for s in self._list_dirs(base) if s.startswith("s") and self._committed(f"{base}/{s}")]
 
+    def schema(self, table: str) -> StructType:
+        """The schema stored with the table's current rows, with its NOT NULL columns."""
+        gen = self._current(table)
+        path = self._Path(f"{self._gen_path(table, gen or 0)}/{_SCHEMA}")
+        if gen is None or not self._fs.exists(path):          # stored before schemas were kept
+            return self.spark.read.parquet(*self.segment_paths(table)).schema
+        file = self._fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+        finally:
+            file.close()
+        return StructType.fromJson(json.loads(text))
+
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The whole stored table, every row, with its stored (or the given) schema."""
-        paths = self.segment_paths(table)
-        reader = self.spark.read
-        if schema is None:
-            schema = schemas.TABLES.get(table)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return self.spark.read.schema(schema or self.schema(table)).parquet(*self.segment_paths(table))
 
     # -- writing ----------------------------------------------------------
-    def replace(self, table: str, df: DataFrame) -> str:
-        """Store ``df`` as the new content of ``table``; returns the new generation folder."""
+    def _write_base(self, table: str, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+        """Write the first segment of a generation and its schema; NOT NULL columns are those declared for the table."""
+        required = {f.name for f in schemas.TABLES.get(table, StructType()).fields if not f.nullable}
+        kept = StructType([StructField(f.name, f.dataType, f.name not in required) for f in df.schema.fields])
+        file = self._fs.create(self._Path(f"{path}/{_SCHEMA}"))
+        file.writeBytes(kept.json())
+        file.close()
+        writer = refuse_nulls(df, kept).write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{path}/s{_BASE}")
+
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Store ``df`` as the new content of ``table``, in a folder for each value of ``partition_by``.
+
+        Returns the new generation folder.
+        """
         gen = self._next_generation(table)
         path = self._gen_path(table, gen)
-        df.write.mode("errorifexists").parquet(f"{path}/s{_BASE}")
+        self._write_base(table, df, path, partition_by)
         self._drop_older(table, gen)
         return path
 
@@ -120,7 +153,7 @@ class TableStore:
         for table, df in tables.items():
             path = self._gen_path(table, written[table])
             self._fs.create(self._Path(f"{path}/{group}")).close()
-            df.write.mode("errorifexists").parquet(f"{path}/s{_BASE}")
+            self._write_base(table, df, path)
         self._fs.create(self._Path(f"{self.root}/{_TOGETHER}/{group}")).close()
         for table, gen in written.items():
             self._drop_older(table, gen)
@@ -153,7 +186,7 @@ class TableStore:
             return False
         attempt = sum(1 for name in existing if name == prefix or name.startswith(prefix + "~"))
         target = f"{base}/{prefix}" if attempt == 0 else f"{base}/{prefix}~{attempt}"
-        df.write.mode("errorifexists").parquet(target)
+        refuse_nulls(df, self.schema(table)).write.mode("errorifexists").parquet(target)
         return True
 
     def create(self, table: str, schema: StructType) -> bool:
@@ -165,7 +198,7 @@ class TableStore:
 
     def truncate(self, table: str, schema: StructType | None = None) -> None:
         """Replace ``table`` with no rows, keeping its schema."""
-        schema = schema or schemas.TABLES.get(table) or self.read(table).schema
+        schema = schema or self.schema(table)
         self.replace(table, self.spark.createDataFrame([], schema))
 
     def row_count(self, table: str) -> int:
@@ -177,6 +210,14 @@ def typed(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def refuse_nulls(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df``, which fails when a row that it gives has a null in a NOT NULL column of ``schema``."""
+    required = {f.name for f in schema.fields if not f.nullable}
+    return df.select([
+        F.when(F.col(f"`{c}`").isNull(), F.raise_error(F.lit(f"null in the NOT NULL column {c}"))).otherwise(F.col(f"`{c}`")).alias(c)
+        if c in required else F.col(f"`{c}`") for c in df.columns])
+
+
 def create_tables(store: TableStore, tables: dict[str, StructType] | None = None) -> list[str]:
     """Create every missing table with its declared schema; existing tables keep their rows."""
     tables = tables or schemas.TABLES
@@ -200,18 +241,9 @@ def truncate_cascade(store: TableStore, table: str) -> list[str]:
 
 
 def stored_schema_rows(store: TableStore, tables: list[str] | None = None) -> list[tuple]:
-    """(table_name, position, column_name, data_type, nullable) of stored tables.
-
-    Types are those read back from storage; nullability is the declared one,
-    since Parquet files written by Spark mark every column nullable.
-    """
-    rows = []
-    for name in tables or list(schemas.TABLES):
-        declared = {f.name: f.nullable for f in schemas.TABLES[name].fields}
-        stored = store.spark.read.parquet(*store.segment_paths(name)).schema
-        for pos, field in enumerate(stored.fields, start=1):
-            rows.append((name, pos, field.name, field.dataType.simpleString(), declared.get(field.name, True)))
-    return rows
+    """(table_name, position, column_name, data_type, nullable) of stored tables, as kept with their rows."""
+    return [(name, place, field.name, field.dataType.simpleString(), field.nullable)
+            for name in tables or list(schemas.TABLES) for place, field in enumerate(store.schema(name).fields, start=1)]
 
 
 def write_report(store: TableStore, name: str, df: DataFrame,
@@ -222,9 +254,9 @@ def write_report(store: TableStore, name: str, df: DataFrame,
     store.replace(name, df)
 
 
-def read_report(store: TableStore, name: str, display_names: dict[str, str] | None = None) -> DataFrame:
-    """A stored report read back, with display names mapped back to column names."""
-    paths = store.segment_paths(name)
+def read_report(store: TableStore, name: str, display_names: dict[str, str] | None = None, previous: bool = False) -> DataFrame:
+    """A stored report, or its previous version, with display names mapped back to column names."""
+    paths = store.segment_paths(name, previous)
     df = store.spark.read.parquet(*paths)
     if display_names:
         back = {v: k for k, v in display_names.items()}

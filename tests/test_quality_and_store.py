@@ -285,3 +285,19 @@ def test_load_rejects_a_null_id(spark, scratch_dir):
     tables["campaign"] = tables["campaign"].union(spark.sql("SELECT CAST(NULL AS BIGINT), 'Nameless', 'active'"))
     with pytest.raises(LoadRejected, match="campaign.primary_key=1"):
         load_all(TableStore(spark, scratch_dir), tables)
+
+
+def test_stored_tables_refuse_null_ids(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    src = edge(spark)
+    create_tables(store)
+    assert create_tables(store) == []
+    reload_table(store, "campaign", src["campaign"])
+    without_id = spark.createDataFrame([(None, "No id", "active")], "id long, name string, status string")
+    for write in (lambda: reload_table(store, "campaign", without_id), lambda: store.append("campaign", without_id, "late"),
+                  lambda: store.replace_together({"reward_campaign": src["reward_campaign"], "campaign": without_id})):
+        with pytest.raises(Exception, match="null in the NOT NULL column id"):
+            write()
+    assert rows(store.read("campaign")) == rows(src["campaign"]) and store.read("reward_campaign").count() == 0
+    assert [f.name for f in TableStore(spark, scratch_dir).schema("campaign").fields if not f.nullable] == ["id"]
+    assert store.append("campaign", spark.createDataFrame([(9, None, None)], schemas.CAMPAIGN), "late")
