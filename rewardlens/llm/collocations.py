@@ -32,7 +32,8 @@ LISTED = 2000                 # phrases of each language
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 BETWEEN_WORDS = b" \t"
 NO_LANGUAGE = "und"
-SHARD_WORDS = 1_200_000       # words of one automaton
+SHARD_WORDS = 1_000_000       # words of one automaton
+BLOCK_BYTES = 1 << 19         # of texts whose words are found at once
 FILTER_BITS = 1 << 27         # the bitmap takes 16 MB
 _BUCKET_BITS = 1 << 15        # of Spark's bitmap functions
 
@@ -64,17 +65,22 @@ class Shard:
         if not len(starts):
             return
         texts = np.searchsorted(offsets, starts, "right") - 1
-        pieces = np.cumsum(np.isin(data, list(PIECE_ENDS)))[starts]
+        pieces = np.cumsum(np.isin(data, list(PIECE_ENDS)), dtype=np.int32)[starts]
         goes_on = np.zeros(len(starts), bool)
         goes_on[:-1] = (pieces[1:] == pieces[:-1]) & (texts[1:] == texts[:-1])
-        numbers = np.array([self.languages.setdefault(name, len(self.languages)) for name in languages])
-        self.blocks.append((hash_runs(values, starts), starts + self.bytes, ends + self.bytes, numbers[texts], goes_on, data))
+        numbers = np.array([self.languages.setdefault(name, len(self.languages)) for name in languages], np.int32)
+        places = [(found + self.bytes).astype(np.int32) for found in (starts, ends)]
+        self.blocks.append((hash_runs(values, starts), *places, numbers[texts], goes_on, data))
         self.size += len(starts)
         self.bytes += len(data)
 
     def columns(self) -> list[np.ndarray]:
-        """Word hashes (with the language), pair hashes, starts, ends, languages, whether the next word follows, and the bytes."""
-        words, starts, ends, languages, goes_on, data = map(np.concatenate, zip(*self.blocks))
+        """Word hashes (with the language), pair hashes, starts, ends, languages, whether the next word follows, and the bytes.
+
+        The shard gives its blocks away, so that they are not held twice.
+        """
+        columns, self.blocks = list(zip(*self.blocks)), []
+        words, starts, ends, languages, goes_on, data = (np.concatenate(columns.pop(0)) for _ in range(6))
         salts = mixed(np.array([int.from_bytes(name.encode()[:8].ljust(8), "little") ^ len(name) for name in self.languages], np.uint64))
         words = mixed(words + salts[languages])
         pairs = np.zeros(len(words), np.uint64)
@@ -86,7 +92,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
     shard = Shard()
     for batch in batches:
         languages = batch.column(0).to_pylist()
-        for first, offsets, data in utf8_blocks(batch.column(1)):
+        for first, offsets, data in utf8_blocks(batch.column(1), BLOCK_BYTES):
             shard.add(languages[first:first + len(offsets) - 1], offsets, data)
             if shard.size >= SHARD_WORDS:
                 yield shard
@@ -97,8 +103,10 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
 
 def _count_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
-        words, pairs, _, _, _, goes_on, _ = shard.columns()
-        for found in (words, pairs[goes_on]):
+        columns = shard.columns()
+        kept = columns[0], columns[1][columns[5]]
+        del columns
+        for found in kept:
             hashes, counts = np.unique(found, return_counts=True)
             for start in range(0, len(hashes), 1 << 18):
                 part = slice(start, start + (1 << 18))
