@@ -172,7 +172,7 @@ def _links(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
                 linked = np.zeros(common.shape, bool)
                 for strip in range(0, b - a, 256):               # whole numbers below 2**53, so doubles are exact
                     part = slice(strip, strip + 256)
-                    linked[part] = (100.0 + percent) * common[part] >= percent * (n[part, None] + n[None, :])
+                    linked[part] = (100.0 + percent) * common[part].astype(np.float64) >= percent * (n[part, None] + n[None, :])
                 np.fill_diagonal(linked, False)
                 if apart[a]:
                     linked &= side[a:b, None] != side[None, a:b]

@@ -168,3 +168,11 @@ def test_quality_on_held_out_documents(spark, data_root):
     odd = spark.createDataFrame([(1, None, None, 0), (2, "", None, 0), (None, "some words", None, 0)], DOCUMENT)
     unfitted = fit_quality(odd, labels.limit(0))
     assert all(0 <= r.score <= 1 for r in score_quality(odd, unfitted).collect())
+
+
+def test_long_texts_at_exactly_the_limit_are_linked(spark):
+    """90,729 shared runs of four words out of 106,740 are 85 in 100, which single precision would miss."""
+    shared = [f"w{n}" for n in range(90_732)]
+    texts = [" ".join([*shared, *(f"{side}{n}" for n in range(more))]) for side, more in (("a", 8_000), ("b", 8_011))]
+    found = join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85).collect()
+    assert [row.component_id for row in found] == [0, 0]
