@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.llm.arrow_runs import bound_batches, utf8_blocks
 from rewardlens.llm.word_hashes import byte_values, hash_runs, mixed
-from rewardlens.session import materialize
+from rewardlens.session import materialize, run_folder
 
 LONGEST = 4                   # words of a phrase
 LEAST = 30                    # occurrences of a phrase
@@ -190,8 +190,11 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
         for shard in _shards(batches):
             yield from CountAutomaton(shard, marked, longest).paths()
 
-    paths = materialize(texts.mapInArrow(build, "lang string, phrase string, n long"))     # as ranges are chosen from a sample
-    return (paths.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # The paths are written first, as their ranges are chosen from a sample.
+    spark = documents.sparkSession
+    folder = run_folder(spark, "phrase-paths")
+    texts.mapInArrow(build, "lang string, phrase string, n long").write.parquet(folder)
+    return (spark.read.parquet(folder).repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
