@@ -67,7 +67,7 @@ class Transducer:
         self.prefixes = {token[:end] for token in ranks for end in range(1, len(token))}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.apart: dict[tuple, bool] = {}
+        self.made_of: dict[int, tuple[int, int] | None] = {}
         self.pieces = Pieces(self.encode_piece)
         self._restart()
 
@@ -76,22 +76,43 @@ class Transducer:
         self.numbers = {self.open[0]: 0}
         self.arcs: dict[int, int] = {}
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """Merge neighbours, lowest rank first, until none is left: used on one or two tokens to build states."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, place = min((self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank > len(self.ranks):
-                break
-            parts[place:place + 2] = [parts[place] + parts[place + 1]]
-        return parts
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes ``token``; none for a single byte or a token that no merge reaches."""
+        if token not in self.made_of:
+            data = self.names[token]
+            parts, most = [data[i:i + 1] for i in range(len(data))], len(self.ranks) + 1
+            while len(parts) > 2:
+                rank, place = min((self.ranks.get(a + b, most), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == most:
+                    break
+                parts[place:place + 2] = [parts[place] + parts[place + 1]]
+            self.made_of[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self.made_of[token]
 
     def _stay_apart(self, left: int | None, right: int) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            pair = [self.names[t] for t in (left, right) if t is not None]
-            known = self.apart[left, right] = self._merged(b"".join(pair)) == pair
-        return known
+        """Whether two neighbours come out as they are when their bytes are merged, lowest rank first.
+
+        Their merges are undone from the last to the first.  The neighbours
+        would have grown together if, at some moment, the parts that touch form
+        a token that comes before the merge undone last.
+        """
+        if any(self.lengths[t] > 1 and self._halves(t) is None for t in (left, right) if t is not None):
+            return False
+        if left is None:
+            return True
+        ranks, names, before = self.ranks, self.names, len(self.ranks) + 1
+        while True:
+            joined = ranks.get(names[left] + names[right])
+            if joined is not None and joined < before:
+                return False
+            later = max(left, right)
+            halves = self._halves(later)
+            if halves is None:
+                return True
+            if left > right:
+                left, before = halves[1], later
+            else:                                                # of equal merges, the left one comes first
+                right, before = halves[0], later + 1
 
     def _follow(self, state: int, byte: int) -> int:
         """Work out the arc from ``state`` for ``byte``: the last token in the lower 32 bits, above it the next state times 256."""
