@@ -24,7 +24,7 @@ SAMPLE_PAGES = 2_000          # labelled pages that the weights are learned from
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|head|template|noscript|svg|iframe|object|textarea|select|button)\b(?:.*?</(?P=raw)\s*>|.*\Z)"
+    r"|<(?P<raw>script|style|title|textarea|iframe)\b(?:.*?</(?P=raw)\s*>|.*\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)"
     r"|<[a-z/!?][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.I | re.S)
@@ -37,18 +37,52 @@ _CLOSED_BY = {"p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 section art
               "li": frozenset(["li"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
               "dd": frozenset(["dd", "dt"]), "dt": frozenset(["dd", "dt"]), "option": frozenset(["option"])}
 _CONTENT = frozenset(["article", "main"])
+_WHOLE_PAGE = frozenset(["html", "head", "body"])
+# Elements that are left out from start to end; where the end is missing, only up to the next tag.
+_HIDDEN = {tag: re.compile(rf"<(/?){tag}\b", re.I) for tag in ("template", "noscript", "svg", "object", "select", "button")}
+_FIRST_CONTENT = [re.compile(rf"<{tag}\b", re.I) for tag in ("main", "article")]
 _ASIDE = frozenset("nav footer aside form menu dialog".split())
 _ASIDE_MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|sidebar|menu|nav\w*|"
-    r"breadcrumbs?|footer|comments?|respond|replies|disqus|related|share|social|widget)(?:$|[\s_-])", re.I)
+    r"breadcrumbs?|footer|comments?|respond|replies|disqus|related|social|widget)(?:$|[\s_-])"
+    r"|(?:^|[\s_-])share(?:$|[_-])|[_-]share(?:$|\s)", re.I)
+# Class names that tell what an element has or how it is set, not what it is.
+_STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S*|\S+[_-](?:open|closed|enabled|disabled))(?!\S)", re.I)
 
 Part = tuple[str, str, str, bool, bool]    # kind ("word" or "tag"), place, text, marked as content, marked as surroundings
 
 
+def _hidden_end(page: str, tag: str, start: int, endless: set[str]) -> int:
+    """Where a hidden element that opens before ``start`` ends: at its end tag, or at the next tag if it has none.
+
+    ``endless`` keeps the names that have no end tag further on, so that a page is not searched again for each.
+    """
+    depth, nests = 1, tag in ("template", "svg", "object")
+    for mark in _HIDDEN[tag].finditer(page, start) if tag not in endless else ():
+        if not mark[1] and not nests:                            # the next one opens, so this one's end tag is missing
+            break
+        depth += -1 if mark[1] else 1
+        if not depth:
+            return mark.start()
+    else:
+        endless.add(tag)
+    end = page.find("<", start)
+    return end if end >= 0 else len(page)
+
+
 def read_page(page: str) -> Iterator[Part]:
-    """Text runs and tags of a page in order, each with the element that it stands in."""
-    elements: list[tuple[str, str, bool, bool]] = [("", "page", False, False)]
+    """Text runs and tags of a page in order, each with the element that it stands in.
+
+    An element counts as surroundings by its tag or its class names.  Class
+    names do not count for the whole page, nor for what encloses the first
+    ``main`` element, or the first ``article`` where there is none.
+    """
+    elements: list[tuple[str, str, bool, bool, bool]] = [("", "page", False, False, False)]   # last: surroundings by tag
+    first = next((found.start() for found in (mark.search(page) for mark in _FIRST_CONTENT) if found), -1)
+    shown, endless = 0, set()
     for token in _TOKEN.finditer(page):
+        if token.start() < shown:
+            continue
         tag = token["tag"]
         if token["text"]:
             yield "word", elements[-1][1], token["text"], elements[-1][2], elements[-1][3]
@@ -56,23 +90,32 @@ def read_page(page: str) -> Iterator[Part]:
             continue
         else:
             tag = tag.lower()
+            if tag in _HIDDEN:
+                if not token["end"] and not token[0].endswith("/>"):
+                    shown = _hidden_end(page, tag, token.end(), endless)
+                continue
             if tag in _INLINE:
                 yield "tag", tag, " " if tag == "br" else "", elements[-1][2], elements[-1][3]
                 continue
-            if token["end"]:
+            if tag in _WHOLE_PAGE:
+                pass
+            elif token["end"]:
                 depth = next((d for d in range(len(elements) - 1, 0, -1) if elements[d][0] == tag), 0)
                 if depth:
                     del elements[depth:]
             else:
                 while len(elements) > 1 and tag in _CLOSED_BY.get(elements[-1][0], ()):
                     elements.pop()
+                if token.start() == first:
+                    elements = [(name, place, inside, by_tag, by_tag) for name, place, inside, _, by_tag in elements]
                 above = elements[-1]
                 marks = " ".join("".join(m) for m in _MARKS.findall(token["attributes"] or ""))
-                apart = above[3] or tag in _ASIDE or bool(_ASIDE_MARKS.search(marks)) or (tag == "header" and not above[2])
+                by_tag = above[4] or tag in _ASIDE or (tag == "header" and not above[2])
+                apart = above[3] or by_tag or (token.start() != first and bool(_ASIDE_MARKS.search(_STATES.sub("", marks).strip())))
                 inside = above[2] or tag in _CONTENT
                 if tag not in _EMPTY:
-                    place = f"aside {tag}" if apart else tag if tag != "div" or not marks else f"div {marks[:40].lower()}"
-                    elements.append((tag, place, inside, apart))
+                    place = f"aside {tag}" if apart else tag if tag != "div" or not marks else f"div {marks.lower()}"
+                    elements.append((tag, place, inside, apart, by_tag))
             yield "tag", tag, "\n", elements[-1][2], elements[-1][3]
 
 
@@ -147,7 +190,7 @@ def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, id_col
     """Main text of every page, as ``page_id``, ``url`` and ``text``.
 
     Weights come from up to ``sample_pages`` pages with an ``article`` or
-    ``main`` element, taken in hash order; without any, built-in defaults
+    ``main`` element, taken in hash order (pages that share id and address count as one); without any, built-in defaults
     hold.  Navigation, headers, footers, sidebars, forms, adverts, notices,
     comments, scripts and styles are left out, also within the region.
     Character references are decoded, white space within a block becomes one
@@ -156,8 +199,10 @@ def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, id_col
     """
     bound_batches(pages.sparkSession)
     given = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    labelled = (given.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-                .orderBy(F.xxhash64("page_id", "url"), "page_id").limit(sample_pages).select("html"))
+    # The pages are chosen by a number each and read where they lie, as they may be long.
+    labelled = given.where(F.col("html").rlike("(?i)<(article|main)[ >]")).withColumn("number", F.xxhash64("page_id", "url"))
+    chosen = labelled.select("number").distinct().orderBy("number").limit(sample_pages)
+    labelled = labelled.join(F.broadcast(chosen), "number", "left_semi").select("html")
     counts = (labelled.mapInArrow(_counted, "kind string, place string, inside boolean, n long")
               .groupBy("kind", "place", "inside").agg(F.sum("n")).collect())
     return given.mapInArrow(_extracted(learn_weights(counts)), "page_id long, url string, text string")
