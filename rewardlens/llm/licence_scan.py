@@ -8,9 +8,11 @@ report the span.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +26,26 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 @dataclass(frozen=True)
 class Notice:
-    """A short notice in plain words; ``name`` is the part of it that tells licences apart and must be exact."""
+    """A short notice in plain words; ``exact`` is a word that turns it into another licence if it differs, if any."""
 
     label: str
     text: str
-    name: str
+    exact: str = ""
     errors: int = 3
 
 
 NOTICES = (
-    Notice("mit", "released under the mit license", " mit "),
-    Notice("apache-2", "licensed under the apache license version 2 0", " apache "),
-    Notice("cc-by-nc", "licensed under cc by nc 4 0", " cc by nc "),
-    Notice("gpl-3", "licensed under the gnu general public license version 3", " version 3 ", 4),
-    Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", " mozilla ", 4),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", " binary ", 6),
-    Notice("cc-by", "licensed under a creative commons attribution 4 0 international license", " attribution 4 0 ", 4),
-    Notice("cc0", "dedicated to the public domain under cc0 1 0", " cc0 ", 3),
+    Notice("mit", "under the mit license", "mit"),
+    Notice("mit", "released under the mit license", "mit"),
+    Notice("apache-2", "apache license version 2", "2", 2),
+    Notice("apache-2", "licensed under the apache license version 2 0", "2"),
+    Notice("cc-by-nc", "cc by nc", "nc", 1),
+    Notice("cc-by-nc", "licensed under cc by nc 4 0", "nc"),
+    Notice("gpl-3", "licensed under the gnu general public license version 3", "3", 4),
+    Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "2", 4),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", errors=6),
+    Notice("cc-by", "licensed under a creative commons attribution 4 0 international license", "4", 4),
+    Notice("cc0", "dedicated to the public domain under cc0 1 0"),
 )
 
 # Lower case for A-Z; a space for every other ASCII character that is neither a letter nor a digit.
@@ -60,40 +65,66 @@ class NoticeFinder:
             self.compiled.append((notice, len(text), seeds, pattern.search))
 
     def find(self, plain: bytes) -> list[tuple[str, int, int, int]]:
-        """(label, first byte, end, errors) of the notices in a text of plain words."""
+        """(label, first byte, end, errors) of the notices in a text of plain words with a space on either side.
+
+        A notice takes up whole words; letters of a word beyond the match are errors too.
+        """
         found = set()
         for notice, length, seeds, search in self.compiled:
-            if notice.name.encode() not in plain:
+            exact, tried = b" %s " % notice.exact.encode() if notice.exact else b"", set()
+            spans: dict[bytes, tuple[int, int, int] | None] = {}                 # by the bytes searched, as notices repeat
+            if exact not in plain:
                 continue
             for offset, seed in seeds:
                 at = plain.find(seed)
                 while at >= 0:
-                    start = max(at - offset - notice.errors, 0)
-                    match = search(plain, start, at - offset + length + notice.errors)
-                    if match and notice.name.strip().encode() in match[0]:
-                        found.add((notice.label, *match.span(), sum(match.fuzzy_counts)))
+                    start, end = max(at - offset - notice.errors, 0), at - offset + length + notice.errors
+                    if start not in tried and plain.find(exact, max(start - 1, 0), end + 1) >= 0:
+                        tried.add(start)
+                        near = plain[start:end]
+                        if near not in spans:
+                            match = search(near)
+                            spans[near] = (*match.span(), sum(match.fuzzy_counts)) if match else None
+                        if spans[near]:
+                            begin, stop, errors = spans[near]
+                            begin, stop = begin + start, stop + start
+                            first, last = plain.rfind(b" ", 0, begin + 1) + 1, plain.find(b" ", stop - 1)
+                            errors += max(begin - first, 0) + max(last - stop, 0)
+                            if errors <= notice.errors and exact in plain[first - 1:last + 1]:
+                                found.add((notice.label, first, last, errors))
                     at = plain.find(seed, at + 1)
-        best: dict[tuple[str, int], tuple] = {}
-        for hit in sorted(found, key=lambda hit: (hit[3], hit[1], hit[2])):   # fewest errors first; overlaps are the same notice
-            if not any(hit[0] == other[0] and hit[1] < other[2] and other[1] < hit[2] for other in best.values()):
-                best[hit[0], hit[1]] = hit
-        return sorted(best.values(), key=lambda hit: hit[1])
+        # Of overlapping notices with one label the longest stays, then the one with fewest errors.
+        kept: dict[str, list[tuple[int, int, int]]] = {}
+        for label, first, last, errors in sorted(found, key=lambda hit: (hit[1] - hit[2], hit[3], hit[1])):
+            own = kept.setdefault(label, [])
+            place = bisect.bisect(own, (first, last, errors))
+            if (place == 0 or own[place - 1][1] <= first) and (place == len(own) or last <= own[place][0]):
+                own.insert(place, (first, last, errors))
+        return sorted(((label, *hit) for label, own in kept.items() for hit in own), key=lambda hit: hit[1])
 
 
 def scan_text(text: str, phrases: dict[str, str], finder: NoticeFinder) -> tuple[int, list[dict], list[dict]]:
     """Number of words, places of the exact phrases, and spans of the notices, all counted in words from 0."""
     words = text.encode().translate(_PLAIN).split()
     plain = b" " + b" ".join(words) + b" "
-    places = []
+    exact = []
     for phrase, label in phrases.items():
         wanted = b" " + phrase.encode() + b" "
         at = plain.find(wanted)
         while at >= 0:
-            places.append({"label": label, "word": plain.count(b" ", 0, at)})
+            exact.append((label, at + 1))
             at = plain.find(wanted, at + 1)
-    spans = [{"label": label, "first_word": plain.count(b" ", 0, start + 1) - 1,
-              "last_word": plain.count(b" ", 0, end) - 1, "errors": errors}
-             for label, start, end, errors in finder.find(plain)]
+    notices = finder.find(plain)
+    if not exact and not notices:
+        return len(words), [], []
+    starts = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32) + 1             # of each word, and the end
+
+    def number(places: list[int]) -> list[int]:
+        return (np.searchsorted(starts, places, "right") - 1).tolist()
+
+    places = [{"label": label, "word": word} for (label, _), word in zip(exact, number([at for _, at in exact]))]
+    spans = [{"label": hit[0], "first_word": first, "last_word": last, "errors": hit[3]} for hit, first, last in zip(
+        notices, number([hit[1] for hit in notices]), number([hit[2] - 1 for hit in notices]))]
     return len(words), places, spans
 
 
