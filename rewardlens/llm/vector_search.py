@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from rewardlens.llm.arrow_runs import list_matrix
 
 BLOCK_ROWS = 65_536           # rows whose slices a task holds at once
-BLOCK_QUERIES = 4_096         # queries that a task answers at once
+LEAST_BLOCKS = 16             # blocks that a smaller table is dealt into, so that several tasks search it
+BLOCK_QUERIES = 32_768        # queries that a task answers at once
 KEPT_BITS = 5                 # upper bits of each attribute that are sliced
 
 Slices = list[np.ndarray]
@@ -109,20 +110,43 @@ class SlicedBlock:
         return found, self.rows[found] @ query
 
 
+def _whole_numbers(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Components as whole numbers; they came from doubles, so reading them as doubles changes none."""
+    return np.clip(list_matrix(column, width), -2.0 ** 63, np.nextafter(2.0 ** 63, 0)).astype(np.int64)
+
+
+def _exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of components so large that a sum may pass 64 bits; what does counts as the largest or smallest long."""
+    scores = rows.astype(object) @ query.astype(object)
+    return np.array([min(max(score, -1 << 63), (1 << 63) - 1) for score in scores], np.int64)
+
+
 def _answer(k: int, width: int) -> Callable:
+    most = float(1 << int((62 - width.bit_length()) / 2))        # sums of products of smaller components fit 64 bits
+
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[list[np.ndarray]] = [[], [], []]
         if rows.num_rows and queries.num_rows:
-            ids = rows.column("vec_id").to_numpy()
-            block = SlicedBlock(list_matrix(rows.column("x"), width).astype(np.int64))
-            for query_id, query in zip(queries.column("vec_id").to_numpy(),
-                                       list_matrix(queries.column("x"), width).astype(np.int64)):
-                found, scores = block.best(query, k + 1)        # one more, as the query itself may be among them
-                other = ids[found] != query_id
-                found, scores = found[other], scores[other]
-                order = np.lexsort((ids[found], -scores))[:k]
+            ids, x = rows.column("vec_id").to_numpy(), _whole_numbers(rows.column("x"), width)
+            large = (np.abs(x.astype(np.float64)) >= most).any(1)
+            ids, apart, apart_ids = ids[~large], x[large], ids[large]
+            x = x[~large]
+            block = SlicedBlock(x) if len(x) else None
+            for query_id, query in zip(queries.column("vec_id").to_numpy(), _whole_numbers(queries.column("x"), width)):
+                if np.abs(query.astype(np.float64)).max() >= most:
+                    near, scores = ids, _exact_scores(x, query)
+                elif block is None:
+                    near, scores = ids, np.zeros(0, np.int64)
+                else:
+                    found, scores = block.best(query, k + 1)    # one more, as the query itself may be among them
+                    near = ids[found]
+                if len(apart):
+                    near, scores = np.concatenate([near, apart_ids]), np.concatenate([scores, _exact_scores(apart, query)])
+                other = near != query_id
+                near, scores = near[other], scores[other]
+                order = np.lexsort((near, -1 - scores))[:k]      # -1 - x is in range for every long, -x is not
                 out[0].append(np.full(len(order), query_id))
-                out[1].append(ids[found[order]])
+                out[1].append(near[order])
                 out[2].append(scores[order])
         return pa.table({name: pa.array(np.concatenate(x) if x else np.zeros(0, np.int64), pa.int64())
                          for name, x in zip(("query_id", "vec_id", "score"), out)})
@@ -139,16 +163,17 @@ def search_top(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024
     result.  Rows with a null id or vector, or with a null or non-finite
     component, take no part; an empty vector scores 0 with all.  Vectors of
     other lengths count as padded with zeros.  Rows that repeat an id appear
-    once each.  Other columns are ignored.
+    once each.  Components and scores beyond the range of a long count as its
+    largest or smallest value.  Other columns are ignored.
     """
     x = F.col("embedding")
     whole = (vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("embedding"))
              .where(F.col("vec_id").isNotNull() & x.isNotNull() & F.forall(
                  x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
-             .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("int")).alias("x")))
+             .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("x")))
     n_rows, n_queries, width = whole.agg(
         F.count("*"), F.count_if(F.expr(is_query)), F.coalesce(F.max(F.size("x")), F.lit(1))).first()
-    row_blocks, query_blocks = -(-n_rows // BLOCK_ROWS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
+    row_blocks, query_blocks = max(-(-n_rows // BLOCK_ROWS), LEAST_BLOCKS), -(-n_queries // BLOCK_QUERIES) or 1
     deal = F.xxhash64("vec_id")
     rows = whole.select("vec_id", "x", F.pmod(deal, F.lit(row_blocks)).alias("row_block"),
                         F.explode(F.expr(f"sequence(0L, {query_blocks - 1}L)")).alias("query_block"))
