@@ -27,6 +27,7 @@ from rewardlens.session import materialize
 SAMPLE_ROWS = 10_000          # vectors that the rotations are learned from, whatever the table's size
 CODE_BITS = 128
 RECALL = 0.95                 # share of the pairs at the very threshold that should meet in a table
+MOST_KEY_BITS = 23            # of a table's key: about 320 tables for a cosine of 0.9
 CELL_VECTORS = 1024
 
 
@@ -58,13 +59,17 @@ def learn_rotations(sample: np.ndarray, bits: int = CODE_BITS, steps: int = 30,
 
 
 def table_layout(rows: int, cosine: float, bits: int = CODE_BITS, seed: int = 11) -> list[np.ndarray]:
-    """The bits that key each table: as many as tell ``rows`` vectors apart, in enough tables for the recall."""
-    width = min(max(math.ceil(math.log2(max(rows, 2))), 8), 40, bits)
+    """The bits that key each table: as many as tell ``rows`` vectors apart, in enough tables for the recall.
+
+    A wider key needs more tables for the same recall.  So the width has a
+    bound, beyond which buckets grow instead.
+    """
+    width = min(max(math.ceil(math.log2(max(rows, 2))), 8), MOST_KEY_BITS, bits)
     flip = math.acos(cosine) / math.pi
     chance = [math.comb(bits, k) * flip ** k * (1 - flip) ** (bits - k) for k in range(bits + 1)]
     untouched = [math.comb(bits - k, width) / math.comb(bits, width) for k in range(bits + 1)]
     tables = 1
-    while sum(p * (1 - u) ** tables for p, u in zip(chance, untouched)) > 1 - RECALL and tables < 400:
+    while sum(p * (1 - u) ** tables for p, u in zip(chance, untouched)) > 1 - RECALL:
         tables += 1
     random = np.random.default_rng(seed)
     return [random.permutation(bits)[:width] for _ in range(tables)]
