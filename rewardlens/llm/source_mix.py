@@ -108,11 +108,13 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     weights = {name: weight for name, weight in weights.items() if name in totals}
     least, cycle = LEAST_WEIGHT * sum(weights.values()), max(cycle, 2 * len(weights) + 3)
     given, shared = schedule_levels({name: max(weight, least) for name, weight in weights.items()}, cycle) if weights else ({}, [])
-    plan = spark.createDataFrame([(name, *given.get(name, (None, None)), max(-(-total // CELL_BYTES), LEAST_CELLS)) for name, total in totals.items()],
-                                 "_source string, _level int, _slots array<int>, _cells long")
+    spread = spark.createDataFrame([(name, max(-(-total // CELL_BYTES), LEAST_CELLS)) for name, total in totals.items()],
+                                   "_source string, _cells long")
+    plan = spark.createDataFrame([(name, *given.get(name, (None, None))) for name in totals],
+                                 "_source string, _level int, _slots array<int>")
 
     # Where each document starts in its source: bytes of the cells before, and of the documents before it in its cell.
-    rows = rows.join(F.broadcast(plan), "_source").withColumn("_cell", F.pmod("_deal", "_cells"))
+    rows = rows.join(F.broadcast(spread), "_source").withColumn("_cell", F.pmod("_deal", "_cells"))
     before = Window.partitionBy("_source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (rows.groupBy("_source", "_cell").agg(F.sum("_size").alias("_bytes"))
              .select("_source", "_cell", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_before")))
@@ -120,7 +122,8 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
               .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))
     block = F.floor(F.col("_start") / block_bytes)
-    rows = (rows.join(cells, ["_source", "_cell"]).withColumn("_start", start)
+    # The slots of a source are a long list, so they join the rows only once these have moved.
+    rows = (rows.join(cells, ["_source", "_cell"]).withColumn("_start", start).join(F.broadcast(plan), "_source")
             .withColumn("_slot", _slot_of(block, F.col("_slots"), F.size("_slots"), cycle)))
     for level, slots in reversed(list(enumerate(shared))):
         listed = F.split(F.lit(",".join(map(str, slots))), ",").cast("array<int>")
