@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewardlens.llm.byte_shards import shard_by_bytes
-from rewardlens.llm.licence_scan import scan_licences
+from rewardlens.llm.licence_scan import PHRASES, NoticeFinder, scan_licences, scan_text
 from rewardlens.llm.line_chunks import drop_repeated_passages
 from rewardlens.llm.main_text import extract_main_text
 from rewardlens.llm.ngram_join import join_similar
@@ -148,6 +148,18 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found == {1: wanted, 2: wanted, 3: "", 4: "", 5: "cut of", 6: ""}
 
 
+def test_main_text_of_pages_with_missing_tags_and_telling_class_names(spark):
+    article = "<article><h1>Title here</h1><p>Some words of the article stand here.</p></article>"
+    pages = [f"<html><head><title>T</title><body>{article}", f"<body class='single no-sidebar'>{article}</body>",
+             f"<div class='has-comments comments-open'>{article}<div class='comments'>I disagree</div></div>",
+             f"<div class='widget'>{article}</div>", f"<div><button>Buy{article}</div>", f"<p>x</p><noscript>No script<div>{article}</div>"]
+    rows = [(n, "u", page) for n, page in enumerate(pages)] + [(0, "u", pages[0])]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows)
+    assert {row.text for row in found} <= {"Title here\nSome words of the article stand here.", "x\nTitle here\nSome words of the article stand here."}
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_licence_notices_with_errors(spark):
     rows = [(1, "Released under the MIT License.", "", 0), (2, "x Licensed undr the Apache Licence, Version 2.0!", "", 0),
             (3, "cc-by-nc and CC BY NC", "", 0), (4, "released under the main bridge", "", 0), (5, None, None, 0), (6, "", "", 0)]
@@ -176,3 +188,19 @@ def test_long_texts_at_exactly_the_limit_are_linked(spark):
     texts = [" ".join([*shared, *(f"{side}{n}" for n in range(more))]) for side, more in (("a", 8_000), ("b", 8_011))]
     found = join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85).collect()
     assert [row.component_id for row in found] == [0, 0]
+
+
+@pytest.mark.parametrize(("text", "labels"), [
+    ("distributed under the MIT Licence", {"mit"}), ("Licensed under the Apahce License, Version 2.0", {"apache-2"}),
+    ("available under the Apache Licence, Version 2.0", {"apache-2"}), ("cc bync", set()), ("c by nc", {"cc-by-nc"}),
+    ("under the BSD license", set()), ("GNU General Public License version 2", set()), ("Apache License, Version 1.1", set()),
+    ("CC BY-ND", set()), ("inc by ncaa", set()), ("mit under the license", set())])
+def test_near_forms_of_licence_phrases(text, labels):
+    _, places, notices = scan_text(text, PHRASES, NoticeFinder())
+    assert places == [] and {notice["label"] for notice in notices} == labels
+
+
+def test_every_repeated_licence_phrase_is_found_in_a_long_text():
+    n, places, notices = scan_text("under the mit license x " * 50_000, PHRASES, NoticeFinder())
+    assert n == 250_000 and [place["word"] for place in places] == list(range(0, n, 5))
+    assert [(notice["first_word"], notice["last_word"]) for notice in notices] == [(at, at + 3) for at in range(0, n, 5)]

@@ -6,12 +6,13 @@ import math
 import os
 
 import numpy as np
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rewardlens.llm.byte_pairs import SPLIT_PATTERN, Transducer, encode_documents, read_ranks
-from rewardlens.llm.vector_neighbours import link_vectors
+from rewardlens.llm.vector_neighbours import CODE_BITS, RECALL, link_vectors, table_layout
 from rewardlens.llm.vector_search import search_top
 
 RANKS_PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -78,3 +79,22 @@ def test_top_scores_are_exact(spark):
         wanted += [(ids[q], rank, ids[i], scores[i]) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == sorted(wanted)
     assert search_top(spark.createDataFrame([], VECTORS), "true").collect() == []
+
+
+def test_top_scores_of_large_components(spark):
+    """Made-up vectors whose scaled components need more than 32 bits, and some whose scores pass 64."""
+    rows = [(0, [3e6, 1.0], 0), (1, [1.0, 2.0], 0), (2, [3e6, -1.0], 0), (3, [-2.0, 0.5], 0), (4, [1e30, 0.0], 0), (5, [-1e30, 0.0], 0)]
+    found = search_top(spark.createDataFrame(rows, VECTORS), "vec_id = 0", k=5).collect()
+    large = 3_000_000 * 1024
+    assert sorted(map(tuple, found)) == [
+        (0, 1, 2, 2 ** 63 - 1), (0, 2, 4, 2 ** 63 - 1), (0, 3, 1, large * 1024 + 1024 * 2048),
+        (0, 4, 3, -2048 * large + 1024 * 512), (0, 5, 5, -2 ** 63)]
+
+
+@pytest.mark.parametrize("rows", [1_000, 8_000_000, 120_000_000, 1_000_000_000])
+def test_tables_reach_the_recall_at_every_size(rows):
+    tables = table_layout(rows, 0.9)
+    flip, width = math.acos(0.9) / math.pi, len(tables[0])
+    missed = sum(math.comb(CODE_BITS, k) * flip ** k * (1 - flip) ** (CODE_BITS - k)
+                 * (1 - math.comb(CODE_BITS - k, width) / math.comb(CODE_BITS, width)) ** len(tables) for k in range(CODE_BITS + 1))
+    assert 1 - missed >= RECALL and len(tables) < 400
