@@ -61,6 +61,28 @@ def user_retention(log: DataFrame) -> DataFrame:
             .select("cohort_week", "weeks_later", "cohort_users", "active_users", "retention_pct"))
 
 
+def active_users(log: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per local day with requests, the distinct users of the periods of so many days that end with it.
+
+    A user active on a day counts from then on until the period has passed or
+    the user's next active day, whichever comes first.  So each active day of a
+    user adds one start and one end a period, and running sums over the days
+    give the counts, without copies of a user for each day of a period.
+    """
+    days = (log.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+            .select("user_id", F.to_date(to_local_time("timestamp")).alias("_day")).distinct()
+            .withColumn("_next", F.lead("_day").over(Window.partitionBy("user_id").orderBy("_day"))))
+    names = [f"users_{period}d" for period in periods]
+    ends = [F.least("_next", F.date_add("_day", period)) for period in periods]
+    steps = [F.struct(F.col("_day").alias("day"), *[F.lit(1).alias(name) for name in names])]
+    steps += [F.struct(end.alias("day"), *[F.lit(-1 if name == own else 0).alias(name) for name in names]) for own, end in zip(names, ends)]
+    moves = (days.select(F.explode(F.array(*steps)).alias("_s")).groupBy("_s.day")
+             .agg(*[F.sum(f"_s.{name}").alias(name) for name in names], F.count_if(F.col(f"_s.{names[0]}") == 1).alias("_active")))
+    so_far = Window.partitionBy(F.lit(0)).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)      # one row for each day
+    return (moves.select("day", "_active", *[F.sum(name).over(so_far).alias(name) for name in names]).where("_active > 0")
+            .select(F.col("day").cast("timestamp_ntz").alias("date"), *names))
+
+
 def campaign_performance(log: DataFrame, tx: DataFrame, rc: DataFrame, campaign: DataFrame) -> DataFrame:
     """Per campaign and UTC week, page views and viewers beside the transactions and redemptions of its rewards.
 
@@ -137,6 +159,14 @@ SELECT r.id, r.reward_name, count(us), min(us) / 1e6, median(us) / 1e6, avg(us)
 FROM l JOIN reward_campaign r ON r.id = reward_campaign_id WHERE us IS NOT NULL GROUP BY ALL
 """
 
+ACTIVE_USERS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, date_trunc('day', timestamp + INTERVAL 8 HOUR)::TIMESTAMP AS date
+           FROM http_log WHERE user_id IS NOT NULL AND timestamp IS NOT NULL)
+SELECT t.date, count(DISTINCT user_id) FILTER (d.date = t.date), count(DISTINCT user_id) FILTER (d.date > t.date - INTERVAL 7 DAY),
+       count(DISTINCT user_id)
+FROM (SELECT DISTINCT date FROM d) t JOIN d ON d.date <= t.date AND d.date > t.date - INTERVAL 30 DAY GROUP BY t.date
+"""
+
 USER_RETENTION_SQL = """
 WITH w AS (SELECT DISTINCT user_id, date_trunc('week', timestamp)::TIMESTAMP AS week FROM http_log WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
 c AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort FROM w),

@@ -8,12 +8,14 @@ tables do so in a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens import schemas
 from rewardlens.operators import (
-    attribution, behaviour, concurrency, engagement, filters, joins, quality, redemptions, rollup, sessions,
+    attribution, behaviour, concurrency, engagement, filters, joins, quality, redemptions, rollup, sessions, stock,
 )
 from rewardlens.plans import daily_facts, load, session_refresh
 from rewardlens.plans import report_changes as changes
@@ -514,6 +516,23 @@ def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.user_retention(_log(spark, data_dir))
 
 
+def active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users of each Singapore-local day, and of the 7 and 30 days that end with it."""
+    return behaviour.active_users(_log(spark, data_dir))
+
+
+def outstanding_rewards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reward campaign and week, issued rewards that opened, closed and are still open."""
+    arrivals = spark.read.parquet(table_path(data_dir, "reward_transaction_arrival"))
+    return stock.outstanding_rewards(arrivals, _src(spark, data_dir)["reward_campaign"])
+
+
+def redemption_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions to expect of each reward campaign in the week of 2019-09-30, and in the four before beside what came."""
+    s = _src(spark, data_dir)
+    return stock.redemption_forecast(s["reward_transaction"], s["reward_campaign"], dt.datetime(2019, 9, 30))
+
+
 def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and delivery day, how far behind event time rows arrive."""
     transactions = spark.read.parquet(table_path(data_dir, "reward_transaction_arrival"))
