@@ -49,23 +49,31 @@ def _fingerprint(pairs: DataFrame) -> tuple:
     return row[0], row[1]
 
 
-def comparison_cells(members: DataFrame, group: list[str], item: str, block: int) -> DataFrame:
+def lay_out_cells(members: DataFrame, group: list[str], item: str, block: int) -> DataFrame:
     """Lay the members of each group out in cells, so that every pair of a group meets in exactly one cell.
 
     A group of up to ``block`` members is one cell.  A larger one is dealt
     into blocks by a hash of ``item``, and each two blocks meet in a cell of
-    their own, so a task never holds more than two blocks however large the
+    their own, so a cell never has more than two blocks however large the
     group is.  Groups of one member are left out.  Adds ``cell_low``,
-    ``cell_high`` (the two blocks) and ``cell_side`` (the member's block), and
-    sorts each partition by cell.
+    ``cell_high`` (the two blocks) and ``cell_side`` (the member's block).
     """
     sizes = members.groupBy(*group).count().where("count > 1")
-    laid = (members.join(sizes, group)
+    return (members.join(sizes, group)
             .withColumn("_blocks", F.ceil(F.col("count") / block).cast("int"))
             .withColumn("cell_side", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("cell_low", F.least("cell_side", "_other"))
             .withColumn("cell_high", F.greatest("cell_side", "_other"))
             .drop("count", "_blocks", "_other"))
+
+
+def gather_cells(laid: DataFrame, group: list[str]) -> DataFrame:
+    """Bring the members of each cell together, with each partition sorted by cell."""
     keys = [*group, "cell_low", "cell_high"]
     return laid.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def comparison_cells(members: DataFrame, group: list[str], item: str, block: int) -> DataFrame:
+    """The members of each group laid out in cells and brought together there."""
+    return gather_cells(lay_out_cells(members, group, item, block), group)

@@ -12,8 +12,10 @@ pair is accepted without comparing the whole sets:
    indexed as pairs within their class, rarer ones singly.  To make up for the
    token that a class of pairs costs, the prefix is extended by one token a
    class.  Documents too short for that are indexed by single tokens.
-3. Documents that meet in an index entry form candidate groups.  Each group is
-   laid out in cells of bounded size, where whole sets are compared.
+3. The documents of an index entry meet in the candidate group of the entry's
+   smallest id.  Groups are not joined further: chains of documents that share
+   some entry would soon hold most of a large table.  Each group is laid out in
+   cells of bounded size, where whole sets are compared.
 """
 
 from __future__ import annotations
@@ -24,11 +26,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardlens.llm.arrow_runs import bound_batches, number_lists, utf8_blocks, whole_groups
-from rewardlens.llm.components import broadcast_if_small, comparison_cells, connected_components
+from rewardlens.llm.components import broadcast_if_small, connected_components, gather_cells, lay_out_cells
 from rewardlens.llm.word_hashes import hash_shingles, hash_words, mixed
 from rewardlens.session import materialize
 
@@ -124,17 +126,6 @@ def _entries(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _token_sets(words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, offsets, data in utf8_blocks(batch.column(2)):
-                sets = hash_shingles(*hash_words(offsets, data), words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)), batch.column(1).slice(first, len(sets)),
-                     number_lists([s.view(np.int64) for s in sets], pa.int64())], ["group", "doc_id", "tokens"])
-    return run
-
-
 def common_tokens(tokens: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
     """For sets given as (token, number of the set) rows, how many tokens each two sets have in common."""
     common = np.zeros((n_sets, n_sets), np.float32)
@@ -155,9 +146,21 @@ def common_tokens(tokens: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndar
     return common
 
 
-def _links(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _with_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Batches with the token set of each ``text`` in its place, as ``tokens``."""
+    for batch in batches:
+        place = batch.schema.get_field_index("text")
+        names = [*batch.schema.names[:place], "tokens", *batch.schema.names[place + 1:]]
+        for first, offsets, data in utf8_blocks(batch.column(place)):
+            sets = hash_shingles(*hash_words(offsets, data), words)
+            columns = batch.slice(first, len(sets)).columns
+            columns[place] = number_lists([s.view(np.int64) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+
+def _links(words: int, percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["group", "cell_low", "cell_high"]):
+        for table, starts in whole_groups(_with_sets(batches, words), ["group", "cell_low", "cell_high"]):
             lists = table.column("tokens").combine_chunks()
             ids, side = table.column("doc_id").to_numpy(), table.column("cell_side").to_numpy()
             sizes = lists.value_lengths().to_numpy()
@@ -200,6 +203,12 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(i, np.int64), np.array(j, np.int64)
 
 
+def candidate_groups(entries: DataFrame) -> DataFrame:
+    """``group`` and ``doc_id``: documents that share an index entry meet in the group of the entry's smallest id."""
+    lowest = entries.groupBy("entry").agg(F.min("doc_id").alias("group"), F.count("*").alias("n")).where("n > 1")
+    return entries.join(lowest, "entry").select("group", "doc_id").distinct()
+
+
 def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word n-grams are similar.
@@ -224,24 +233,20 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
     copies = (known.join(first.where("n > 1"), "digest").where("doc_id <> first_id").select("doc_id").distinct())
     standing = texts.where("doc_id is not null").join(broadcast_if_small(materialize(copies)), "doc_id", "left_anti")
 
-    # Prefixes are cheap to work out and large to keep, so both uses read the texts.
+    # Nearly all tokens are in one prefix only.  They are moved once, to be counted and left out in the same place.
     postings = standing.select("doc_id", "text").mapInArrow(_prefixes(words, percent), "doc_id long, token long")
-    common = postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    common = postings.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")
     sizes = known.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
-    kept = (postings.join(common, "token").groupBy("doc_id").agg(F.collect_set(F.struct("token", "n")).alias("tokens"))
+    kept = (common.groupBy("doc_id").agg(F.collect_set(F.struct("token", "n")).alias("tokens"))
             .join(sizes, "doc_id").select("doc_id", "n_shingles", "tokens"))
     # Kept as one array a document: stored row by row, the entries would take many times the space.
     entries = materialize(kept.mapInArrow(_entries(percent), "doc_id long, entries array<long>"))
     entries = entries.select("doc_id", F.explode("entries").alias("entry"))
-    lowest = entries.groupBy("entry").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    groups = materialize(connected_components(
-        entries.join(lowest, "entry").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()))
-    groups = groups.select(F.col("component").alias("group"), F.col("node").alias("doc_id")).union(
-        groups.select("component", "component").distinct())
-
-    sets = texts.join(broadcast_if_small(groups), "doc_id").select("group", "doc_id", "text").mapInArrow(
-        _token_sets(words), "group long, doc_id long, tokens array<long>")
-    links = comparison_cells(sets, ["group"], "doc_id", CELL_DOCUMENTS).mapInArrow(_links(percent), "a long, b long")
+    members = materialize(candidate_groups(entries))
+    cells = materialize(lay_out_cells(members, ["group"], "doc_id", CELL_DOCUMENTS))
+    # Texts travel in place of their token sets, which take several times the space.
+    met = texts.join(broadcast_if_small(cells), "doc_id").select("group", "doc_id", "text", "cell_low", "cell_high", "cell_side")
+    links = gather_cells(met, ["group"]).mapInArrow(_links(words, percent), "a long, b long")
     found = connected_components(links)
 
     component = (first.select("digest", "first_id").join(found, F.col("first_id") == F.col("node"), "left")

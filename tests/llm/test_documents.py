@@ -14,7 +14,7 @@ from rewardlens.llm.byte_shards import shard_by_bytes
 from rewardlens.llm.licence_scan import PHRASES, NoticeFinder, scan_licences, scan_text
 from rewardlens.llm.line_chunks import drop_repeated_passages
 from rewardlens.llm.main_text import extract_main_text
-from rewardlens.llm.ngram_join import join_similar
+from rewardlens.llm.ngram_join import candidate_groups, join_similar
 from rewardlens.llm.quality import fit_quality, held_out, score_quality
 from rewardlens.llm.source_mix import mix_sources, schedule, whole_weights
 
@@ -204,3 +204,9 @@ def test_every_repeated_licence_phrase_is_found_in_a_long_text():
     n, places, notices = scan_text("under the mit license x " * 50_000, PHRASES, NoticeFinder())
     assert n == 250_000 and [place["word"] for place in places] == list(range(0, n, 5))
     assert [(notice["first_word"], notice["last_word"]) for notice in notices] == [(at, at + 3) for at in range(0, n, 5)]
+
+
+def test_candidate_groups_do_not_chain(spark):
+    entries = spark.createDataFrame([(node, entry) for entry in range(50) for node in (entry, entry + 1)], "doc_id long, entry long")
+    groups = candidate_groups(entries).groupBy("group").agg(F.sort_array(F.collect_list("doc_id"))).collect()
+    assert sorted(map(tuple, groups)) == [(entry, [entry, entry + 1]) for entry in range(50)]
