@@ -3,9 +3,9 @@
 Transactions are counted per reward campaign and local hour *before* the
 dimension joins, so the joins see one row per group instead of one per
 transaction, and a reward campaign holding a large share of all rows is
-spread over its hours by the partial aggregation.  After the joins the
-counts are summed once more per (reward campaign, campaign name, hour), which
-keeps the result exact even if a dimension key were repeated.
+spread over its hours by the partial aggregation.  The dimension has one row per
+(reward campaign, campaign name) and carries how often each occurs, which keeps
+the result exact even if a dimension key were repeated.
 """
 
 from __future__ import annotations
@@ -34,10 +34,11 @@ def _count_hours(tx_local: DataFrame, rc: DataFrame, campaign: DataFrame, local_
     per_hour = (tx_local.where(F.col(local_col).isNotNull())
                 .groupBy("reward_campaign_id", trunc_hour(local_col).alias("time"))
                 .agg(F.count(F.lit(1)).alias("_n")))
-    names = broadcast_if_small(campaign_names(rc, campaign), rc)
+    # A repeated name counts its transactions again; so every hour has one row a name, and needs no second grouping.
+    names = campaign_names(rc, campaign).groupBy("_rc_id", "campaign_name").agg(F.count(F.lit(1)).alias("_times"))
+    names = broadcast_if_small(names, rc)
     return (per_hour.join(names, per_hour["reward_campaign_id"] == names["_rc_id"], "inner")
-            .groupBy("reward_campaign_id", "campaign_name", "time")
-            .agg(F.sum("_n").cast("long").alias("no_of_transactions"))
+            .withColumn("no_of_transactions", F.col("_n") * F.col("_times"))
             .select("reward_campaign_id", "campaign_name", trunc_day("time").alias("date"), "time",
                     "no_of_transactions"))
 
