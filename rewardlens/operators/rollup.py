@@ -31,8 +31,8 @@ def transaction_rollup(tx: DataFrame, rc: DataFrame, campaign: DataFrame, status
     per_id = (tx.where(F.col("updated_at").isNotNull()).groupBy("id", "reward_campaign_id", hour)
               .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("status") == status, 1)).alias("redeemed"))
               .join(broadcast_if_small(owned, rc), "reward_campaign_id").withColumn("date", trunc_day("time")))
-    order = ["campaign_id", "reward_campaign_id", "time"]
-    marks = [F.row_number().over(Window.partitionBy("id", *_LEVELS[:depth]).orderBy(*order)) == 1 for depth in range(4)]
+    # Keys and order together are the same columns at each depth, so one sort serves all.
+    marks = [F.row_number().over(Window.partitionBy("id", *_LEVELS[:depth]).orderBy(*_LEVELS[depth:])) == 1 for depth in range(4)]
     marked = per_id.select("*", *[(F.col("id").isNotNull() & mark).cast("long").alias(f"_ids{depth}") for depth, mark in enumerate(marks)],
                            F.col("id").isNotNull().cast("long").alias("_ids4"))
     ids = [f"_ids{depth}" for depth in range(5)]

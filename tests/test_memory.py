@@ -7,6 +7,7 @@ import re
 import pytest
 
 from rewardlens.operators.engagement import hourly_counts
+from rewardlens.operators.rollup import transaction_rollup
 
 
 @pytest.fixture
@@ -28,3 +29,7 @@ def test_hours_are_grouped_once_and_repeated_names_still_count(tables):
     assert not re.search(r"Aggregate\(keys=\[[^\]]*campaign_name[^\]]*time", plan_of(counts))
     found = sorted((r.campaign_name or "", r.time.hour, r.no_of_transactions) for r in counts.collect())
     assert found == [("", 8, 2), ("", 13, 1), ("summer", 8, 4), ("summer", 13, 2)]
+
+
+def test_rollup_sorts_once_for_all_levels(tables):
+    assert len(re.findall(r"Sort \[id#", plan_of(transaction_rollup(*tables)))) == 1
