@@ -20,13 +20,15 @@ def _seconds(start: str, end: str) -> Column:
 def redemption_latency(tx: DataFrame, rc: DataFrame) -> DataFrame:
     """Per reward campaign, how long transactions that were first issued took to be redeemed."""
     keys = ["id", "reward_campaign_id"]
+    in_time = Window.partitionBy(*keys).orderBy("updated_at")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     timed = (tx.where(F.col("updated_at").isNotNull()).select(*keys, "status", "updated_at")
-             .withColumn("_first", F.min("updated_at").over(Window.partitionBy(*keys))))
+             .withColumn("_first", F.min("updated_at").over(whole)).withColumn("_place", F.row_number().over(in_time)))
     at_first = F.col("updated_at") == F.col("_first")
-    latency = (timed.groupBy(*keys, "_first")
-               .agg(F.bool_or(at_first & (F.col("status") == "issued")).alias("_issued"),
-                    F.min(F.when(~at_first & (F.col("status") == "redeemed"), F.col("updated_at"))).alias("_redeemed"))
-               .where("_issued AND _redeemed IS NOT NULL")
+    # The rows lie sorted by transaction, so its first row can take the result without grouping them in memory again.
+    latency = (timed.withColumn("_issued", F.bool_or(at_first & (F.col("status") == "issued")).over(whole))
+               .withColumn("_redeemed", F.min(F.when(~at_first & (F.col("status") == "redeemed"), F.col("updated_at"))).over(whole))
+               .where("_place = 1 AND _issued AND _redeemed IS NOT NULL")
                .select("reward_campaign_id", _seconds("_first", "_redeemed").alias("_s")))
     per_reward = latency.groupBy("reward_campaign_id").agg(
         F.count("*").alias("redemptions"), F.min("_s").alias("min_seconds"), F.percentile("_s", F.lit(0.5)).alias("median_seconds"),

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from rewardlens.operators.behaviour import redemption_latency
 from rewardlens.operators.engagement import hourly_counts
 from rewardlens.operators.rollup import transaction_rollup
 
@@ -33,3 +34,9 @@ def test_hours_are_grouped_once_and_repeated_names_still_count(tables):
 
 def test_rollup_sorts_once_for_all_levels(tables):
     assert len(re.findall(r"Sort \[id#", plan_of(transaction_rollup(*tables)))) == 1
+
+
+def test_latency_does_not_group_sorted_transactions_again(tables):
+    latency = redemption_latency(*tables[:2])
+    assert not re.search(r"Aggregate\(keys=\[id#", plan_of(latency))
+    assert [(r.redemptions, r.median_seconds) for r in latency.collect()] == [(1, 1800.0)]
