@@ -279,13 +279,7 @@ def start_session_report(log_stream: DataFrame, mapping: DataFrame, store: Table
 
     def write_closed(batch: DataFrame, batch_id: int) -> None:
         batch = batch.drop("session_window").persist()
-        keys = ["user_id", "session_start"]
-        hits = sess.attributed_keys(sess.list_entries(batch, keys), mapping, keys, ordered)
-        out = (batch.withColumn("campaigns", F.transform("_views", lambda x: x["e"]))
-               .withColumn("rewards_issued", F.transform("_rewards", lambda x: x["e"]))
-               .join(hits.withColumn("_hit", F.lit(True)), keys, "left")
-               .select("user_id", "session_start", "session_end", "campaigns", "rewards_issued",
-                       F.coalesce(F.col("_hit"), F.lit(False)).alias("reward_driven_by_campaign_view")))
+        out = attribute_closed(batch, mapping, ordered)
         if not store.exists(CLOSED_SESSIONS_TABLE):
             store.replace(CLOSED_SESSIONS_TABLE, out.limit(0))
         store.append(CLOSED_SESSIONS_TABLE, out, f"{_stream_id(spark, checkpoint)}-{batch_id}")
@@ -294,6 +288,22 @@ def start_session_report(log_stream: DataFrame, mapping: DataFrame, store: Table
     return _start(closed, "append", write_closed, checkpoint, "session_report", once)
 
 
+def attribute_closed(closed: DataFrame, mapping: DataFrame, ordered: bool = False) -> DataFrame:
+    """Closed sessions with their id lists and whether a viewed campaign maps to an issued reward.
+
+    A stream's batches are planned before their size is known, from the size of
+    the compressed files.  So the sessions are joined by sorting: none of the
+    batch is gathered on the driver to be sent to every task.
+    """
+    keys = ["user_id", "session_start"]
+    hits = sess.attributed_keys(sess.list_entries(closed, keys).hint("merge"), mapping, keys, ordered)
+    return (closed.withColumn("campaigns", F.transform("_views", lambda x: x["e"]))
+            .withColumn("rewards_issued", F.transform("_rewards", lambda x: x["e"]))
+            .join(hits.withColumn("_hit", F.lit(True)).hint("merge"), keys, "left")
+            .select("user_id", "session_start", "session_end", "campaigns", "rewards_issued",
+                    F.coalesce(F.col("_hit"), F.lit(False)).alias("reward_driven_by_campaign_view")))
+
+
 def read_session_report(store: TableStore) -> DataFrame:
     """The closed sessions numbered per user by start time, in session report form."""
     closed = store.read(CLOSED_SESSIONS_TABLE, schema=None)

@@ -195,3 +195,22 @@ def test_merged_transactions_do_not_depend_on_deliveries(spark, scratch_dir):
             continuous.start_transaction_merge(stream, store, f"{root}-checkpoint").awaitTermination()
         found = continuous.read_transactions(store).collect()
         assert len(found) == 3 and {(r.id, r.status, r.reward_campaign_id) for r in found} == current
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_closed_sessions_are_not_gathered_on_the_driver(spark, ordered):
+    mapping = spark.createDataFrame([(1, "1", "1")], schemas.CAMPAIGN_REWARD)
+    entry = "array<struct<k:struct<late:boolean,ts:timestamp_ntz,id:bigint>,e:bigint>>"
+    closed = spark.createDataFrame([], f"user_id string, session_start timestamp_ntz, session_end timestamp_ntz, _views {entry}, _rewards {entry}")
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")               # as in a stream's batches
+    try:
+        closed = closed.union(closed).persist()                # a table that is small by its estimate
+        plan = continuous.attribute_closed(closed, mapping, ordered)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+        closed.unpersist()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert sum("SortMergeJoin" in line for line in joins) == 2
+    assert sum("BroadcastHashJoin" in line for line in joins) == 1        # the mapping alone
