@@ -54,7 +54,6 @@ def start_orphan_release(streams: dict[str, DataFrame], store: TableStore, check
     def release(batch: DataFrame, batch_id: int) -> None:
         if store.exists(PROGRESS_TABLE) and store.read(PROGRESS_TABLE).where(F.col("batch") >= batch_id).count():
             return                                      # finished before a stop
-        batch = batch.persist()
         segment = f"{_stream_id(spark, checkpoint)}-{batch_id}"
         released, waiting = {}, {}
         for name in _ROW_IDS:
@@ -76,7 +75,6 @@ def start_orphan_release(streams: dict[str, DataFrame], store: TableStore, check
             store.append(name, rows, segment)
         done = spark.createDataFrame([(batch_id,)], "batch long").coalesce(1)
         store.replace_together(waiting | {PROGRESS_TABLE: done})
-        batch.unpersist()
 
     return _start(together, "append", release, checkpoint, "orphan_release", once)
 

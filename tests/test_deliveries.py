@@ -8,6 +8,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.fixtures import edge, frame, rows, ts
 
@@ -162,3 +163,19 @@ def test_a_stopped_batch_releases_its_rows_once(spark, scratch_dir, monkeypatch)
     start().awaitTermination()
     assert [row.arrival_id for row in store.read("reward_transaction").collect()] == [1]
     assert [row.row_id for row in orphans.waiting_rows(store).collect()] == [2]
+
+
+def test_batches_of_orphans_are_not_held_in_cached_blocks(spark, scratch_dir, monkeypatch):
+    landing, store = os.path.join(scratch_dir, "in"), TableStore(spark, os.path.join(scratch_dir, "store"))
+    made_up = {"campaign": (schemas.CAMPAIGN, [(1, "A", "x")]), "reward_campaign": (schemas.REWARD_CAMPAIGN, [(10, "r", None, 1)]),
+               "reward_transaction": (schemas.REWARD_TRANSACTION_ARRIVAL, [(n, ts("2019-08-01 00:00:00"), n, "issued", None, 10) for n in range(5)])}
+    streams = {}
+    for name, (schema, given) in made_up.items():
+        frame(spark, given, schema).write.parquet(f"{landing}/{name}")
+        streams[name] = landing_stream(spark, f"{landing}/{name}", "*.parquet", schema)
+    held = []
+    keep = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: held.append(df) or keep(df, *level))
+    orphans.start_orphan_release(streams, store, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert store.row_count("reward_transaction") == 5
+    assert not held                            # one cached block of a large file is many times the file
