@@ -108,39 +108,51 @@ def sequence_events(log: DataFrame, gap_seconds: float = GAP_SECONDS,
             .drop("_b", "_rn", "_lprev", "_ib", "_irun", "_fb", "_off", "_prev_last"))
 
 
-def session_table(log: DataFrame, gap_seconds: float = GAP_SECONDS,
-                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """One row per session: user_id, session_id, session_start, session_end, events, _views, _rewards.
+def _session_fragments(log: DataFrame, gap_seconds: float, bucket_seconds: int) -> DataFrame:
+    """Runs of requests between breaks inside a (user, bucket), with the number of the session each belongs to.
 
-    ``_views`` and ``_rewards`` are the session's GET and POST ids as
-    (order key, id) structs in event order.  The log is read and shuffled
-    once: requests are ordered inside (user, bucket) and collapsed there into
-    fragments - runs between breaks - without another shuffle; bucket
-    summaries come from the fragments, and fragments are merged into
-    sessions.  Only fragment rows, about one per session, cross the network
-    after the first shuffle.  The fragments feed two branches (bucket
-    summaries and the merge), so they are checkpointed once rather than
-    recomputed from the log for each.
+    The log is read and shuffled once: requests are ordered inside (user,
+    bucket) and collapsed there into fragments without another shuffle.  The
+    fragments feed two branches (bucket summaries and sessions), so they are
+    checkpointed once rather than recomputed from the log for each.
     """
     gap_us = _gap_us(gap_seconds)
     ev = with_entity(_ordered_in_buckets(log, gap_us, int(bucket_seconds) * 1_000_000))
-    # (bucket, position in bucket) is the event order: buckets follow time, NULL bucket last.
-    key = F.struct("_b", "_rn")
+    key = F.col("_rn")                # the bucket is the same for all requests of a fragment, and kept once
     frags = ev.groupBy("user_id", "_b", "_irun").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"),
         _ordered_ids(VIEW_METHOD, key).alias("_fv"), _ordered_ids(REWARD_METHOD, key).alias("_fr"))
     frags = materialize(frags)
     stats = frags.groupBy("user_id", "_b").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("_irun").alias("_inner"))
-    frags = (frags.join(_bucket_starts(stats, gap_us).drop("_prev_last"), ["user_id", "_b"], "inner")
-             .withColumn("session_id", (F.col("_off") + F.col("_fb").cast("long") + F.col("_irun")).cast("long")))
-    parts = F.sort_array(F.collect_list(F.struct("_b", "_irun", "_fv", "_fr")))
-    return (frags.groupBy("user_id", "session_id")
-            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
-                 F.sum("_n").cast("long").alias("events"), parts.alias("_parts"))
-            .withColumn("_views", F.flatten(F.transform("_parts", lambda p: p["_fv"])))
-            .withColumn("_rewards", F.flatten(F.transform("_parts", lambda p: p["_fr"])))
-            .drop("_parts"))
+    return (frags.join(_bucket_starts(stats, gap_us).drop("_prev_last"), ["user_id", "_b"], "inner")
+            .withColumn("session_id", (F.col("_off") + F.col("_fb").cast("long") + F.col("_irun")).cast("long")))
+
+
+def session_table(log: DataFrame, gap_seconds: float = GAP_SECONDS,
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """One row per session: user_id, session_id, session_start, session_end, events, _views, _rewards.
+
+    ``_views`` and ``_rewards`` are the session's GET and POST ids as
+    (order key, id) structs in event order.  Only fragment rows, about one per
+    session, cross the network after the first shuffle.  All columns are taken
+    from one list of a session's fragments, so that branches which need
+    different columns of the sessions still share that shuffle.
+    """
+    frags = _session_fragments(log, gap_seconds, bucket_seconds).where(F.col("session_id").isNotNull())
+    parts = F.sort_array(F.collect_list(F.struct("_b", "_irun", "_first", "_last", "_n", "_fv", "_fr")))
+
+    def in_order(name: str) -> Column:
+        # (bucket, position in bucket) is the event order: buckets follow time, NULL bucket last.
+        return F.flatten(F.transform("_parts", lambda p: F.transform(p[name], lambda x: F.struct(
+            F.struct(p["_b"].alias("_b"), x["k"].alias("_rn")).alias("k"), x["e"].alias("e")))))
+
+    return (frags.groupBy("user_id", "session_id").agg(parts.alias("_parts"))
+            .select("user_id", "session_id",
+                    F.array_min(F.transform("_parts", lambda p: p["_first"])).alias("session_start"),
+                    F.array_max(F.transform("_parts", lambda p: p["_last"])).alias("session_end"),
+                    F.aggregate("_parts", F.lit(0).cast("long"), lambda total, p: total + p["_n"]).alias("events"),
+                    in_order("_fv").alias("_views"), in_order("_fr").alias("_rewards")))
 
 
 def previous_event_time(log: DataFrame) -> DataFrame:
@@ -186,8 +198,9 @@ def session_lists(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame
 
 def session_bounds(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
     """First and last request time and request count of every session."""
-    return session_table(log, gap_seconds).select("user_id", "session_id", "session_start", "session_end",
-                                                  "events")
+    return (_session_fragments(log, gap_seconds, BUCKET_SECONDS).groupBy("user_id", "session_id")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_n").cast("long").alias("events")))
 
 
 def session_campaigns(log: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:

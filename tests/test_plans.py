@@ -54,6 +54,13 @@ def test_session_report_reads_the_log_once(spark, small_dir):
     assert plan.count("reward_campaign_relationship.parquet") == 1
 
 
+def test_session_report_moves_its_sessions_once(spark, small_dir):
+    plan = final_plan(sessions.session_report_unordered(
+        tables.scan_http_log_table(spark, f"{small_dir}/http_log.parquet"),
+        tables.scan_mapping_exact(spark, f"{small_dir}/reward_campaign_relationship.parquet")))
+    assert plan.count("partial_collect_list(") == 1            # rows, views and rewards come from the same shuffle
+
+
 def test_foreign_key_check_does_not_shuffle_transactions(spark, small_dir):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
