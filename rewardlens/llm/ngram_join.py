@@ -203,10 +203,20 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(i, np.int64), np.array(j, np.int64)
 
 
+def token_lists(common: DataFrame) -> DataFrame:
+    """``tokens`` of each document, with their counts.
+
+    A document's tokens are spread over all tasks, so they move as plain rows;
+    lists of one token each would take several times the space.
+    """
+    return common.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("token", "n")).alias("tokens"))
+
+
 def candidate_groups(entries: DataFrame) -> DataFrame:
     """``group`` and ``doc_id``: documents that share an index entry meet in the group of the entry's smallest id."""
-    lowest = entries.groupBy("entry").agg(F.min("doc_id").alias("group"), F.count("*").alias("n")).where("n > 1")
-    return entries.join(lowest, "entry").select("group", "doc_id").distinct()
+    same = Window.partitionBy("entry")                           # moves the entries once; a join would move them again
+    return (entries.withColumn("group", F.min("doc_id").over(same)).withColumn("n", F.count("*").over(same))
+            .where("n > 1").select("group", "doc_id").distinct())
 
 
 def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
@@ -237,8 +247,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80,
     postings = standing.select("doc_id", "text").mapInArrow(_prefixes(words, percent), "doc_id long, token long")
     common = postings.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")
     sizes = known.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))
-    kept = (common.groupBy("doc_id").agg(F.collect_set(F.struct("token", "n")).alias("tokens"))
-            .join(sizes, "doc_id").select("doc_id", "n_shingles", "tokens"))
+    kept = token_lists(common).join(sizes, "doc_id").select("doc_id", "n_shingles", "tokens")
     # Kept as one array a document: stored row by row, the entries would take many times the space.
     entries = materialize(kept.mapInArrow(_entries(percent), "doc_id long, entries array<long>"))
     entries = entries.select("doc_id", F.explode("entries").alias("entry"))

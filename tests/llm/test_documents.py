@@ -14,7 +14,7 @@ from rewardlens.llm.byte_shards import shard_by_bytes
 from rewardlens.llm.licence_scan import PHRASES, NoticeFinder, scan_licences, scan_text
 from rewardlens.llm.line_chunks import drop_repeated_passages
 from rewardlens.llm.main_text import extract_main_text
-from rewardlens.llm.ngram_join import candidate_groups, join_similar
+from rewardlens.llm.ngram_join import candidate_groups, join_similar, token_lists
 from rewardlens.llm.quality import fit_quality, held_out, score_quality
 from rewardlens.llm.source_mix import mix_sources, schedule, whole_weights
 
@@ -210,3 +210,14 @@ def test_candidate_groups_do_not_chain(spark):
     entries = spark.createDataFrame([(node, entry) for entry in range(50) for node in (entry, entry + 1)], "doc_id long, entry long")
     groups = candidate_groups(entries).groupBy("group").agg(F.sort_array(F.collect_list("doc_id"))).collect()
     assert sorted(map(tuple, groups)) == [(entry, [entry, entry + 1]) for entry in range(50)]
+
+
+def test_index_entries_and_tokens_move_once_as_plain_rows(spark):
+    entries = spark.createDataFrame([(1, 7), (2, 7), (2, 7), (3, 8)], "doc_id long, entry long")
+    groups = candidate_groups(entries)
+    assert groups._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(entry") == 1
+    assert sorted(map(tuple, groups.collect())) == [(1, 1), (1, 2)]
+    lists = token_lists(spark.createDataFrame([(1, 5, 2), (1, 5, 2), (1, 6, 3), (2, 5, 2)], "doc_id long, token long, n long"))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("collect_set") < plan.rindex("collect_set") < plan.index("Exchange")        # lists are made after the move
+    assert {row.doc_id: sorted(map(tuple, row.tokens)) for row in lists.collect()} == {1: [(5, 2), (6, 3)], 2: [(5, 2)]}
