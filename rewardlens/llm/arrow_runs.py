@@ -16,7 +16,7 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def utf8_blocks(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def utf8_blocks(column: pa.Array, most_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks of rows: (first row, row offsets in the block, the block's UTF-8 bytes).
 
     Nulls count as empty texts.  A block holds at most ``most_bytes`` unless a

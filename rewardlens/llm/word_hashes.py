@@ -41,7 +41,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hashes of the words that begin at ``starts``, from the values of all bytes, which are changed."""
-    up, down = _powers(1 << max(21, int(len(values) - 1).bit_length()))
+    up, down = _powers(1 << max(19, int(len(values) - 1).bit_length()))
     values *= up[:len(values)]
     return mixed(np.add.reduceat(values, starts) * down[starts])
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rewardlens.llm import word_hashes
+from rewardlens.llm.arrow_runs import utf8_blocks
 from rewardlens.llm.byte_shards import shard_by_bytes
 from rewardlens.llm.licence_scan import PHRASES, NoticeFinder, scan_licences, scan_text
 from rewardlens.llm.line_chunks import drop_repeated_passages
@@ -221,3 +225,14 @@ def test_index_entries_and_tokens_move_once_as_plain_rows(spark):
     plan = lists._jdf.queryExecution().executedPlan().toString()
     assert plan.index("collect_set") < plan.rindex("collect_set") < plan.index("Exchange")        # lists are made after the move
     assert {row.doc_id: sorted(map(tuple, row.tokens)) for row in lists.collect()} == {1: [(5, 2), (6, 3)], 2: [(5, 2)]}
+
+
+def test_word_hashes_hold_little_memory_between_blocks():
+    blocks = list(utf8_blocks(pa.array(["a word " * 1_000] * 1_000)))
+    word_hashes._powers.cache_clear()
+    tracemalloc.start()
+    for _, offsets, data in blocks:
+        word_hashes.hash_words(offsets, data)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 12 << 20
