@@ -2,8 +2,10 @@
 
 Transactions are counted per reward campaign and local hour *before* the
 dimension joins, so the joins see one row per group instead of one per
-transaction, and a reward campaign holding a large share of all rows is
-spread over its hours by the partial aggregation.  The dimension has one row per
+transaction.  Nearly every hour can be a group of its own, so the number of tasks
+grows with the transactions and a task's memory does not.  A reward campaign is
+spread by weeks: a large one takes many tasks, and hours of one week meet in a
+task, which cuts them to the busiest early.  The dimension has one row per
 (reward campaign, campaign name) and carries how often each occurs, which keeps
 the result exact even if a dimension key were repeated.
 """
@@ -14,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rewardlens.functions.time import LOCAL_UTC_OFFSET_HOURS, to_local_time, trunc_day, trunc_hour
+from rewardlens.functions.time import LOCAL_UTC_OFFSET_HOURS, to_local_time, trunc_day, trunc_hour, trunc_week
 from rewardlens.operators.filters import filter_local_range
 from rewardlens.operators.joins import broadcast_if_small
 
 DEFAULT_START = "2019-08-01"
 DEFAULT_END = "2019-08-30"
+TASK_ROWS = 500_000     # transactions counted by one task, on average
 
 
 def campaign_names(rc: DataFrame, campaign: DataFrame) -> DataFrame:
@@ -30,10 +33,12 @@ def campaign_names(rc: DataFrame, campaign: DataFrame) -> DataFrame:
             .select("_rc_id", "campaign_name"))
 
 
-def _count_hours(tx_local: DataFrame, rc: DataFrame, campaign: DataFrame, local_col: str) -> DataFrame:
+def _count_hours(tx_local: DataFrame, rc: DataFrame, campaign: DataFrame, local_col: str, rows: int) -> DataFrame:
+    tasks = max(rows // TASK_ROWS, tx_local.sparkSession.sparkContext.defaultParallelism)
     per_hour = (tx_local.where(F.col(local_col).isNotNull())
-                .groupBy("reward_campaign_id", trunc_hour(local_col).alias("time"))
-                .agg(F.count(F.lit(1)).alias("_n")))
+                .select("reward_campaign_id", trunc_hour(local_col).alias("time"), trunc_week(local_col).alias("_week"))
+                .repartition(tasks, "reward_campaign_id", "_week")
+                .groupBy("reward_campaign_id", "_week", "time").agg(F.count(F.lit(1)).alias("_n")))
     # A repeated name counts its transactions again; so every hour has one row a name, and needs no second grouping.
     names = campaign_names(rc, campaign).groupBy("_rc_id", "campaign_name").agg(F.count(F.lit(1)).alias("_times"))
     names = broadcast_if_small(names, rc)
@@ -52,7 +57,7 @@ def hourly_counts(tx: DataFrame, rc: DataFrame, campaign: DataFrame,
     date (local midnight), time (local hour start), no_of_transactions.
     """
     local = tx.select("reward_campaign_id", to_local_time("updated_at", offset_hours).alias("_local"))
-    return _count_hours(local, rc, campaign, "_local")
+    return _count_hours(local, rc, campaign, "_local", tx.count())
 
 
 def group_max(df: DataFrame, keys: list[str] | None = None, value: str = "no_of_transactions",
@@ -79,7 +84,7 @@ def busiest_hours(tx: DataFrame, rc: DataFrame, campaign: DataFrame, start: str
     """Busiest hours with the reward campaign id kept, for the range [start, end] in local time."""
     in_range = filter_local_range(tx.select("reward_campaign_id", "updated_at"), start, end,
                                   ts="updated_at", offset_hours=offset_hours, local_col="_local")
-    return keep_group_max(_count_hours(in_range, rc, campaign, "_local"))
+    return keep_group_max(_count_hours(in_range, rc, campaign, "_local", tx.count()))
 
 
 def sort_peaks(report: DataFrame) -> list:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from rewardlens.operators import engagement
 from rewardlens.operators.behaviour import redemption_latency
 from rewardlens.operators.engagement import hourly_counts
 from rewardlens.operators.rollup import transaction_rollup
@@ -32,6 +33,19 @@ def test_hours_are_grouped_once_and_repeated_names_still_count(tables):
     assert found == [("", 8, 2), ("", 13, 1), ("summer", 8, 4), ("summer", 13, 2)]
 
 
+def counted_in_tasks(df) -> list[int]:
+    return [int(n) for n in re.findall(r"hashpartitioning\(reward_campaign_id#\d+L?, _week#\d+, (\d+)\)", plan_of(df))]
+
+
+def test_busiest_hours_take_more_tasks_for_more_transactions(spark, tables, monkeypatch):
+    monkeypatch.setattr(engagement, "TASK_ROWS", 2)
+    tx = spark.range(60).selectExpr("id", "'issued' AS status", "7L + id div 60 AS reward_campaign_id",
+                                    "TIMESTAMP_NTZ '2019-08-01 00:10:00' + make_dt_interval(CAST(id % 30 AS INT)) AS updated_at")
+    busiest = engagement.keep_group_max(hourly_counts(tx, tables[1], tables[2].limit(1)))
+    assert counted_in_tasks(busiest) == [30]
+    assert sorted((r.time.day, r.no_of_transactions) for r in busiest.collect()) == [(day, 2) for day in range(1, 31)]
+
+
 def test_rollup_sorts_once_for_all_levels(tables):
     assert len(re.findall(r"Sort \[id#", plan_of(transaction_rollup(*tables)))) == 1
 
