@@ -37,15 +37,27 @@ def counted_in_tasks(df) -> list[int]:
     return [int(n) for n in re.findall(r"hashpartitioning\(reward_campaign_id#\d+L?, _week#\d+, (\d+)\)", plan_of(df))]
 
 
-def test_busiest_hours_take_more_tasks_for_more_transactions(spark, tables, monkeypatch):
+@pytest.fixture
+def month(spark, tables, monkeypatch):
+    """Two transactions in one hour of each of 30 days, counted by tasks of two."""
     monkeypatch.setattr(engagement, "TASK_ROWS", 2)
     tx = spark.range(60).selectExpr("id", "'issued' AS status", "7L + id div 60 AS reward_campaign_id",
                                     "TIMESTAMP_NTZ '2019-08-01 00:10:00' + make_dt_interval(CAST(id % 30 AS INT)) AS updated_at")
-    busiest = engagement.keep_group_max(hourly_counts(tx, tables[1], tables[2].limit(1)))
+    return hourly_counts(tx, tables[1], tables[2].limit(1))
+
+
+def test_busiest_hours_take_more_tasks_for_more_transactions(month):
+    busiest = engagement.keep_group_max(month)
     assert counted_in_tasks(busiest) == [30]
     assert sorted((r.time.day, r.no_of_transactions) for r in busiest.collect()) == [(day, 2) for day in range(1, 31)]
 
 
+def test_largest_count_takes_more_tasks_for_more_transactions(month):
+    largest = engagement.group_max(month)
+    assert counted_in_tasks(largest) == [30]
+    assert [tuple(r) for r in largest.collect()] == [(7, 2)]
+
+
 def test_rollup_sorts_once_for_all_levels(tables):
     assert len(re.findall(r"Sort \[id#", plan_of(transaction_rollup(*tables)))) == 1
 
