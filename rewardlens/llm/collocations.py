@@ -7,9 +7,11 @@ are then united by ranges of their paths, which adds the weights of equal paths,
 and looked up for the parts of each phrase.
 
 Nearly all runs of words are rare.  A first pass counts single words and pairs
-by hash, and marks the frequent ones in a bitmap of fixed size; the automata
-hold only phrases all of whose pairs are marked.  A rare pair marked by chance
-costs a path that is dropped later, so the result does not depend on the bitmap.
+by hash, and marks the frequent ones in a bitmap of fixed size.  A second pass
+does so for runs of three words whose pairs are marked.  The automata hold only
+phrases all of whose pairs and runs of three are marked.  A rare run marked by
+chance costs a path that is dropped later, so the result does not depend on the
+bitmap.
 """
 
 from __future__ import annotations
@@ -101,16 +103,36 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
         yield shard
 
 
-def _count_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+    hashes, counts = np.unique(found, return_counts=True)
+    for start in range(0, len(hashes), 1 << 18):
+        part = slice(start, start + (1 << 18))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(counts[part].astype(np.int32))], ["h", "n"])
+
+
+def _count_words_and_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
         columns = shard.columns()
         kept = columns[0], columns[1][columns[5]]
         del columns
         for found in kept:
-            hashes, counts = np.unique(found, return_counts=True)
-            for start in range(0, len(hashes), 1 << 18):
-                part = slice(start, start + (1 << 18))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(counts[part].astype(np.int32))], ["h", "n"])
+            yield from _counted(found)
+
+
+def _triples(pairs: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of three words, from those of all pairs."""
+    return mixed(pairs[:-1] * _PAIR + pairs[1:])
+
+
+def _marks(bitmap: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells which hashes are marked in a bitmap."""
+    bits = np.frombuffer(bitmap, np.uint8)
+
+    def marked(hashes: np.ndarray) -> np.ndarray:
+        places = hashes & np.uint64(FILTER_BITS - 1)
+        return (bits[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    return marked
 
 
 class CountAutomaton:
@@ -130,10 +152,15 @@ class CountAutomaton:
         letter[places] = numbers
         follows = np.zeros(len(words) + longest, bool)
         follows[:len(words)] = goes_on & marked(pairs)
+        frequent = np.zeros(len(words) + longest, bool)       # the run of three words that begins here
+        if longest > 2:
+            frequent[:len(words) - 1] = marked(_triples(pairs))
         node, size = letter, max(len(first), 1)
         for length in range(1, longest):
             places = np.flatnonzero(node[:len(words)] >= 0)
             places = places[follows[places + length - 1] & (letter[places + length] >= 0)]
+            if length > 1:
+                places = places[frequent[places + length - 2]]
             paths, numbers, counts = np.unique(node[places] * size + letter[places + length], return_inverse=True, return_counts=True)
             self.levels.append((paths // size, paths % size, counts))
             node = np.full(len(letter), -1)
@@ -157,17 +184,34 @@ class CountAutomaton:
         return pa.RecordBatch.from_arrays([languages, phrases, pa.array(counts.astype(np.int64))], ["lang", "phrase", "n"])
 
 
-def frequent_bitmap(texts: DataFrame, least: int = LEAST) -> bytes:
-    """A bitmap of ``FILTER_BITS`` bits that marks the hash of every word and pair of words with ``least`` occurrences."""
-    counts = texts.mapInArrow(_count_hashes, "h long, n int").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def _bitmap(counts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap that marks the hashes ``h`` whose numbers ``n`` add up to ``least``."""
     place = F.col("h").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    rows = (counts.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+    rows = (counts.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())     # 4,096 rows of 4 KB at most
-    bitmap = bytearray(FILTER_BITS // 8)
+    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     for bucket, bits in rows:
         start = (bucket - 1) * _BUCKET_BITS // 8
-        bitmap[start:start + len(bits)] = bits
-    return bytes(bitmap)
+        bitmap[start:start + len(bits)] = np.frombuffer(bits, np.uint8)
+    return bitmap
+
+
+def frequent_bitmap(texts: DataFrame, least: int = LEAST, longest: int = LONGEST) -> bytes:
+    """A bitmap of ``FILTER_BITS`` bits that marks the hash of every word, pair and run of three words with ``least`` occurrences."""
+    found = _bitmap(texts.mapInArrow(_count_words_and_pairs, "h long, n int"), least)
+    if longest < 3:
+        return found.tobytes()
+    pairs_found = found.tobytes()
+
+    def count_triples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = _marks(pairs_found)
+        for shard in _shards(batches):
+            _, pairs, _, _, _, goes_on, _ = shard.columns()
+            follows = goes_on & marked(pairs)
+            yield from _counted(_triples(pairs)[follows[:-1] & follows[1:]])
+
+    return (found | _bitmap(texts.mapInArrow(count_triples, "h long, n int"), least)).tobytes()
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGEST, text_col: str = "text",
@@ -178,15 +222,10 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
     """
     bound_batches(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    bitmap = frequent_bitmap(texts, least)
+    bitmap = frequent_bitmap(texts, least, longest)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(bitmap, np.uint8)
-
-        def marked(hashes: np.ndarray) -> np.ndarray:
-            places = hashes & np.uint64(FILTER_BITS - 1)
-            return (bits[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
+        marked = _marks(bitmap)
         for shard in _shards(batches):
             yield from CountAutomaton(shard, marked, longest).paths()
 

@@ -81,6 +81,15 @@ def test_phrases_across_shards(spark, monkeypatch):
     assert united["one two three four"] == united["five"] == 40 and united[""] == 200 and "five one" not in united
 
 
+def test_rare_phrases_of_frequent_pairs_have_no_paths(spark):
+    texts = spark.createDataFrame([("en", "one two")] * 3 + [("en", "two three")] * 3 + [("en", "one two three")] +
+                                  [("en", "four five six seven")] * 3, "lang string, text string")
+    marked = collocations._marks(collocations.frequent_bitmap(texts, 3))
+    found = {row["phrase"] for shard in collocations._shards(texts.toArrow().to_batches())
+             for paths in collocations.CountAutomaton(shard, marked).paths() for row in paths.to_pylist()}
+    assert {"one two", "two three", "four five six seven"} <= found and "one two three" not in found
+
+
 def test_token_counts_at_every_prefix():
     counter = token_counts.PrefixCounter(open(WORDS_PATH, encoding="utf-8").read())
     library = tokenizers.Tokenizer.from_file(WORDS_PATH)
