@@ -117,7 +117,8 @@ def _session_fragments(log: DataFrame, gap_seconds: float, bucket_seconds: int)
     checkpointed once rather than recomputed from the log for each.
     """
     gap_us = _gap_us(gap_seconds)
-    ev = with_entity(_ordered_in_buckets(log, gap_us, int(bucket_seconds) * 1_000_000))
+    named = with_entity(log).select("id", "user_id", "timestamp", "http_method", "entity_id")     # ids move, not paths
+    ev = _ordered_in_buckets(named, gap_us, int(bucket_seconds) * 1_000_000)
     key = F.col("_rn")                # the bucket is the same for all requests of a fragment, and kept once
     frags = ev.groupBy("user_id", "_b", "_irun").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"),

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from rewardlens.operators import engagement
+from rewardlens import schemas
+from rewardlens.operators import engagement, sessions
 from rewardlens.operators.behaviour import redemption_latency
 from rewardlens.operators.engagement import hourly_counts
 from rewardlens.operators.rollup import transaction_rollup
@@ -66,3 +67,14 @@ def test_latency_does_not_group_sorted_transactions_again(tables):
     latency = redemption_latency(*tables[:2])
     assert not re.search(r"Aggregate\(keys=\[id#", plan_of(latency))
     assert [(r.redemptions, r.median_seconds) for r in latency.collect()] == [(1, 1800.0)]
+
+
+def test_session_report_moves_ids_and_not_paths(spark, monkeypatch):
+    log = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP_NTZ '2019-08-01 00:10:00', 'GET', '/campaigns/7', 'u1'),
+                       (2L, TIMESTAMP_NTZ '2019-08-01 00:11:00', 'POST', '/rewards/9', 'u1')
+                       AS t(id, timestamp, http_method, http_path, user_id)""")
+    stored = []
+    monkeypatch.setattr(sessions, "materialize", lambda df: stored.append(df) or df)
+    report = sessions.session_report_unordered(log.repartition(2), spark.createDataFrame([], schemas.CAMPAIGN_REWARD)).collect()
+    assert [(r.campaigns, r.rewards_issued) for r in report] == [([7], [9])]
+    assert "http_path" not in plan_of(stored[0]).split("Exchange hashpartitioning(user_id")[0]
